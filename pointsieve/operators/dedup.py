@@ -38,6 +38,14 @@ def dedup_xyz(
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def drop_repeats(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """One row per point key: rows delivered twice are copies, so keep one."""
+def drop_repeats(df: DataFrame, key: Sequence[str] = KEY, copies_identical: bool = True) -> DataFrame:
+    """One row per point key: a record delivered twice counts once.
+
+    When rows equal in `key` are promised to be equal in every column, a
+    hash `distinct` removes them without sorting; the aggregate is combined
+    on the map side, so a file delivered many times costs no extra shuffle.
+    Otherwise one arbitrary row per key is kept.
+    """
+    if copies_identical:
+        return df.distinct()
     return df.dropDuplicates(list(key))

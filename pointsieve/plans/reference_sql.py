@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pointsieve.plans import runs
+from pointsieve.plans import reports, runs
 
 ALL = {
     "clean_flagship": runs.CLEAN_FLAGSHIP_SQL,
@@ -21,4 +21,14 @@ ALL = {
     "merge_flight_tiles": runs.MERGE_FLIGHT_TILES_SQL,
     "clean_points_all_subsets": runs.CLEAN_POINTS_ALL_SUBSETS_SQL,
     "flagship_run_report": runs.FLAGSHIP_RUN_REPORT_SQL,
+    "count_points": reports.COUNT_POINTS_SQL,
+    "cloud_metadata": reports.CLOUD_METADATA_SQL,
+    "cloud_metadata_total": reports.CLOUD_METADATA_TOTAL_SQL,
+    "filter_rejection_breakdown": reports.FILTER_REJECTION_BREAKDOWN_SQL,
+    "clean_summary_per_flight": reports.CLEAN_SUMMARY_PER_FLIGHT_SQL,
+    "dedup_loss_per_file": reports.DEDUP_LOSS_PER_FILE_SQL,
+    "cross_file_duplicates": reports.CROSS_FILE_DUPLICATES_SQL,
+    "top_repeated_positions": reports.TOP_REPEATED_POSITIONS_SQL,
+    "repeated_record_report": reports.REPEATED_RECORD_REPORT_SQL,
+    "points_outside_header_bounds": reports.POINTS_OUTSIDE_HEADER_BOUNDS_SQL,
 }
