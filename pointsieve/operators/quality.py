@@ -112,7 +112,8 @@ def shared_positions(points: DataFrame) -> DataFrame:
 
     Positions held by exactly the same set of files contribute the same pairs,
     so they are grouped first by a signature of their file set (two
-    independent 64-bit hash sums and the set size) and each set expands into
+    independent 64-bit hashes folded with XOR, the set size and its lowest
+    file; each file occurs once per position, so XOR is a set hash) and each set expands into
     its pairs once, weighted by how many positions share it. Work is then
     proportional to the distinct file sets and their pairs, not to every
     pair at every position.
@@ -120,8 +121,8 @@ def shared_positions(points: DataFrame) -> DataFrame:
     incidence = points.select("X", "Y", "Z", "file_id").distinct()
     sets = incidence.groupBy("X", "Y", "Z").agg(
         F.count(F.lit(1)).alias("k"),
-        F.sum(F.xxhash64("file_id")).alias("h1"),
-        F.sum(F.hash("file_id").cast("long") * F.lit(2654435761)).alias("h2"),
+        F.bit_xor(F.xxhash64("file_id")).alias("h1"),
+        F.bit_xor(F.xxhash64("file_id", F.lit("second"))).alias("h2"),
         F.min("file_id").alias("lo"),
     ).where("k >= 2")
     weights = sets.groupBy("k", "h1", "h2", "lo").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pointsieve.plans import reports, runs
+from pointsieve.plans import archive, reports, runs
 
 ALL = {
     "clean_flagship": runs.CLEAN_FLAGSHIP_SQL,
@@ -31,4 +31,6 @@ ALL = {
     "top_repeated_positions": reports.TOP_REPEATED_POSITIONS_SQL,
     "repeated_record_report": reports.REPEATED_RECORD_REPORT_SQL,
     "points_outside_header_bounds": reports.POINTS_OUTSIDE_HEADER_BOUNDS_SQL,
+    "validate_las_headers": archive.VALIDATE_LAS_HEADERS_SQL,
+    "file_crs_catalog": archive.FILE_CRS_CATALOG_SQL,
 }
