@@ -62,7 +62,7 @@ def report_from(obs: Observation) -> RunReport:
 def run_job(
     points: DataFrame,
     dst: str,
-    settings: CleanSettings,
+    cleaning: CleanSettings,
     format: str | None = None,
     unique_keys: bool = False,
     **writer_options,
@@ -71,7 +71,7 @@ def run_job(
 
     The writer is chosen from `format`, or from the suffix of `dst`.
     """
-    cleaned = clean_points(points, settings, unique_keys=unique_keys)
+    cleaned = clean_points(points, cleaning, unique_keys=unique_keys)
     report: dict = {}
 
     def attach(df: DataFrame) -> DataFrame:

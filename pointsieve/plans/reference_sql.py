@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pointsieve.plans import archive, reports, runs
+from pointsieve.plans import archive, reports, runs, sink_runs
 
 ALL = {
     "clean_flagship": runs.CLEAN_FLAGSHIP_SQL,
@@ -33,4 +33,7 @@ ALL = {
     "points_outside_header_bounds": reports.POINTS_OUTSIDE_HEADER_BOUNDS_SQL,
     "validate_las_headers": archive.VALIDATE_LAS_HEADERS_SQL,
     "file_crs_catalog": archive.FILE_CRS_CATALOG_SQL,
+    "sink_las": sink_runs.SINK_LAS_SQL,
+    "sink_parquet": sink_runs.SINK_PARQUET_SQL,
+    "sink_text": sink_runs.SINK_TEXT_SQL,
 }

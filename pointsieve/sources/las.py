@@ -102,15 +102,19 @@ class LasFile:
     header: LasHeader
 
 
-def plan_files(path: str, file_id: str = "name") -> list[LasFile]:
+def plan_files(path: str | list[str], file_id: str = "name") -> list[LasFile]:
     """Headers of all files, with each file's id and the index of its first record.
 
     `file_id="name"` takes the id from names `<id>.las` or `<id>.<part>.las`
     (parts of one file numbered in record order); `"rank"` numbers files in
     path order from 0.
     """
-    files = list_las(path)
-    fs = _fs(path)[0]
+    if isinstance(path, list):
+        files = sorted(f for p in path for f in list_las(p))
+        fs = _fs(path[0])[0] if path else None
+    else:
+        files = list_las(path)
+        fs = _fs(path)[0]
     with ThreadPoolExecutor(16) as pool:
         headers = list(pool.map(lambda ps: read_header(ps[0], ps[1], fs), files))
     out, next_idx = [], {}
@@ -136,7 +140,9 @@ class LasRange(InputPartition):
 
 class _LasReader(DataSourceReader):
     def __init__(self, options):
-        self.path = options["path"]
+        import json
+
+        self.path = json.loads(options["paths"]) if "paths" in options else options["path"]
         self.file_id = options.get("file_id", "name")
         self.split_bytes = int(options.get("split_bytes", DEFAULT_SPLIT_BYTES))
         self.files = plan_files(self.path, self.file_id)
@@ -231,7 +237,6 @@ class _LasWriter(DataSourceArrowWriter):
             h.vlrs.append(index_extra_bytes_vlr(undocumented))
             h.record_length += 8
             h.index_dimension = True
-            h.version_minor = 4
         return h
 
     def write(self, batches: Iterator[pa.RecordBatch]):
@@ -336,10 +341,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LasDataSource)
 
 
-def read_las(spark: SparkSession, path: str, file_id: str = "name", split_bytes: int | None = None) -> DataFrame:
-    """Load LAS files (a file or a folder) as a point table, one row per record."""
+def read_las(
+    spark: SparkSession, path: str | list[str], file_id: str = "name", split_bytes: int | None = None
+) -> DataFrame:
+    """Load LAS files (a file, a folder or a list of files) as a point table, one row per record."""
+    import json
+
     register(spark)
-    r = spark.read.format(FORMAT_NAME).option("path", path).option("file_id", file_id)
+    r = spark.read.format(FORMAT_NAME).option("file_id", file_id)
+    r = r.option("paths", json.dumps(path)) if isinstance(path, list) else r.option("path", path)
     if split_bytes:
         r = r.option("split_bytes", str(split_bytes))
     return r.load()
@@ -364,6 +374,7 @@ def write_las(
     partitions: int | None = None,
     before_write=None,
     keep_index: bool = False,
+    split_files: bool = True,
 ) -> None:
     """Write a point table as LAS: one file per value of `key`, records in point_idx order.
 
@@ -376,13 +387,22 @@ def write_las(
     u64 dimension declared in an Extra Bytes record (LAS 1.4), so a filtered
     file still tells each point's record number in its source; the reader
     returns it as point_idx.
+
+    With `split_files` (the default) a file larger than one task's share is
+    written as numbered parts by several tasks; without it every file is
+    written whole by one task, for inputs whose files are known to be small.
     """
     spark = df.sparkSession
     register(spark)
     job = uuid.uuid4().hex[:12]
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = w.repartitionByRange(n, key, "point_idx").sortWithinPartitions(key, "point_idx")
+    if split_files:
+        w = w.repartitionByRange(n, key, "point_idx")
+    else:
+        w = w.repartition(n, key)
+        max_records_per_part = 2**62
+    w = w.sortWithinPartitions(key, "point_idx")
     if before_write is not None:
         w = before_write(w)
     opts = {
@@ -407,6 +427,28 @@ def write_las(
     w.write.format(FORMAT_NAME).mode("append").options(**opts).save()
 
 
+def catalog(spark: SparkSession, path: str | list[str], file_id: str = "name") -> DataFrame:
+    """Header settings of every LAS file under `path`, keyed by file id, as `write_las` takes them."""
+    rows = []
+    for f in plan_files(path, file_id):
+        h = f.header
+        rows.append(
+            (f.file_id, h.version_minor, h.point_format, h.record_length, *h.scale, *h.offset,
+             [(v.user_id, v.record_id, v.description, v.payload) for v in h.vlrs
+              if not (v.user_id == "LASF_Spec" and v.record_id == 4 and h.index_dimension)],
+             h.system_id, h.creation_day, h.creation_year,
+             h.record_length - (8 if h.index_dimension else 0))
+        )
+    schema = (
+        "key bigint, version_minor int, point_format int, record_length int, scale_x double, scale_y double, "
+        "scale_z double, offset_x double, offset_y double, offset_z double, "
+        "vlrs array<struct<user_id string, record_id int, description string, payload binary>>, "
+        "system_id string, creation_day int, creation_year int, source_record_length int"
+    )
+    df = spark.createDataFrame(rows, schema)
+    return df.withColumn("record_length", F.col("source_record_length")).drop("source_record_length").dropDuplicates(["key"])
+
+
 def settings_from_catalog(files: DataFrame, version_minor: int | None = None) -> DataFrame:
     """Per-file LAS settings from a `scan_files`-like catalog, keyed by file_id."""
     minor = F.lit(version_minor) if version_minor is not None else F.col("version_minor")

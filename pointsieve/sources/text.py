@@ -66,7 +66,7 @@ def _parse(field: Column, name: str, dtype) -> Column:
 
 def read_text(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     key: str = "file_id",
     columns: list[str] | None = None,
 ) -> DataFrame:
