@@ -169,3 +169,27 @@ POINTS_OUTSIDE_HEADER_BOUNDS_SQL = (
     "OR p.Y < f.min_y OR p.Y > f.max_y OR p.Z < f.min_z OR p.Z > f.max_z) AS outside "
     f"FROM {_PTS} p JOIN scan_files f USING (file_id) GROUP BY p.file_id HAVING outside > 0"
 )
+
+
+def approx_distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct exact positions, to size deduplication."""
+    from pointsieve.operators.approx import distinct_positions
+
+    return distinct_positions(_points(spark, folder, "X", "Y", "Z"))
+
+
+def approx_intensity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate intensity percentiles over all points."""
+    from pointsieve.operators.approx import quantiles
+
+    pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "Intensity"))
+    return quantiles(pts, F.col("Intensity"), "intensity")
+
+
+def approx_range_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of distance from the origin over all points."""
+    from pointsieve.functions.geometry import point_range
+    from pointsieve.operators.approx import quantiles
+
+    pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "X", "Y", "Z"))
+    return quantiles(pts, point_range(), "distance")
