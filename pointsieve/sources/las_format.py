@@ -295,6 +295,8 @@ def _col(batch: pa.RecordBatch, name: str, dtype, default=0) -> np.ndarray:
     if i < 0:
         return np.full(batch.num_rows, default, dtype=dtype)
     arr = batch.column(i)
+    if pa.types.is_boolean(arr.type):
+        arr = arr.cast(pa.int8())
     if arr.null_count:
         arr = arr.fill_null(default)
     return arr.to_numpy(zero_copy_only=False).astype(dtype)
