@@ -7,11 +7,12 @@ produced, and splits each file into record ranges: record i starts at
 offset_to_points + i * record_length, so a large file is read by many
 tasks. Each task decodes its range with NumPy into Arrow batches.
 
-Writing. Rows are range-partitioned by (file key, point_idx) and sorted, so
-every task holds runs of consecutive points of few files, and a file too
-large for one task is split across several. A task encodes each run into
-one LAS part, at most `max_records_per_part` records, with its true count
-and bounds, under a temporary name; the job commit publishes the parts.
+Writing. Rows are hash-partitioned by (file key, point_idx // part size)
+and sorted, so a small file is written whole by one task while a large one
+is spread over several tasks in chunks of at most `max_records_per_part`
+records. A task encodes each chunk into one LAS part with its true count
+and bounds, under a temporary name; the job commit publishes the parts,
+named `<key>.las`, or `<key>.<n>.las` in record order for a split file.
 A retried or speculative task attempt therefore never adds points.
 
 Files are accessed through `pyarrow.fs`, so any path the cluster's storage
@@ -275,20 +276,18 @@ class _LasWriter(DataSourceArrowWriter):
                 continue
             keys = batch.column(batch.schema.get_field_index(self.key)).to_numpy(zero_copy_only=False)
             idx = batch.column(batch.schema.get_field_index("point_idx")).to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            bounds = [0, *cuts.tolist(), batch.num_rows]
+            chunks = idx // self.part_records
+            change = (keys[1:] != keys[:-1]) | (chunks[1:] != chunks[:-1])
+            bounds = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                k = keys[a]
-                while a < b:
-                    if pending["key"] != k or pending["n"] >= self.part_records:
-                        flush()
-                        pending["key"] = k
-                    take = min(b - a, self.part_records - pending["n"])
-                    if pending["first"] is None:
-                        pending["first"] = idx[a]
-                    pending["chunks"].append(batch.slice(a, take))
-                    pending["n"] += take
-                    a += take
+                seg = (keys[a], chunks[a])
+                if pending.get("seg") != seg:
+                    flush()
+                    pending["key"], pending["seg"] = keys[a], seg
+                if pending["first"] is None:
+                    pending["first"] = idx[a]
+                pending["chunks"].append(batch.slice(a, b - a))
+                pending["n"] += b - a
         flush()
         return _Messages(messages)
 
@@ -398,7 +397,8 @@ def write_las(
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if split_files:
-        w = w.repartitionByRange(n, key, "point_idx")
+        chunk = F.floor(F.col("point_idx") / F.lit(max_records_per_part))
+        w = w.repartition(n, F.col(key), chunk)
     else:
         w = w.repartition(n, key)
         max_records_per_part = 2**62
