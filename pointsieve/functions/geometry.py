@@ -22,13 +22,16 @@ def normalized_xyz(*cols: str) -> list[Column]:
     return [F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in cols]
 
 
-def octree_cell(value: Column, low: float, side: float, depth: int) -> Column:
+def octree_cell(value: Column, low, side, depth: int) -> Column:
     """Cell index of a coordinate at an octree depth.
 
     The root cube starts at `low` and has edge `side`; depth `d` splits each
     axis into 2**d cells. Multiplying by a power of two is exact in double,
-    so a cell at depth d+1 always lies inside its parent at depth d.
+    so a cell at depth d+1 always lies inside its parent at depth d. `low`
+    and `side` are numbers or columns (one cube per group of rows).
     """
     n = 1 << depth
-    t = (value.cast("double") - F.lit(float(low))) / F.lit(float(side))
+    low_c = low if isinstance(low, Column) else F.lit(float(low))
+    side_c = side if isinstance(side, Column) else F.lit(float(side))
+    t = (value.cast("double") - low_c) / side_c
     return F.least(F.floor(t * F.lit(float(n))), F.lit(n - 1)).cast("int")

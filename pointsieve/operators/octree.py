@@ -12,10 +12,12 @@ point per occupied cell at depth d, and every point is stored once.
 Plan. Cells nest exactly (multiplying by a power of two is exact), and a
 point that is first in a cell is first in every smaller cell holding it. So
 the winners are computed at the finest depth below max_depth with one
-map-side combined aggregate, and each coarser depth from the winners of the
-next finer one. The winners table has at most 8**(max_depth-1) rows whatever
-the data size, which bounds the broadcast that assigns levels. The hot
-calibration cell is combined on the map side like any other.
+map-side combined aggregate; each finest winner is then repeated once per
+coarser depth and a second aggregate finds the winners of all depths at
+once, and a third gives each winner its smallest depth. The winners table
+has at most 8**(max_depth-1) rows whatever the data size, which bounds the
+broadcast that assigns levels. The hot calibration cell is combined on the
+map side like any other.
 """
 
 from __future__ import annotations
@@ -58,39 +60,66 @@ def root_cube(df: DataFrame) -> RootCube | None:
     return RootCube(r["x0"], r["y0"], r["z0"], side if side > 0 else 1.0)
 
 
-def with_cells(df: DataFrame, cube: RootCube, depth: int, prefix: str = "c") -> DataFrame:
-    """Add the cell indices `{prefix}x, {prefix}y, {prefix}z` at `depth`."""
+def with_cells(df: DataFrame, cube: RootCube | None, depth: int, prefix: str = "c") -> DataFrame:
+    """Add the cell indices `{prefix}x, {prefix}y, {prefix}z` at `depth`.
+
+    With `cube` None the cube comes from the columns `__x0, __y0, __z0, __side`
+    of each row (one cube per group).
+    """
+    if cube is None:
+        lows = (F.col("__x0"), F.col("__y0"), F.col("__z0"))
+        side = F.col("__side")
+    else:
+        lows = (cube.min_x, cube.min_y, cube.min_z)
+        side = cube.side
     return df.withColumns(
         {
-            f"{prefix}x": octree_cell(F.col("X"), cube.min_x, cube.side, depth),
-            f"{prefix}y": octree_cell(F.col("Y"), cube.min_y, cube.side, depth),
-            f"{prefix}z": octree_cell(F.col("Z"), cube.min_z, cube.side, depth),
+            f"{prefix}x": octree_cell(F.col("X"), lows[0], side, depth),
+            f"{prefix}y": octree_cell(F.col("Y"), lows[1], side, depth),
+            f"{prefix}z": octree_cell(F.col("Z"), lows[2], side, depth),
         }
     )
 
 
-def level_table(df: DataFrame, cube: RootCube, max_depth: int, order_by: Sequence[str] = KEY) -> DataFrame:
-    """(order columns..., level) for every point that stands for a cell at some depth < max_depth."""
+def group_cubes(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The root cube of every group: by-columns, __x0, __y0, __z0 and __side."""
+    b = df.groupBy(*by).agg(
+        F.min("X").alias("__x0"),
+        F.max("X").alias("x1"),
+        F.min("Y").alias("__y0"),
+        F.max("Y").alias("y1"),
+        F.min("Z").alias("__z0"),
+        F.max("Z").alias("z1"),
+    )
+    side = F.greatest(F.col("x1") - F.col("__x0"), F.col("y1") - F.col("__y0"), F.col("z1") - F.col("__z0"))
+    return b.select(*by, "__x0", "__y0", "__z0", F.when(side > 0, side).otherwise(F.lit(1.0)).alias("__side"))
+
+
+def level_table(
+    df: DataFrame, cube: RootCube | None, max_depth: int, order_by: Sequence[str] = KEY, by: Sequence[str] = ()
+) -> DataFrame:
+    """(by..., order columns..., level) for every point that stands for a cell at some depth < max_depth."""
     key = F.struct(*order_by)
     finest = max_depth - 1
-    cells = with_cells(df.select(*order_by, "X", "Y", "Z"), cube, finest, "w")
-    winners = cells.groupBy("wx", "wy", "wz").agg(F.min(key).alias("k"))
-    levels = [winners.select("k", F.lit(finest).alias("level"))]
-    current = winners
-    for d in range(finest - 1, -1, -1):
-        current = (
-            current.select(
-                F.shiftright("wx", 1).alias("wx"), F.shiftright("wy", 1).alias("wy"), F.shiftright("wz", 1).alias("wz"), "k"
+    extra = ["__x0", "__y0", "__z0", "__side"] if cube is None else []
+    cells = with_cells(df.select(*by, *order_by, "X", "Y", "Z", *extra), cube, finest, "w")
+    winners = cells.groupBy(*by, "wx", "wy", "wz").agg(F.min(key).alias("k"))
+    # Every finest winner stands in once per coarser depth; one aggregate finds all coarser winners.
+    per_depth = F.array(
+        *[
+            F.struct(
+                F.lit(d).alias("d"),
+                F.shiftright("wx", finest - d).alias("cx"),
+                F.shiftright("wy", finest - d).alias("cy"),
+                F.shiftright("wz", finest - d).alias("cz"),
             )
-            .groupBy("wx", "wy", "wz")
-            .agg(F.min("k").alias("k"))
-        )
-        levels.append(current.select("k", F.lit(d).alias("level")))
-    union = levels[0]
-    for part in levels[1:]:
-        union = union.unionByName(part)
-    best = union.groupBy("k").agg(F.min("level").alias("level"))
-    return best.select(*[F.col(f"k.{c}").alias(c) for c in order_by], F.col("level").cast("int"))
+            for d in range(finest + 1)
+        ]
+    )
+    exploded = winners.select(*by, "k", F.explode(per_depth).alias("c")).select(*by, "k", "c.*")
+    at_depth = exploded.groupBy(*by, "d", "cx", "cy", "cz").agg(F.min("k").alias("k"))
+    best = at_depth.groupBy(*by, "k").agg(F.min("d").alias("level"))
+    return best.select(*by, *[F.col(f"k.{c}").alias(c) for c in order_by], F.col("level").cast("int"))
 
 
 def octree_layout(
@@ -98,17 +127,28 @@ def octree_layout(
     max_depth: int = DEFAULT_DEPTH,
     order_by: Sequence[str] = KEY,
     cube: RootCube | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Every row of `df` with its `level` and node `kx, ky, kz` added."""
+    """Every row of `df` with its `level` and node `kx, ky, kz` added.
+
+    With `by`, every group of rows gets its own octree (its own root cube),
+    all in one job.
+    """
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
-    cube = cube or root_cube(df)
-    if cube is None:
-        return df.select("*", *[F.lit(None).cast("int").alias(c) for c in ("level", "kx", "ky", "kz")])
-    levels = level_table(df, cube, max_depth, order_by)
-    if 8 ** (max_depth - 1) <= BROADCAST_ROW_LIMIT:
-        levels = F.broadcast(levels)
-    out = with_cells(df, cube, max_depth, "__f").join(levels, list(order_by), "left")
+    if by:
+        cubes = group_cubes(df, by)
+        src = df.join(cubes, list(by))
+        levels = level_table(src, None, max_depth, order_by, by)
+        out = with_cells(src, None, max_depth, "__f").join(levels, [*by, *order_by], "left")
+    else:
+        cube = cube or root_cube(df)
+        if cube is None:
+            return df.select("*", *[F.lit(None).cast("int").alias(c) for c in ("level", "kx", "ky", "kz")])
+        levels = level_table(df, cube, max_depth, order_by)
+        if 8 ** (max_depth - 1) <= BROADCAST_ROW_LIMIT:
+            levels = F.broadcast(levels)
+        out = with_cells(df, cube, max_depth, "__f").join(levels, list(order_by), "left")
     lvl = F.coalesce(F.col("level"), F.lit(max_depth)).cast("int")
     out = out.withColumn("level", lvl)
     return out.select(
@@ -125,6 +165,7 @@ def write_octree(
     order_by: Sequence[str] = KEY,
     before_write=None,
     partitions: int | None = None,
+    by: Sequence[str] = (),
 ) -> None:
     """Write the octree layout of `df` as Parquet partitioned by level.
 
@@ -132,12 +173,12 @@ def write_octree(
     file covers a compact block of nodes and a region filter skips most row
     groups; the order columns split a crowded cell across tasks.
     """
-    laid = octree_layout(df, max_depth, order_by)
+    laid = octree_layout(df, max_depth, order_by, by=by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = laid.repartitionByRange(n, "level", "kx", "ky", "kz", *order_by)
+    laid = laid.repartitionByRange(n, *by, "level", "kx", "ky", "kz", *order_by)
     if before_write is not None:
         laid = before_write(laid)
-    laid.write.mode("errorifexists").partitionBy("level").parquet(path)
+    laid.write.mode("errorifexists").partitionBy(*by, "level").parquet(path)
 
 
 def node_box(cube: RootCube, depth: int, x: float, y: float, z: float) -> tuple:

@@ -255,10 +255,7 @@ class _LasWriter(DataSourceArrowWriter):
             if pending["key"] is None or pending["n"] == 0:
                 return
             key = pending["key"]
-            if key not in settings_cache:
-                settings_cache.update(_settings_lookup(self.settings, [key]))
-                settings_cache.setdefault(key, None)
-            h = self._header_for(key, {key: settings_cache[key]} if settings_cache[key] else {})
+            h = self._header_for(key, {key: settings_cache[int(key)]} if settings_cache.get(int(key)) else {})
             batch = pa.Table.from_batches(pending["chunks"]).combine_chunks().to_batches()[0]
             body, xyz, returns = encode_records(batch, h)
             h.point_count = batch.num_rows
@@ -276,6 +273,11 @@ class _LasWriter(DataSourceArrowWriter):
                 continue
             keys = batch.column(batch.schema.get_field_index(self.key)).to_numpy(zero_copy_only=False)
             idx = batch.column(batch.schema.get_field_index("point_idx")).to_numpy(zero_copy_only=False)
+            new = [int(k) for k in np.unique(keys) if int(k) not in settings_cache]
+            if new:
+                settings_cache.update(_settings_lookup(self.settings, new))
+                for k in new:
+                    settings_cache.setdefault(k, None)
             chunks = idx // self.part_records
             change = (keys[1:] != keys[:-1]) | (chunks[1:] != chunks[:-1])
             bounds = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
