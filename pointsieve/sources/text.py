@@ -16,15 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegerType, LongType, ShortType
+from pyspark.sql.types import BooleanType, DoubleType
 
-from pointsieve.functions.text import NUMBER_PATTERN, header_names, split_fields, strip_bom, strip_line_end
+from pointsieve.functions.text import header_names, split_fields, strip_bom, strip_line_end
 from pointsieve.schema import POINT_FIELDS
 
 TEXT_WRITE_COLUMNS = [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
 _TYPES = dict(POINT_FIELDS)
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_BOOL_PATTERN = r"^(?i)(true|false)$"
 
 
 def write_text(
@@ -50,18 +48,15 @@ def write_text(
 
 
 def _parse(field: Column, name: str, dtype) -> Column:
+    """A typed value from a text field: empty is null, anything that does not parse fails the read."""
     t = F.trim(field)
     empty = t.isNull() | (t == "")
-    if isinstance(dtype, (DoubleType, FloatType)):
-        ok = t.rlike(NUMBER_PATTERN) | t.rlike(r"^(?i)[+-]?inf(inity)?$")
-    elif isinstance(dtype, (IntegerType, ShortType, LongType)):
-        ok = t.rlike(_INT_PATTERN)
-    elif isinstance(dtype, BooleanType):
-        ok = t.rlike(_BOOL_PATTERN)
+    if isinstance(dtype, BooleanType):
+        value = F.when(F.lower(t) == "true", F.lit(True)).when(F.lower(t) == "false", F.lit(False))
     else:
-        ok = F.lit(True)
+        value = F.expr(f"try_cast(__t_{name} AS {dtype.simpleString()})")
     bad = F.raise_error(F.concat(F.lit(f"malformed {name} value: "), t))
-    return F.when(empty, F.lit(None).cast(dtype)).when(ok, t.cast(dtype)).otherwise(bad.cast(dtype)).alias(name)
+    return F.when(empty, F.lit(None).cast(dtype)).when(value.isNotNull(), value).otherwise(bad.cast(dtype)).alias(name)
 
 
 def read_text(
@@ -88,28 +83,57 @@ def read_text(
     if not has_key_column:
         stem = F.regexp_extract(F.col("fp"), r"([0-9]+)[^/]*$", 1)
         lines = lines.withColumn("key", F.when(stem != "", stem.cast("long")))
-    blocks = lines.groupBy("key", "fp", "bs").agg(F.count(F.lit(1)).alias("n"), F.min("lid").alias("first_lid"))
-    in_file = Window.partitionBy("fp").orderBy("bs").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("before_in_file", F.coalesce(F.sum("n").over(in_file), F.lit(0)))
+    blocks = lines.groupBy("key", "fp", "bs").agg(
+        F.count(F.lit(1)).alias("n"), F.min("lid").alias("first_lid"), F.min_by("line", "lid").alias("first_line")
+    )
+    in_file = Window.partitionBy("fp").orderBy("bs")
+    blocks = blocks.withColumns(
+        {
+            "before_in_file": F.coalesce(
+                F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+            "header": F.first("first_line").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
     files = blocks.groupBy("key", "fp").agg(F.sum("n").alias("file_lines"))
     in_key = Window.partitionBy("key").orderBy("fp").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn(
         "data_before", F.coalesce(F.sum(F.col("file_lines") - 1).over(in_key), F.lit(0))
     ).drop("file_lines")
-    offsets = blocks.join(files, ["key", "fp"]).select("fp", "bs", "first_lid", "before_in_file", "data_before")
-    numbered = lines.join(F.broadcast(offsets), ["fp", "bs"]).withColumn(
-        "file_line", F.col("before_in_file") + F.col("lid") - F.col("first_lid")
+    # One row per input split (bounded by data size / split size), keyed by a hash of the path.
+    offsets = blocks.join(files, ["key", "fp"]).select(
+        F.xxhash64("fp").alias("fph"),
+        "bs",
+        "first_lid",
+        "before_in_file",
+        "data_before",
+        header_names(split_fields(strip_bom(strip_line_end(F.col("header"))))).alias("names"),
     )
-    heads = numbered.where(F.col("file_line") == 0).select(
-        "fp", header_names(split_fields(strip_bom(strip_line_end(F.col("line"))))).alias("names")
+    wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
+    offsets = offsets.select(
+        "*", *[F.array_position("names", name.lower()).cast("int").alias(f"pos_{i}") for i, name in enumerate(wanted)]
+    ).drop("names")
+    numbered = (
+        lines.withColumn("fph", F.xxhash64("fp"))
+        .join(F.broadcast(offsets), ["fph", "bs"])
+        .withColumn("file_line", F.col("before_in_file") + F.col("lid") - F.col("first_lid"))
     )
-    data = numbered.where((F.col("file_line") > 0) & (strip_line_end(F.col("line")) != "")).join(heads, "fp")
-    fields = split_fields(strip_line_end(F.col("line")))
     wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
-    out = [F.col("key").alias(key), (F.col("data_before") + F.col("file_line") - 1).cast("long").alias("point_idx")]
+    data = numbered.where((F.col("file_line") > 0) & (strip_line_end(F.col("line")) != "")).select(
+        "key",
+        (F.col("data_before") + F.col("file_line") - 1).cast("long").alias("point_idx"),
+        split_fields(strip_line_end(F.col("line"))).alias("__fields"),
+        *[F.col(f"pos_{i}") for i in range(len(wanted))],
+    )
+    fields = data.select(
+        "key",
+        "point_idx",
+        *[
+            F.trim(F.when(F.col(f"pos_{i}") > 0, F.try_element_at("__fields", F.col(f"pos_{i}")))).alias(f"__t_{name}")
+            for i, name in enumerate(wanted)
+        ],
+    )
+    out = [F.col("key").alias(key), "point_idx"]
     for name in wanted:
-        pos = F.array_position(F.col("names"), name.lower()).cast("int")
-        field = F.when(pos > 0, F.try_element_at(fields, F.when(pos > 0, pos)))
-        out.append(_parse(field, name, _TYPES.get(name, DoubleType())))
-    return data.select(*out)
-
+        out.append(_parse(F.col(f"__t_{name}"), name, _TYPES.get(name, DoubleType())))
+    return fields.select(*out)

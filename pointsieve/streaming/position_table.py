@@ -1,6 +1,7 @@
 """A cleaned point table keyed by exact position, updated by merging arrivals.
 
-The table is split into hash buckets of the position. Merging an arrival
+The table is split into hash buckets of a coarse ground cell of the
+position, so one position always lives in one bucket. Merging an arrival
 rewrites only the buckets it touches: the arrival's own winners per position
 (one map-side combined window, so a crowded position costs one row per task)
 are combined with the current rows of those buckets, and the lowest
@@ -20,15 +21,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.functions.geometry import normalized_xyz
 from pointsieve.operators.dedup import dedup_xyz
 from pointsieve.schema import KEY
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+# Edge in metres of the ground cells that buckets are made of. Tiles are
+# spatially compact, so an arriving file touches the few buckets under it
+# and a merge rewrites only those, not the whole table.
+BUCKET_CELL = 256.0
 
 
 def bucket_of(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*normalized_xyz("X", "Y", "Z")), F.lit(buckets)).cast("int")
+    cell_x = F.floor(F.col("X") / F.lit(BUCKET_CELL))
+    cell_y = F.floor(F.col("Y") / F.lit(BUCKET_CELL))
+    return F.pmod(F.xxhash64(cell_x, cell_y), F.lit(buckets)).cast("int")
 
 
 class PositionTable:
