@@ -36,4 +36,7 @@ ALL = {
     "sink_las": sink_runs.SINK_LAS_SQL,
     "sink_parquet": sink_runs.SINK_PARQUET_SQL,
     "sink_text": sink_runs.SINK_TEXT_SQL,
+    "intensity_bit_depth": reports.INTENSITY_BIT_DEPTH_SQL,
+    "return_number_anomalies": reports.RETURN_NUMBER_ANOMALIES_SQL,
+    "scan_angle_outliers": reports.SCAN_ANGLE_OUTLIERS_SQL,
 }

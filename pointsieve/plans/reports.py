@@ -193,3 +193,62 @@ def approx_range_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
     pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "X", "Y", "Z"))
     return quantiles(pts, point_range(), "distance")
+
+
+def intensity_bit_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: largest intensity and the bit depth it implies (8, 12 or 16).
+
+    Files record intensity with 8, 12 or 16 bits, so one intensity band means
+    different things in different files; this tells which files a band fits.
+    """
+    pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "Intensity"))
+    per_file = pts.groupBy("file_id").agg(F.count(F.lit(1)).alias("points"), F.max("Intensity").alias("max_intensity"))
+    depth = (
+        F.when(F.col("max_intensity") < 256, 8).when(F.col("max_intensity") < 4096, 12).otherwise(16).cast("int")
+    )
+    return per_file.select("file_id", "points", "max_intensity", depth.alias("bit_depth"))
+
+
+def return_number_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file with any: points whose return numbering cannot be right.
+
+    zero_return: ReturnNumber 0 or NumberOfReturns 0; return_above_count:
+    ReturnNumber above NumberOfReturns (both non-zero).
+    """
+    pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "ReturnNumber", "NumberOfReturns"))
+    zero = (F.col("ReturnNumber") == 0) | (F.col("NumberOfReturns") == 0)
+    above = ~zero & (F.col("ReturnNumber") > F.col("NumberOfReturns"))
+    per_file = pts.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.sum(zero.cast("long")).alias("zero_return"),
+        F.sum(above.cast("long")).alias("return_above_count"),
+    )
+    return per_file.where((F.col("zero_return") > 0) | (F.col("return_above_count") > 0))
+
+
+def scan_angle_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file with any: points whose scan angle lies beyond 90 degrees from nadir, and the extremes."""
+    pts = drop_repeats(_points(spark, folder, "file_id", "point_idx", "ScanAngleRank"))
+    out = F.abs(F.col("ScanAngleRank").cast("double")) > 90
+    per_file = pts.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.sum(out.cast("long")).alias("outliers"),
+        F.min("ScanAngleRank").alias("min_angle"),
+        F.max("ScanAngleRank").alias("max_angle"),
+    )
+    return per_file.where(F.col("outliers") > 0)
+
+
+INTENSITY_BIT_DEPTH_SQL = (
+    f"SELECT file_id, count(*) AS points, max(Intensity) AS max_intensity, CAST(CASE WHEN max(Intensity) < 256 THEN 8 "
+    f"WHEN max(Intensity) < 4096 THEN 12 ELSE 16 END AS INT) AS bit_depth FROM {_PTS} p GROUP BY file_id"
+)
+RETURN_NUMBER_ANOMALIES_SQL = (
+    "SELECT file_id, count(*) AS points, count(*) FILTER (WHERE ReturnNumber = 0 OR NumberOfReturns = 0) AS zero_return, "
+    "count(*) FILTER (WHERE ReturnNumber <> 0 AND NumberOfReturns <> 0 AND ReturnNumber > NumberOfReturns) "
+    f"AS return_above_count FROM {_PTS} p GROUP BY file_id HAVING zero_return > 0 OR return_above_count > 0"
+)
+SCAN_ANGLE_OUTLIERS_SQL = (
+    "SELECT file_id, count(*) AS points, count(*) FILTER (WHERE abs(CAST(ScanAngleRank AS DOUBLE)) > 90) AS outliers, "
+    f"min(ScanAngleRank) AS min_angle, max(ScanAngleRank) AS max_angle FROM {_PTS} p GROUP BY file_id HAVING outliers > 0"
+)
