@@ -48,9 +48,9 @@ class CleanSettings:
         return out
 
 
-# The combined example of the command line's documentation.
+# The standard combined run: angle at most 15, intensity 50 to 1000, distance 0.5 to 100, deduplication.
 FLAGSHIP = CleanSettings(max_angle=15.0, intensity=(50.0, 1000.0), distance=(0.5, 100.0), dedup=True)
-# The settings of the original tool's own test.
+# A stricter intensity band (10 to 500) with the same angle and distance limits.
 TEST_SETTINGS = CleanSettings(max_angle=15.0, intensity=(10.0, 500.0), distance=(0.5, 100.0), dedup=True)
 
 

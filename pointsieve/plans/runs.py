@@ -1,4 +1,4 @@
-"""The documented cleaning runs over the scanned point table.
+"""Named cleaning runs over the scanned point table.
 
 Each run reads `scan_points` from a table folder, cleans it with fixed
 settings, writes the kept points and returns them as read back from what was
@@ -33,7 +33,7 @@ def points(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "scan_points").select(*POINT_COLUMNS)
 
 
-def documented_run(spark: SparkSession, folder: str, settings: CleanSettings, name: str) -> DataFrame:
+def named_run(spark: SparkSession, folder: str, settings: CleanSettings, name: str) -> DataFrame:
     """Clean all scan points with `settings`, write them as Parquet, return what was written."""
     out = run_dir(spark, name)
     LAST_REPORTS[name] = run_job(points(spark, folder), out, settings, format="parquet")
@@ -42,37 +42,37 @@ def documented_run(spark: SparkSession, folder: str, settings: CleanSettings, na
 
 def clean_flagship(spark: SparkSession, folder: str) -> DataFrame:
     """Angle at most 15, intensity 50 to 1000, distance 0.5 to 100, then deduplication."""
-    return documented_run(spark, folder, FLAGSHIP, "clean_flagship")
+    return named_run(spark, folder, FLAGSHIP, "clean_flagship")
 
 
 def clean_test_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Angle at most 15, intensity 10 to 500, distance 0.5 to 100, then deduplication."""
-    return documented_run(spark, folder, TEST_SETTINGS, "clean_test_settings")
+    return named_run(spark, folder, TEST_SETTINGS, "clean_test_settings")
 
 
 def dedup_only(spark: SparkSession, folder: str) -> DataFrame:
     """One point per exact XYZ position, the first by (file_id, point_idx)."""
-    return documented_run(spark, folder, DEDUP_ONLY, "dedup_only")
+    return named_run(spark, folder, DEDUP_ONLY, "dedup_only")
 
 
 def intensity_band_run(spark: SparkSession, folder: str) -> DataFrame:
     """Points whose intensity lies from 100 to 500."""
-    return documented_run(spark, folder, INTENSITY_BAND, "intensity_band_run")
+    return named_run(spark, folder, INTENSITY_BAND, "intensity_band_run")
 
 
 def angle_limit_run(spark: SparkSession, folder: str) -> DataFrame:
     """Points whose absolute scan angle is at most 15 degrees."""
-    return documented_run(spark, folder, ANGLE_LIMIT, "angle_limit_run")
+    return named_run(spark, folder, ANGLE_LIMIT, "angle_limit_run")
 
 
 def intensity_floor_run(spark: SparkSession, folder: str) -> DataFrame:
     """Points with intensity at least 100."""
-    return documented_run(spark, folder, INTENSITY_FLOOR, "intensity_floor_run")
+    return named_run(spark, folder, INTENSITY_FLOOR, "intensity_floor_run")
 
 
 def intensity_floor_dedup_run(spark: SparkSession, folder: str) -> DataFrame:
     """Points with intensity at least 100, then deduplication."""
-    return documented_run(spark, folder, INTENSITY_FLOOR_DEDUP, "intensity_floor_dedup_run")
+    return named_run(spark, folder, INTENSITY_FLOOR_DEDUP, "intensity_floor_dedup_run")
 
 
 def filter_intensity_max(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """LAS files as a Spark data source: distributed reads by record range, committed writes.
 
-Reading. The driver lists the files and reads only their headers, which
+Reading. The Spark driver lists the files and reads only their headers, which
 fixes the schema, rejects files that cannot be read (bad signature, the
 compression bit, fewer bytes than the header promises) before any row is
 produced, and splits each file into record ranges: record i starts at

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 Hook = Callable[[DataFrame], DataFrame]
 
 
-def reference_writer(path: str) -> str:
+def command_line_writer(path: str) -> str:
     """The writer stage the command line picks for an output path.
 
     Only the end of the path counts and case matters: `.copc.laz` selects
@@ -36,7 +36,7 @@ def sink_format(path: str) -> str:
         return "parquet"
     if path.endswith(".octree"):
         return "octree"
-    if reference_writer(path) == "writers.text":
+    if command_line_writer(path) == "writers.text":
         return "text"
     return "las"
 

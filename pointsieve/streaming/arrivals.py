@@ -40,23 +40,13 @@ def clean_arrivals(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         passing = apply_filters(batch.select(*POINT_COLUMNS), settings)
-        if corrections_path is not None:
-            _log_corrections(table, passing, corrections_path, batch_id)
-        table.merge(passing, batch_id)
+        table.merge(passing, batch_id, corrections_path=corrections_path)
 
     w = points_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
 
 
-def _log_corrections(table: PositionTable, passing: DataFrame, path: str, batch_id: int) -> None:
-    """Append the survivors this batch displaces: old key, new key and position."""
-    current = table.read().select("X", "Y", "Z", F.struct("file_id", "point_idx").alias("old"))
-    arriving = passing.groupBy("X", "Y", "Z").agg(F.min(F.struct("file_id", "point_idx")).alias("new"))
-    displaced = arriving.join(current, ["X", "Y", "Z"]).where(F.col("new") < F.col("old"))
-    displaced.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception():

@@ -65,8 +65,12 @@ class PositionTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, arrival: DataFrame, version: int) -> None:
-        """Merge an arrival of points into the table as snapshot `version`."""
+    def merge(self, arrival: DataFrame, version: int, corrections_path: str | None = None) -> None:
+        """Merge an arrival of points into the table as snapshot `version`.
+
+        With `corrections_path`, the survivors this arrival displaces are
+        written there (position, old key, new key) under `batch_id=<version>`.
+        """
         current = self.manifest()
         if current["version"] >= version:
             return
@@ -81,6 +85,15 @@ class PositionTable:
         if old_paths:
             old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("bucket", bucket_of(self.buckets))
             merged = winners.unionByName(old)
+            if corrections_path is not None:
+                new_key = F.struct(*[F.col(c) for c in self.order_by]).alias("new")
+                old_key = F.struct(*[F.col(c) for c in self.order_by]).alias("old")
+                displaced = (
+                    winners.select("X", "Y", "Z", new_key)
+                    .join(old.select("X", "Y", "Z", old_key), ["X", "Y", "Z"])
+                    .where(F.col("new") < F.col("old"))
+                )
+                displaced.write.mode("overwrite").parquet(f"{corrections_path}/batch_id={version}")
         merged = dedup_xyz(merged, order_by=self.order_by)
         folder = f"v={version:012d}"
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{folder}")
