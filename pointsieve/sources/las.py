@@ -339,6 +339,9 @@ class LasDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from pointsieve.session import ship_packages
+
+    ship_packages(spark)
     spark.dataSource.register(LasDataSource)
 
 
