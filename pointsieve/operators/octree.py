@@ -174,8 +174,8 @@ def write_octree(
     groups; the order columns split a crowded cell across tasks.
     """
     laid = octree_layout(df, max_depth, order_by, by=by)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = laid.repartitionByRange(n, *by, "level", "kx", "ky", "kz", *order_by)
+    lead = [partitions] if partitions else []
+    laid = laid.repartitionByRange(*lead, *by, "level", "kx", "ky", "kz", *order_by)
     if before_write is not None:
         laid = before_write(laid)
     laid.write.mode("errorifexists").partitionBy(*by, "level").parquet(path)

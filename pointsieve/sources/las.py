@@ -400,12 +400,13 @@ def write_las(
     register(spark)
     job = uuid.uuid4().hex[:12]
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes (and coalesces) the write tasks.
+    lead = [partitions] if partitions else []
     if split_files:
         chunk = F.floor(F.col("point_idx") / F.lit(max_records_per_part))
-        w = w.repartition(n, F.col(key), chunk)
+        w = w.repartition(*lead, F.col(key), chunk)
     else:
-        w = w.repartition(n, key)
+        w = w.repartition(*lead, F.col(key))
         max_records_per_part = 2**62
     w = w.sortWithinPartitions(key, "point_idx")
     if before_write is not None:

@@ -40,8 +40,8 @@ def write_text(
     precision, so floats read back within 1e-9 relative.
     """
     cols = columns or [c for c in TEXT_WRITE_COLUMNS if c in df.columns]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = df.select(key, "point_idx", *cols).repartitionByRange(n, key, "point_idx").sortWithinPartitions(key, "point_idx")
+    lead = [partitions] if partitions else []
+    w = df.select(key, "point_idx", *cols).repartitionByRange(*lead, key, "point_idx").sortWithinPartitions(key, "point_idx")
     if before_write is not None:
         w = before_write(w)
     w.drop("point_idx").write.mode("errorifexists").partitionBy(key).option("header", True).csv(path)
