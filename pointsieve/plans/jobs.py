@@ -80,4 +80,31 @@ def run_job(
         return out
 
     write_points(cleaned, dst, format=format, before_write=attach, **writer_options)
-    return report_from(report["obs"])
+    result = report_from(report["obs"])
+    save_report(result, dst)
+    return result
+
+
+REPORT_FILE = "_run_report.json"
+
+
+def save_report(report: RunReport, dst: str) -> None:
+    """Store the report beside the output (Spark readers skip files starting with `_`)."""
+    import json
+
+    from pointsieve.sources.las import _fs
+
+    fs, root = _fs(dst)
+    fs.create_dir(root, recursive=True)
+    with fs.open_output_stream(f"{root}/{REPORT_FILE}") as out:
+        out.write(json.dumps(asdict(report)).encode())
+
+
+def load_report(dst: str) -> RunReport:
+    import json
+
+    from pointsieve.sources.las import _fs
+
+    fs, root = _fs(dst)
+    with fs.open_input_stream(f"{root}/{REPORT_FILE}") as f:
+        return RunReport(**json.loads(f.read().decode()))

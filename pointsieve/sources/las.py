@@ -133,6 +133,60 @@ def plan_files(path: str | list[str], file_id: str = "name") -> list[LasFile]:
     return out
 
 
+_HEADER_SCHEMA = "path string, size long, header binary"
+# Above this many files, headers are read by a Spark job rather than by the driver's threads.
+DISTRIBUTED_HEADER_SCAN = 2000
+
+
+def _read_header_batches(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for p, size in zip(pdf["path"], pdf["size"]):
+            fs = _fs(p)[0]
+            with fs.open_input_file(p) as f:
+                head = f.read(min(int(size), _HEADER_PROBE))
+                h = parse_header(head, int(size), p)
+                if h.offset_to_points > len(head):
+                    f.seek(0)
+                    head = f.read(h.offset_to_points)
+            out.append((p, int(size), head))
+        yield pd.DataFrame(out, columns=["path", "size", "header"])
+
+
+def scan_headers(spark: SparkSession, path: str | list[str], out: str) -> str:
+    """Read every file's header bytes with a Spark job and store them as a table at `out`.
+
+    Each task checks its files (signature, compression bit, length), so a bad
+    file fails the scan before any point is read.
+    """
+    from pointsieve.session import ship_packages
+
+    ship_packages(spark)
+    paths = sorted(f for p in (path if isinstance(path, list) else [path]) for f in list_las(p))
+    listing = spark.createDataFrame(paths, "path string, size long")
+    listing.repartition(max(1, len(paths) // 200)).mapInPandas(_read_header_batches, _HEADER_SCHEMA).write.parquet(out)
+    return out
+
+
+def _files_from_table(table_path: str) -> list[LasFile]:
+    import pyarrow.dataset as ds
+
+    t = ds.dataset(table_path, format="parquet").to_table().sort_by("path")
+    out, next_idx = [], {}
+    for p, size, head in zip(t["path"].to_pylist(), t["size"].to_pylist(), t["header"].to_pylist()):
+        h = parse_header(head, size, p)
+        m = _NAME.match(os.path.basename(p))
+        if not m:
+            raise LasError(f"{p}: file name does not carry a file id")
+        fid = int(m.group(1))
+        start = next_idx.get(fid, 0)
+        next_idx[fid] = start + h.point_count
+        out.append(LasFile(p, fid, start, h))
+    return out
+
+
 class LasRange(InputPartition):
     def __init__(self, path: str, file_id: int, first_idx: int, start: int, stop: int, header: LasHeader):
         self.path, self.file_id, self.first_idx = path, file_id, first_idx
@@ -146,7 +200,10 @@ class _LasReader(DataSourceReader):
         self.path = json.loads(options["paths"]) if "paths" in options else options["path"]
         self.file_id = options.get("file_id", "name")
         self.split_bytes = int(options.get("split_bytes", DEFAULT_SPLIT_BYTES))
-        self.files = plan_files(self.path, self.file_id)
+        if "headers" in options:
+            self.files = _files_from_table(options["headers"])
+        else:
+            self.files = plan_files(self.path, self.file_id)
 
     def partitions(self):
         parts = []
@@ -348,12 +405,21 @@ def register(spark: SparkSession) -> None:
 def read_las(
     spark: SparkSession, path: str | list[str], file_id: str = "name", split_bytes: int | None = None
 ) -> DataFrame:
-    """Load LAS files (a file, a folder or a list of files) as a point table, one row per record."""
+    """Load LAS files (a file, a folder or a list of files) as a point table, one row per record.
+
+    Headers are read before any record: by the driver's threads for up to
+    DISTRIBUTED_HEADER_SCAN files, by a Spark job beyond that.
+    """
     import json
 
     register(spark)
     r = spark.read.format(FORMAT_NAME).option("file_id", file_id)
     r = r.option("paths", json.dumps(path)) if isinstance(path, list) else r.option("path", path)
+    files = path if isinstance(path, list) else None
+    if file_id == "name" and len(files if files is not None else list_las(path)) > DISTRIBUTED_HEADER_SCAN:
+        from pointsieve.session import run_dir
+
+        r = r.option("headers", scan_headers(spark, path, run_dir(spark, "las-headers")))
     if split_bytes:
         r = r.option("split_bytes", str(split_bytes))
     return r.load()

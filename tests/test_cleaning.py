@@ -86,3 +86,16 @@ def test_flagship_plan_pushes_filters_and_shuffles_once(spark, data_root):
     assert "WindowGroupLimit" in plan
     assert "GreaterThanOrEqual(Intensity,50)" in plan
     assert "LessThanOrEqual(ScanAngleRank,15.0)" in plan
+
+
+def test_run_report_matches_the_files_written(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from pointsieve.plans.jobs import load_report, run_job
+    from pointsieve.plans.runs import points
+
+    dst = f"{scratch}/flagship.parquet"
+    report = run_job(points(spark, f"{data_root}/sf0.001"), dst, FLAGSHIP)
+    written = spark.read.parquet(dst).agg(F.count(F.lit(1)), F.min("X"), F.max("Z")).first()
+    assert load_report(dst) == report
+    assert (report.points_processed, report.min_x, report.max_z) == tuple(written)

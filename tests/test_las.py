@@ -145,3 +145,14 @@ def test_record_numbers_survive_filtering(spark, scratch):
     back = read_las(spark, f"{scratch}/out").collect()
     assert sorted(r.point_idx for r in back) == list(range(0, 40, 3))
     assert all(r.X == float(r.point_idx) and r.ExtraBytes is None for r in back)
+
+
+def test_distributed_header_scan_plans_the_same(spark, scratch, monkeypatch):
+    from pointsieve.sources import las
+
+    for f in range(1, 6):
+        pack_las(f"{scratch}/{f:020d}.las", 0, 2, [(i, f, 0, i, 9, 2, 0, 0, 1) for i in range(3 * f)])
+    direct = sorted(tuple(r) for r in read_las(spark, scratch).collect())
+    monkeypatch.setattr(las, "DISTRIBUTED_HEADER_SCAN", 2)
+    scanned = sorted(tuple(r) for r in read_las(spark, scratch).collect())
+    assert direct == scanned and len(direct) == 45
