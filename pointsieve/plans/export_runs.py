@@ -43,9 +43,11 @@ def ingest_text_exports(spark: SparkSession, folder: str) -> DataFrame:
 def _good_or_empty(spark: SparkSession, written: str) -> DataFrame:
     from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructField, StructType
 
+    from pyspark.errors import AnalysisException
+
     try:
         return ingested_points(spark, written)
-    except Exception:
+    except AnalysisException:
         schema = StructType(
             [StructField("export_id", LongType()), StructField("point_idx", LongType())]
             + [StructField(n, t) for n, t in zip(TEXT_COLUMNS, [DoubleType()] * 3 + [IntegerType(), FloatType()])]

@@ -25,7 +25,9 @@ ANGLE_LIMIT = CleanSettings(max_angle=15.0)
 INTENSITY_FLOOR = CleanSettings(intensity=(100.0, None))
 INTENSITY_FLOOR_DEDUP = CleanSettings(intensity=(100.0, None), dedup=True)
 
+# Reports of the latest run of each named job in this process; per-file counts as lazy DataFrames.
 LAST_REPORTS: dict[str, RunReport] = {}
+LAST_PER_FILE: dict[str, DataFrame] = {}
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +114,7 @@ def clean_each_tile(spark: SparkSession, folder: str) -> DataFrame:
     kept, obs = observed(kept)
     kept.write.partitionBy("file_id").parquet(out)
     LAST_REPORTS["clean_each_tile"] = report_from(obs)
+    LAST_PER_FILE["clean_each_tile"] = per_file_counts(spark, out)
     return spark.read.parquet(out).select(*POINT_COLUMNS)
 
 
