@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import point_range as point_range_expr
-from pointsieve.operators.dedup import dedup_xyz, drop_repeats
+from pointsieve.operators import dedup as dedup_ops
+from pointsieve.operators.dedup import drop_repeats
 from pointsieve.operators.filters import angle_test, intensity_test, passes, range_test
 from pointsieve.plans.cleaning import FLAGSHIP, TEST_SETTINGS, CleanSettings, clean_points
 from pointsieve.plans.jobs import RunReport, observed, report_from, run_job
@@ -131,7 +132,7 @@ def merge_flight_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = table(spark, folder, "scan_files").select("file_id", "flight_id")
     pts = points(spark, folder).join(files, "file_id", "inner")
-    kept = dedup_xyz(pts, within=("flight_id",)).select("flight_id", *POINT_COLUMNS)
+    kept = dedup_ops.dedup_xyz(pts, within=("flight_id",)).select("flight_id", *POINT_COLUMNS)
     out = run_dir(spark, "merge_flight_tiles")
     kept.write.partitionBy("flight_id").parquet(out)
     return spark.read.parquet(out).select("flight_id", *POINT_COLUMNS)
@@ -285,3 +286,50 @@ def _subsets_sql() -> str:
 
 
 CLEAN_POINTS_ALL_SUBSETS_SQL = _subsets_sql()
+
+
+def filter_scan_angle(spark: SparkSession, folder: str) -> DataFrame:
+    """Points with absolute scan angle at most 15 degrees, as a lazy DataFrame (nothing written)."""
+    return clean_points(points(spark, folder), ANGLE_LIMIT)
+
+
+def filter_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Points with intensity from 100 to 500, as a lazy DataFrame."""
+    return clean_points(points(spark, folder), INTENSITY_BAND)
+
+
+def filter_intensity_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Points with intensity at least 100, no upper bound, as a lazy DataFrame."""
+    return clean_points(points(spark, folder), INTENSITY_FLOOR)
+
+
+def dedup_xyz(spark: SparkSession, folder: str) -> DataFrame:
+    """One point per exact position, the first by (file_id, point_idx), as a lazy DataFrame."""
+    return clean_points(points(spark, folder), DEDUP_ONLY)
+
+
+def clean_points_flagship(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard combined cleaning chain as a lazy DataFrame, for callers that write it themselves."""
+    return clean_points(points(spark, folder), FLAGSHIP)
+
+
+def convert_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy every point, unfiltered, to comma-separated text chosen by the output suffix; read it back."""
+    from pointsieve.sources.text import TEXT_WRITE_COLUMNS, read_text
+
+    out = run_dir(spark, "convert_format") + ".csv"
+    LAST_REPORTS["convert_format"] = run_job(points(spark, folder), out, CleanSettings())
+    return read_text(spark, out).select("file_id", "point_idx", *TEXT_WRITE_COLUMNS)
+
+
+def run_job_las(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard run written as LAS (one file per input file, source settings kept); its report row."""
+    from pointsieve.sources.las import settings_from_catalog
+
+    files = table(spark, folder, "scan_files")
+    out = run_dir(spark, "run_job") + ".las"
+    report = run_job(points(spark, folder), out, FLAGSHIP, settings=settings_from_catalog(files), keep_index=True)
+    return report.to_frame(spark)
+
+
+CONVERT_FORMAT_SQL = f"SELECT * EXCLUDE (ExtraBytes) FROM {_POINTS_SQL} p"
