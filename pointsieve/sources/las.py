@@ -200,6 +200,7 @@ class _LasReader(DataSourceReader):
         self.path = json.loads(options["paths"]) if "paths" in options else options["path"]
         self.file_id = options.get("file_id", "name")
         self.split_bytes = int(options.get("split_bytes", DEFAULT_SPLIT_BYTES))
+        self.columns = json.loads(options["columns"]) if "columns" in options else None
         if "headers" in options:
             self.files = _files_from_table(options["headers"])
         else:
@@ -226,7 +227,7 @@ class _LasReader(DataSourceReader):
                 buf = f.read((e - s) * h.record_length)
                 if len(buf) != (e - s) * h.record_length:
                     raise LasError(f"{part.path}: short read at record {s}")
-                yield decode_records(buf, h, part.file_id, part.first_idx + s)
+                yield decode_records(buf, h, part.file_id, part.first_idx + s, self.columns)
 
 
 @dataclass
@@ -386,6 +387,13 @@ class LasDataSource(DataSource):
         return FORMAT_NAME
 
     def schema(self):
+        import json
+
+        if "columns" in self.options:
+            wanted = json.loads(self.options["columns"])
+            from pyspark.sql.types import StructType
+
+            return StructType([f for f in POINT_SCHEMA.fields if f.name in wanted])
         return POINT_SCHEMA
 
     def reader(self, schema):
@@ -403,18 +411,29 @@ def register(spark: SparkSession) -> None:
 
 
 def read_las(
-    spark: SparkSession, path: str | list[str], file_id: str = "name", split_bytes: int | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    file_id: str = "name",
+    split_bytes: int | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Load LAS files (a file, a folder or a list of files) as a point table, one row per record.
 
     Headers are read before any record: by the driver's threads for up to
-    DISTRIBUTED_HEADER_SCAN files, by a Spark job beyond that.
+    DISTRIBUTED_HEADER_SCAN files, by a Spark job beyond that. `columns`
+    limits decoding to those point columns (a Python source cannot prune
+    columns by itself), in table order.
     """
     import json
 
     register(spark)
     r = spark.read.format(FORMAT_NAME).option("file_id", file_id)
     r = r.option("paths", json.dumps(path)) if isinstance(path, list) else r.option("path", path)
+    if columns is not None:
+        unknown = set(columns) - set(POINT_COLUMNS)
+        if unknown:
+            raise ValueError(f"unknown point columns {sorted(unknown)}")
+        r = r.option("columns", json.dumps([c for c in POINT_COLUMNS if c in columns]))
     files = path if isinstance(path, list) else None
     if file_id == "name" and len(files if files is not None else list_las(path)) > DISTRIBUTED_HEADER_SCAN:
         from pointsieve.session import run_dir

@@ -216,10 +216,14 @@ def _bit(v: np.ndarray, shift: int, width: int = 1) -> np.ndarray:
     return (v >> shift) & ((1 << width) - 1)
 
 
-def decode_records(buf: bytes, h: LasHeader, file_id: int, first_idx: int) -> pa.RecordBatch:
-    """Decode consecutive records into an Arrow batch of the point schema."""
+def decode_records(
+    buf: bytes, h: LasHeader, file_id: int, first_idx: int, columns: list[str] | None = None
+) -> pa.RecordBatch:
+    """Decode consecutive records into an Arrow batch of the point schema (or of `columns`)."""
     rec = np.frombuffer(buf, dtype=_dtype(h.point_format, h.record_length, h.index_dimension))
     n = len(rec)
+    if columns is not None and set(columns) <= {"file_id", "point_idx", "X", "Y", "Z", "Intensity", "ScanAngleRank"}:
+        return _decode_core(rec, h, file_id, first_idx, columns)
     sx, sy, sz = h.scale
     ox, oy, oz = h.offset
     fmt = h.point_format
@@ -275,7 +279,29 @@ def decode_records(buf: bytes, h: LasHeader, file_id: int, first_idx: int) -> pa
         cols["ExtraBytes"] = pa.BinaryArray.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(raw.tobytes())])
     else:
         cols["ExtraBytes"] = pa.nulls(n, pa.binary())
-    return pa.RecordBatch.from_arrays([cols[f.name] for f in POINT_SCHEMA.fields], names=[f.name for f in POINT_SCHEMA.fields])
+    names = columns or [f.name for f in POINT_SCHEMA.fields]
+    return pa.RecordBatch.from_arrays([cols[n] for n in names], names=names)
+
+
+def _decode_core(rec, h: LasHeader, file_id: int, first_idx: int, columns: list[str]) -> pa.RecordBatch:
+    """Only the order columns, coordinates, intensity and scan angle: the common pruned read."""
+    n = len(rec)
+    make = {
+        "file_id": lambda: pa.array(np.full(n, file_id, dtype=np.int64)),
+        "point_idx": lambda: pa.array(
+            rec["index"].astype(np.int64) if h.index_dimension else np.arange(first_idx, first_idx + n, dtype=np.int64)
+        ),
+        "X": lambda: pa.array(rec["x"].astype(np.float64) * h.scale[0] + h.offset[0]),
+        "Y": lambda: pa.array(rec["y"].astype(np.float64) * h.scale[1] + h.offset[1]),
+        "Z": lambda: pa.array(rec["z"].astype(np.float64) * h.scale[2] + h.offset[2]),
+        "Intensity": lambda: pa.array(rec["intensity"].astype(np.int32)),
+        "ScanAngleRank": lambda: pa.array(
+            rec["angle"].astype(np.float32)
+            if h.point_format < 6
+            else (rec["angle"].astype(np.float64) * 0.006).astype(np.float32)
+        ),
+    }
+    return pa.RecordBatch.from_arrays([make[c]() for c in columns], names=list(columns))
 
 
 def quantize(values: np.ndarray, scale: float, offset: float, axis: str) -> np.ndarray:

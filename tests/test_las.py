@@ -156,3 +156,15 @@ def test_distributed_header_scan_plans_the_same(spark, scratch, monkeypatch):
     monkeypatch.setattr(las, "DISTRIBUTED_HEADER_SCAN", 2)
     scanned = sorted(tuple(r) for r in read_las(spark, scratch).collect())
     assert direct == scanned and len(direct) == 45
+
+
+def test_column_pruned_read_matches_full_read(spark, scratch):
+    recs = [(i, -i, 3, i, 9, 2, -5, 0, 1, 1.5 * i) for i in range(50)]
+    pack_las(f"{scratch}/00000000000000000008.las", 1, 2, recs)
+    cols = ["file_id", "point_idx", "X", "Z", "ScanAngleRank"]
+    full = sorted(tuple(r) for r in read_las(spark, scratch).select(*cols).collect())
+    pruned = read_las(spark, scratch, columns=["Z", "X", "point_idx", "file_id", "ScanAngleRank"])
+    assert pruned.columns == ["file_id", "point_idx", "X", "Z", "ScanAngleRank"]
+    assert sorted(tuple(r) for r in pruned.collect()) == full
+    with_gps = read_las(spark, scratch, columns=["point_idx", "GpsTime"]).collect()
+    assert sorted(r.GpsTime for r in with_gps) == [1.5 * i for i in range(50)]
