@@ -211,11 +211,15 @@ def read_region(
     return df
 
 
-def lod_counts(df: DataFrame, max_depth: int = DEFAULT_DEPTH, cube: RootCube | None = None) -> DataFrame:
+def lod_counts(
+    df: DataFrame, max_depth: int = DEFAULT_DEPTH, cube: RootCube | None = None, total: int | None = None
+) -> DataFrame:
     """Per depth 0..max_depth: occupied cells, and points a reader gets with level <= depth.
 
     Computed from the distinct finest cells (at most 8**max_depth rows), so a
-    crowded cell costs nothing extra.
+    crowded cell costs nothing extra. Repeated rows change neither the cube
+    nor the cells, so `df` may hold them when `total`, the number of
+    distinct points, is given.
     """
     cube = cube or root_cube(df)
     spark = df.sparkSession
@@ -223,7 +227,7 @@ def lod_counts(df: DataFrame, max_depth: int = DEFAULT_DEPTH, cube: RootCube | N
         return spark.createDataFrame(
             [(d, 0, 0) for d in range(max_depth + 1)], "depth int, occupied_cells bigint, points_up_to bigint"
         )
-    total = df.count()
+    total = df.count() if total is None else total
     cells = with_cells(df.select("X", "Y", "Z"), cube, max_depth).select("cx", "cy", "cz").distinct()
     depths = F.array(*[F.lit(d) for d in range(max_depth + 1)])
     per_depth = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.operators import octree
-from pointsieve.operators.dedup import drop_repeats
 from pointsieve.plans.cleaning import CleanSettings
 from pointsieve.plans.jobs import run_job
 from pointsieve.plans.runs import LAST_REPORTS, points
@@ -34,8 +33,11 @@ def dedup_to_octree_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def octree_lod_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occupied cells and points available per depth of the octree layout."""
-    pts = drop_repeats(points(spark, folder).select("file_id", "point_idx", "X", "Y", "Z"))
-    return octree.lod_counts(pts)
+    from pointsieve.operators.summary import count_points
+
+    raw = points(spark, folder).select("file_id", "point_idx", "X", "Y", "Z")
+    total = count_points(raw.select("file_id", "point_idx")).first()["points"]
+    return octree.lod_counts(raw.select("X", "Y", "Z"), total=total)
 
 
 def octree_region_lod_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +56,22 @@ def octree_region_lod_read(spark: SparkSession, folder: str) -> DataFrame:
         return layout
     box = octree.node_box(cube, 4, root["X"], root["Y"], root["Z"])
     return octree.read_region(layout, box=box, max_level=octree.DEFAULT_DEPTH)
+
+
+# Reference SQL (DuckDB): distinct cells per depth from the root cube of all points.
+OCTREE_LOD_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (file_id, point_idx) X, Y, Z FROM scan_points),
+b AS (SELECT min(X) AS x0, min(Y) AS y0, min(Z) AS z0,
+             greatest(max(X) - min(X), max(Y) - min(Y), max(Z) - min(Z)) AS s FROM p),
+c AS (SELECT x0, y0, z0, CASE WHEN s = 0 THEN 1.0 ELSE s END AS side FROM b),
+d AS (SELECT CAST(range AS INT) AS depth FROM range(0, 9)),
+cells AS (
+  SELECT d.depth,
+         least(floor((p.X - c.x0) / c.side * pow(2, d.depth)), pow(2, d.depth) - 1) AS kx,
+         least(floor((p.Y - c.y0) / c.side * pow(2, d.depth)), pow(2, d.depth) - 1) AS ky,
+         least(floor((p.Z - c.z0) / c.side * pow(2, d.depth)), pow(2, d.depth) - 1) AS kz
+  FROM p, c, d)
+SELECT depth, count(DISTINCT (kx, ky, kz)) AS occupied_cells,
+       CASE WHEN depth = 8 THEN (SELECT count(*) FROM p) ELSE count(DISTINCT (kx, ky, kz)) END AS points_up_to
+FROM cells GROUP BY depth
+"""
