@@ -108,3 +108,11 @@ def load_report(dst: str) -> RunReport:
     fs, root = _fs(dst)
     with fs.open_input_stream(f"{root}/{REPORT_FILE}") as f:
         return RunReport(**json.loads(f.read().decode()))
+
+
+def convert(spark: SparkSession, src: str, dst: str, **writer_options) -> RunReport:
+    """Copy every point of `src` (a folder read by extension) to `dst`, the sink chosen by its suffix."""
+    from pointsieve.sources.auto import read_points
+
+    pts = read_points(spark, src)
+    return run_job(pts, dst, CleanSettings(), unique_keys=True, **writer_options)

@@ -36,13 +36,22 @@ def list_point_files(path: str) -> dict[str, list[str]]:
 
 
 def read_points(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """One table of file_id, point_idx and `columns` over every file of a mixed folder."""
+    """One table of file_id, point_idx and `columns` over every file of a mixed folder.
+
+    Without `columns`, a folder of LAS and Parquet files gives every point
+    column, and one with text files the five columns text exports carry.
+    """
     from pointsieve.sources.las import read_las
     from pointsieve.sources.text import read_text
 
     cols = columns or TEXT_COLUMNS
     parts = []
-    for reader, files in sorted(list_point_files(path).items()):
+    groups = list_point_files(path)
+    if columns is None and set(groups) <= {"las", "parquet"}:
+        from pointsieve.schema import POINT_COLUMNS
+
+        cols = POINT_COLUMNS[2:]
+    for reader, files in sorted(groups.items()):
         if reader == "las":
             df = read_las(spark, sorted(files))
         elif reader == "text":

@@ -168,3 +168,14 @@ def test_column_pruned_read_matches_full_read(spark, scratch):
     assert sorted(tuple(r) for r in pruned.collect()) == full
     with_gps = read_las(spark, scratch, columns=["point_idx", "GpsTime"]).collect()
     assert sorted(r.GpsTime for r in with_gps) == [1.5 * i for i in range(50)]
+
+
+def test_convert_las_folder_to_parquet_keeps_every_point(spark, scratch):
+    from pointsieve.plans.jobs import convert
+
+    recs = [(i, 2 * i, 3, i, 9, 2, 0, 0, 1, 0.5 * i) for i in range(30)]
+    pack_las(f"{scratch}/00000000000000000011.las", 1, 2, recs)
+    report = convert(spark, scratch, f"{scratch}/out.parquet")
+    back = spark.read.parquet(f"{scratch}/out.parquet")
+    assert report.points_processed == back.count() == 30
+    assert sorted(r.GpsTime for r in back.collect()) == [0.5 * i for i in range(30)]
