@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from pointsieve.schema import TEXT_COLUMNS
 
+from pointsieve.schema import POINT_FIELDS
+
+_TYPES = dict(POINT_FIELDS)
+
 READERS = {".las": "las", ".csv": "text", ".txt": "text", ".parquet": "parquet"}
 
 
@@ -58,7 +62,7 @@ def read_points(spark: SparkSession, path: str, columns: list[str] | None = None
             df = read_text(spark, sorted(files), columns=cols)
         else:
             df = spark.read.parquet(*sorted(files))
-        parts.append(df.select("file_id", "point_idx", *cols))
+        parts.append(df.select(*[F.col(c).cast(_TYPES[c]).alias(c) for c in ("file_id", "point_idx", *cols)]))
     if not parts:
         raise FileNotFoundError(f"no point files under {path}")
     out = parts[0]
