@@ -46,7 +46,8 @@ def expected_header_size(minor: Column) -> Column:
     return out
 
 
-def truncated(files_prefix: str = "") -> Column:
+def truncated() -> Column:
+    """Not compressed, and shorter than the header promises (points start + count * record length)."""
     return ~compressed() & (
         F.col("file_bytes") < F.col("offset_to_points") + F.col("point_count") * F.col("record_length")
     )
