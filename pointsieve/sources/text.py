@@ -21,6 +21,9 @@ from pyspark.sql.types import BooleanType, DoubleType
 from pointsieve.functions.text import header_names, split_fields, strip_bom, strip_line_end
 from pointsieve.schema import POINT_FIELDS
 
+# Largest per-split offsets table (rows) that the text reader broadcasts.
+OFFSETS_BROADCAST_ROWS = 2_000_000
+
 TEXT_WRITE_COLUMNS = [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
 _TYPES = dict(POINT_FIELDS)
 
@@ -113,9 +116,19 @@ def read_text(
     offsets = offsets.select(
         "*", *[F.array_position("names", name.lower()).cast("int").alias(f"pos_{i}") for i, name in enumerate(wanted)]
     ).drop("names")
+    # The offsets table is written once (one pass over the text) and broadcast only when its size,
+    # one row per input split, is within OFFSETS_BROADCAST_ROWS; beyond that a regular join is used.
+    from pointsieve.session import run_dir
+
+    spark = lines.sparkSession
+    offsets_path = run_dir(spark, "text-offsets")
+    offsets.write.parquet(offsets_path)
+    offsets = spark.read.parquet(offsets_path)
+    if offsets.count() <= OFFSETS_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     numbered = (
         lines.withColumn("fph", F.xxhash64("fp"))
-        .join(F.broadcast(offsets), ["fph", "bs"])
+        .join(offsets, ["fph", "bs"])
         .withColumn("file_line", F.col("before_in_file") + F.col("lid") - F.col("first_lid"))
     )
     wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]

@@ -10,6 +10,10 @@ from pointsieve.schema import POINT_COLUMNS, POINT_SCHEMA
 from pointsieve.streaming.position_table import PositionTable
 
 
+# Largest number of files whose arrival groups are broadcast to the points (16 bytes a file).
+BROADCAST_FILES = 4_000_000
+
+
 def arrival_order(files: DataFrame, points: DataFrame) -> DataFrame:
     """file_id and its arrival rank: by received_at, ties by file_id, files missing from the catalog last.
 
@@ -42,9 +46,10 @@ def merge_arrivals(
     order = arrival_order(files, points)
     n = order.count()
     per = max(1, -(-n // merges))
-    tagged = points.select(*POINT_COLUMNS).join(
-        F.broadcast(order.select("file_id", ((F.col("arrival") - 1) / per).cast("int").alias("group"))), "file_id"
-    )
+    groups = order.select("file_id", ((F.col("arrival") - 1) / per).cast("int").alias("group"))
+    if n <= BROADCAST_FILES:
+        groups = F.broadcast(groups)
+    tagged = points.select(*POINT_COLUMNS).join(groups, "file_id")
     for g in range((n + per - 1) // per):
         arrival = apply_filters(tagged.where(F.col("group") == g).drop("group"), settings)
         table.merge(arrival, g)

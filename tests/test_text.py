@@ -60,3 +60,14 @@ def test_export_ingestion_reasons_and_values(spark):
     s = {r.export_id: r for r in exports.export_summary(c).collect()}
     assert (s[1].header_ok, s[1].data_lines, s[1].good, s[1].rejected, s[1].blank) == (True, 8, 3, 5, 1)
     assert (s[2].header_ok, s[2].data_lines, s[2].good, s[2].rejected) == (False, 1, 0, 1)
+
+
+def test_reader_without_broadcast_gives_the_same_rows(spark, scratch, monkeypatch):
+    from pointsieve.sources import text
+
+    _write(f"{scratch}/0001.csv", "X,Y,Z,Intensity,ScanAngleRank\n" + "".join(f"{i},1,2,{i},0\n" for i in range(40)))
+    cols = ["X", "Y", "Z", "Intensity", "ScanAngleRank"]
+    direct = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
+    monkeypatch.setattr(text, "OFFSETS_BROADCAST_ROWS", 0)
+    joined = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
+    assert direct == joined and [r[1] for r in direct] == list(range(40))
