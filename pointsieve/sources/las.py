@@ -364,14 +364,22 @@ class _LasWriter(DataSourceArrowWriter):
             else:
                 for i, p in enumerate(ps):
                     fs.move(p.temp_path, f"{self.path}/{key:020d}.{i:05d}.las")
-        fs.delete_dir(f"{self.path}/_temporary")
+        self._clean_up(fs)
 
     def abort(self, messages):
-        fs = _fs(self.path)[0]
-        try:
-            fs.delete_dir(f"{self.path}/_temporary")
-        except OSError:
-            pass
+        self._clean_up(_fs(self.path)[0])
+
+    def _clean_up(self, fs) -> None:
+        """Remove this job's temporary parts and settings; other jobs' files stay."""
+        import pyarrow.fs as pafs
+
+        for folder in (self.temp, self.settings):
+            if folder and fs.get_file_info(_fs(folder)[1]).type == pafs.FileType.Directory:
+                fs.delete_dir(_fs(folder)[1])
+        root = _fs(f"{self.path}/_temporary")[1]
+        info = fs.get_file_info(root)
+        if info.type == pafs.FileType.Directory and not fs.get_file_info(pafs.FileSelector(root)):
+            fs.delete_dir(root)
 
 
 @dataclass
