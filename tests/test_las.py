@@ -179,3 +179,22 @@ def test_convert_las_folder_to_parquet_keeps_every_point(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out.parquet")
     assert report.points_processed == back.count() == 30
     assert sorted(r.GpsTime for r in back.collect()) == [0.5 * i for i in range(30)]
+
+
+def test_a_retried_write_attempt_adds_no_points(spark, scratch):
+    import pyarrow as pa
+
+    from pointsieve.schema import POINT_COLUMNS
+    from pointsieve.sources.las import _LasWriter
+
+    rows = [(6, i, float(i), 1.0, 2.0) for i in range(100)]
+    table = pa.Table.from_pandas(points_frame(spark, rows).select(*POINT_COLUMNS).toPandas(), preserve_index=False)
+    writer = _LasWriter({"path": f"{scratch}/out", "key": "file_id", "job": "j1"})
+    first = writer.write(iter(table.to_batches()))  # an attempt that is lost before it reports back
+    second = writer.write(iter(table.to_batches()))
+    assert first.parts and second.parts
+    writer.commit([second])
+    files = sorted(os.listdir(f"{scratch}/out"))
+    assert files == ["00000000000000000006.las"]
+    back = read_las(spark, f"{scratch}/out").collect()
+    assert sorted(r.point_idx for r in back) == list(range(100))
