@@ -71,4 +71,4 @@ def clean_text_exports_flagship(spark: SparkSession, folder: str) -> DataFrame:
     kept = dedup_xyz(apply_filters(pts, FLAGSHIP), order_by=EXPORT_ORDER)
     out = run_dir(spark, "clean_text_exports_flagship")
     kept.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(kept.schema).parquet(out)

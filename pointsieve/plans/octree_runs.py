@@ -13,11 +13,21 @@ from pointsieve.session import run_dir
 _LAYOUT = ["file_id", "point_idx", "level", "kx", "ky", "kz"]
 
 
+def _read_layout(spark: SparkSession, path: str) -> DataFrame:
+    """A written layout, read with its schema so that an empty layout reads as empty."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from pointsieve.schema import POINT_SCHEMA
+
+    schema = StructType(POINT_SCHEMA.fields + [StructField(c, IntegerType()) for c in ("level", "kx", "ky", "kz")])
+    return spark.read.schema(schema).parquet(path)
+
+
 def sink_octree(spark: SparkSession, folder: str) -> DataFrame:
     """All points (repeated rows once) written as an octree layout partitioned by level."""
     out = run_dir(spark, "sink_octree")
     LAST_REPORTS["sink_octree"] = run_job(points(spark, folder), out, CleanSettings(), format="octree")
-    return spark.read.parquet(out).select(*_LAYOUT)
+    return _read_layout(spark, out).select(*_LAYOUT)
 
 
 def dedup_to_octree_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +38,7 @@ def dedup_to_octree_run(spark: SparkSession, folder: str) -> DataFrame:
     LAST_REPORTS["dedup_to_octree_run"] = run_job(
         spark.read.parquet(kept), out, CleanSettings(), format="octree", unique_keys=True
     )
-    return spark.read.parquet(out).select(*_LAYOUT)
+    return _read_layout(spark, out).select(*_LAYOUT)
 
 
 def octree_lod_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +59,7 @@ def octree_region_lod_read(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "octree_region")
     run_job(points(spark, folder), out, CleanSettings(), format="octree")
-    layout = spark.read.parquet(out)
+    layout = _read_layout(spark, out)
     cube = octree.root_cube(layout)
     root = layout.where("level = 0").select("X", "Y", "Z").first()
     if cube is None or root is None:

@@ -17,7 +17,7 @@ from pointsieve.operators.dedup import drop_repeats
 from pointsieve.operators.filters import angle_test, intensity_test, passes, range_test
 from pointsieve.plans.cleaning import FLAGSHIP, TEST_SETTINGS, CleanSettings, clean_points
 from pointsieve.plans.jobs import RunReport, observed, report_from, run_job
-from pointsieve.schema import POINT_COLUMNS
+from pointsieve.schema import POINT_COLUMNS, POINT_SCHEMA
 from pointsieve.session import run_dir, table
 
 DEDUP_ONLY = CleanSettings(dedup=True)
@@ -40,7 +40,7 @@ def named_run(spark: SparkSession, folder: str, settings: CleanSettings, name: s
     """Clean all scan points with `settings`, write them as Parquet, return what was written."""
     out = run_dir(spark, name)
     LAST_REPORTS[name] = run_job(points(spark, folder), out, settings, format="parquet")
-    return spark.read.parquet(out)
+    return spark.read.schema(POINT_SCHEMA).parquet(out)
 
 
 def clean_flagship(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,12 +116,12 @@ def clean_each_tile(spark: SparkSession, folder: str) -> DataFrame:
     kept.write.partitionBy("file_id").parquet(out)
     LAST_REPORTS["clean_each_tile"] = report_from(obs)
     LAST_PER_FILE["clean_each_tile"] = per_file_counts(spark, out)
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    return spark.read.schema(POINT_SCHEMA).parquet(out).select(*POINT_COLUMNS)
 
 
 def per_file_counts(spark: SparkSession, written: str) -> DataFrame:
     """Points processed per file of a per-file output."""
-    return spark.read.parquet(written).groupBy("file_id").agg(F.count(F.lit(1)).alias("points_processed"))
+    return spark.read.schema(POINT_SCHEMA).parquet(written).groupBy("file_id").agg(F.count(F.lit(1)).alias("points_processed"))
 
 
 def merge_flight_tiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +135,7 @@ def merge_flight_tiles(spark: SparkSession, folder: str) -> DataFrame:
     kept = dedup_ops.dedup_xyz(pts, within=("flight_id",)).select("flight_id", *POINT_COLUMNS)
     out = run_dir(spark, "merge_flight_tiles")
     kept.write.partitionBy("flight_id").parquet(out)
-    return spark.read.parquet(out).select("flight_id", *POINT_COLUMNS)
+    return spark.read.schema(kept.schema).parquet(out).select("flight_id", *POINT_COLUMNS)
 
 
 def clean_points_all_subsets(spark: SparkSession, folder: str) -> DataFrame:

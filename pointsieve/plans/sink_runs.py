@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.operators.dedup import drop_repeats
 from pointsieve.plans.runs import points
-from pointsieve.schema import POINT_COLUMNS
+from pointsieve.schema import POINT_COLUMNS, POINT_SCHEMA
 from pointsieve.session import run_dir, table
 from pointsieve.sources import exports
 from pointsieve.sources.las import read_las, settings_from_catalog, write_las
@@ -38,7 +38,7 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The point table written to a Parquet folder, repeated rows once."""
     out = run_dir(spark, "sink_parquet")
     drop_repeats(points(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    return spark.read.schema(POINT_SCHEMA).parquet(out).select(*POINT_COLUMNS)
 
 
 def convert_text_to_las(spark: SparkSession, folder: str) -> DataFrame:

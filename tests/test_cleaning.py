@@ -99,3 +99,17 @@ def test_run_report_matches_the_files_written(spark, data_root, scratch):
     written = spark.read.parquet(dst).agg(F.count(F.lit(1)), F.min("X"), F.max("Z")).first()
     assert load_report(dst) == report
     assert (report.points_processed, report.min_x, report.max_z) == tuple(written)
+
+
+def test_runs_with_nothing_kept_return_empty_tables(spark, scratch):
+    from helpers import points_frame
+
+    from pointsieve.plans import octree_runs, runs
+
+    # a made-up table folder whose only points fail every flagship test
+    points_frame(spark, [(1, i, 500.0, 0.0, 0.0, 5, 40.0) for i in range(3)]).write.parquet(f"{scratch}/scan_points.parquet")
+    spark.createDataFrame([(1, 9)], "file_id long, flight_id long").write.parquet(f"{scratch}/scan_files.parquet")
+    assert runs.clean_flagship(spark, scratch).count() == 0
+    assert runs.clean_each_tile(spark, scratch).count() == 0
+    assert runs.merge_flight_tiles(spark, scratch).count() == 1
+    assert octree_runs.sink_octree(spark, scratch).count() == 3
