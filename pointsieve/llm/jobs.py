@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.llm import (decontamination, language, mixing, personal_data, quality, simhash, token_counts, url_filter,
-                            vector_search)
+from pointsieve.llm import (decontamination, language, mixing, personal_data, quality, simhash, substring_dedup,
+                            token_counts, url_filter, vector_search)
 from pointsieve.llm.url_filter import Rule
 from pointsieve.session import table
 
@@ -28,6 +28,12 @@ def filter_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of twenty or more words that stand earlier in the corpus."""
+    kept = substring_dedup.drop_repeated_passages(table(spark, sf_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose fingerprints over three-word runs differ in at most three bits."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), words=3, distance=3)
