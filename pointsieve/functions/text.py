@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 # An ASCII decimal number: optional sign, digits, optional point and fraction,
 # optional exponent; or NaN in any case.
-NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])$"
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 MAX_INTENSITY = 65535
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:
@@ -29,7 +29,7 @@ def split_fields(line: Column) -> Column:
 
 def header_names(fields: Column) -> Column:
     """Header fields trimmed of spaces and of one pair of double quotes, in lower case."""
-    return F.transform(fields, lambda f: F.lower(F.regexp_replace(F.trim(f), '^"(.*)"$', "$1")))
+    return F.transform(fields, lambda f: F.lower(F.regexp_replace(F.trim(f), r'(?s)^"(.*)"\z', "$1")))
 
 
 def name_position(names: Column, name: str) -> Column:

@@ -105,14 +105,15 @@ def crs_catalog(files: DataFrame) -> DataFrame:
     has_wkt = F.exists("vlrs", lambda v: _is_projection(v, WKT_RECORD))
     has_keys = F.exists("vlrs", lambda v: _is_projection(v, GEOKEY_RECORD))
     first_wkt = F.filter("vlrs", lambda v: _is_projection(v, WKT_RECORD))[0]["payload"]
-    wkt_text = F.regexp_replace(F.decode(first_wkt, "UTF-8"), "\u0000+$", "")
+    wkt_bytes = F.unhex(F.regexp_replace(F.hex(first_wkt), r"(00)+\z", ""))  # without trailing NULs
+    wkt_text = F.make_valid_utf8(wkt_bytes.cast("string"))
     kind = F.when(has_wkt, "wkt").when(has_keys, "geokeys").otherwise("none")
     return files.select(
         "file_id",
         F.size("vlrs").cast("int").alias("vlr_count"),
         kind.alias("crs_kind"),
         F.when(has_wkt, wkt_text).alias("crs_wkt"),
-        F.when(has_wkt, F.encode(wkt_text, "UTF-8"))
+        F.when(has_wkt, wkt_bytes)
         .when(has_keys, F.filter("vlrs", lambda v: _is_projection(v, GEOKEY_RECORD))[0]["payload"])
         .alias("crs_payload"),
         *[c for c in ("flight_id",) if c in files.columns],

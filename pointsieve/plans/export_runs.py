@@ -67,7 +67,7 @@ def text_export_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_text_exports_flagship(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship cleaning run over ingested export points, written as Parquet."""
-    pts = exports.good_points(_classified(spark, folder))
+    pts = ingest_text_exports(spark, folder)  # also writes the rejected lines
     kept = dedup_xyz(apply_filters(pts, FLAGSHIP), order_by=EXPORT_ORDER)
     out = run_dir(spark, "clean_text_exports_flagship")
     kept.write.parquet(out)

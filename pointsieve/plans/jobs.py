@@ -110,9 +110,18 @@ def load_report(dst: str) -> RunReport:
         return RunReport(**json.loads(f.read().decode()))
 
 
-def convert(spark: SparkSession, src: str, dst: str, **writer_options) -> RunReport:
-    """Copy every point of `src` (a folder read by extension) to `dst`, the sink chosen by its suffix."""
-    from pointsieve.sources.auto import read_points
+def convert(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings | None = None, **writer_options) -> RunReport:
+    """Copy the points of `src` (a file, or a folder read by extension) to `dst`, the sink chosen by its suffix.
 
-    pts = read_points(spark, src)
-    return run_job(pts, dst, CleanSettings(), unique_keys=True, **writer_options)
+    From LAS to LAS every file keeps its version, point format, scale, offset,
+    record length, flags and variable length records. With `cleaning`, only
+    the points that pass are written.
+    """
+    from pointsieve.sources.auto import list_point_files, read_points
+    from pointsieve.sources.las import catalog
+    from pointsieve.sources.sinks import sink_format
+
+    files = list_point_files(src)
+    if set(files) == {"las"} and sink_format(dst) == "las":
+        writer_options.setdefault("settings", catalog(spark, sorted(files["las"])))
+    return run_job(read_points(spark, src), dst, cleaning or CleanSettings(), unique_keys=True, **writer_options)

@@ -50,8 +50,12 @@ def octree_lod_counts(spark: SparkSession, folder: str) -> DataFrame:
     return octree.lod_counts(raw.select("X", "Y", "Z"), total=total)
 
 
+#: Level of detail of the partial read; the layout goes on to octree.DEFAULT_DEPTH.
+REGION_LEVEL = 6
+
+
 def octree_region_lod_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Partial read of the layout: every point of one depth-4 node, at full detail.
+    """Partial read of the layout: the points of one depth-4 node down to level REGION_LEVEL.
 
     The layout is written first. The node is the one holding the root point
     (level 0), so the region is never empty. The read touches only the row
@@ -65,7 +69,7 @@ def octree_region_lod_read(spark: SparkSession, folder: str) -> DataFrame:
     if cube is None or root is None:
         return layout
     box = octree.node_box(cube, 4, root["X"], root["Y"], root["Z"])
-    return octree.read_region(layout, box=box, max_level=octree.DEFAULT_DEPTH)
+    return octree.read_region(layout, box=box, max_level=REGION_LEVEL)
 
 
 # Reference SQL (DuckDB): distinct cells per depth from the root cube of all points.

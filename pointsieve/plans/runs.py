@@ -108,10 +108,10 @@ def clean_each_tile(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship settings applied to each file on its own, one output per file.
 
     Deduplication is per file, so a position may survive once in every file.
-    The output is partitioned by file_id, one folder per input file.
+    The output is partitioned by file_id, one folder with one file per input file.
     """
     out = run_dir(spark, "clean_each_tile")
-    kept = clean_points(points(spark, folder), FLAGSHIP, within=("file_id",))
+    kept = clean_points(points(spark, folder), FLAGSHIP, within=("file_id",)).repartition("file_id")
     kept, obs = observed(kept)
     kept.write.partitionBy("file_id").parquet(out)
     LAST_REPORTS["clean_each_tile"] = report_from(obs)
@@ -128,13 +128,13 @@ def merge_flight_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """All tiles of each flight merged into one cloud without exact XYZ duplicates.
 
     Points of a file that `scan_files` does not list are left out. The output
-    has one folder per flight.
+    has one folder per flight, with at most one file for each of its tiles.
     """
     files = table(spark, folder, "scan_files").select("file_id", "flight_id")
     pts = points(spark, folder).join(files, "file_id", "inner")
     kept = dedup_ops.dedup_xyz(pts, within=("flight_id",)).select("flight_id", *POINT_COLUMNS)
     out = run_dir(spark, "merge_flight_tiles")
-    kept.write.partitionBy("flight_id").parquet(out)
+    kept.repartition("flight_id", "file_id").write.partitionBy("flight_id").parquet(out)
     return spark.read.schema(kept.schema).parquet(out).select("flight_id", *POINT_COLUMNS)
 
 

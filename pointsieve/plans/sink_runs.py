@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.operators.dedup import drop_repeats
+from pointsieve.plans.export_runs import ingest_text_exports
 from pointsieve.plans.runs import points
 from pointsieve.schema import POINT_COLUMNS, POINT_SCHEMA
 from pointsieve.session import run_dir, table
-from pointsieve.sources import exports
 from pointsieve.sources.las import read_las, settings_from_catalog, write_las
 from pointsieve.sources.text import TEXT_WRITE_COLUMNS, read_text, write_text
 
@@ -48,7 +48,7 @@ def convert_text_to_las(spark: SparkSession, folder: str) -> DataFrame:
     NaN coordinate cannot be stored and are left out. Each record also
     carries its line number, so the files tell which line a point came from.
     """
-    good = exports.good_points(exports.classify_lines(table(spark, folder, "text_exports")))
+    good = ingest_text_exports(spark, folder)  # also writes the rejected lines
     storable = good.where(~F.isnan("X") & ~F.isnan("Y") & ~F.isnan("Z"))
     out = run_dir(spark, "convert_text_to_las")
     write_las(storable, out, key="export_id", keep_index=True)

@@ -21,14 +21,15 @@ def _extension(name: str) -> str:
 
 
 def list_point_files(path: str) -> dict[str, list[str]]:
-    """Files under `path` grouped by reader; an unknown extension raises."""
+    """The file `path`, or the files in that folder, grouped by reader; an unknown extension raises."""
     import pyarrow.fs as pafs
 
     from pointsieve.sources.las import _fs
 
     fs, root = _fs(path)
     groups: dict[str, list[str]] = {}
-    for f in fs.get_file_info(pafs.FileSelector(root, recursive=False)):
+    found = fs.get_file_info(root)
+    for f in [found] if found.type == pafs.FileType.File else fs.get_file_info(pafs.FileSelector(root, recursive=False)):
         name = os.path.basename(f.path)
         if name.startswith(("_", ".")):
             continue

@@ -79,6 +79,8 @@ def list_las(path: str) -> list[tuple[str, int]]:
     out = []
     for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
         name = os.path.basename(f.path)
+        if f.type == pafs.FileType.File and name.lower().endswith(".laz") and not name.startswith(("_", ".")):
+            raise LasError(f"{f.path}: compressed (LAZ) point data is not supported")
         if f.type == pafs.FileType.File and name.lower().endswith(".las") and not name.startswith(("_", ".")):
             out.append((f.path, f.size))
     return sorted(out)
@@ -107,7 +109,8 @@ def plan_files(path: str | list[str], file_id: str = "name") -> list[LasFile]:
     """Headers of all files, with each file's id and the index of its first record.
 
     `file_id="name"` takes the id from names `<id>.las` or `<id>.<part>.las`
-    (parts of one file numbered in record order); `"rank"` numbers files in
+    (parts of one file numbered in record order), and a single file of any
+    other name is file 0; `"rank"` numbers files in
     path order from 0.
     """
     if isinstance(path, list):
@@ -124,6 +127,9 @@ def plan_files(path: str | list[str], file_id: str = "name") -> list[LasFile]:
             fid = rank
         else:
             m = _NAME.match(os.path.basename(p))
+            if not m and len(files) == 1:
+                out.append(LasFile(p, 0, 0, h))
+                continue
             if not m:
                 raise LasError(f"{p}: file name does not carry a file id")
             fid = int(m.group(1))
@@ -281,8 +287,9 @@ class _LasWriter(DataSourceArrowWriter):
             h.system_id = s.get("system_id") or ""
             h.creation_day = int(s.get("creation_day") or 0)
             h.creation_year = int(s.get("creation_year") or 0)
+            h.global_encoding = int(s.get("global_encoding") or 0)
         else:
-            h.scale, h.offset = d["scale"], d["offset"]
+            h.scale, h.offset, h.global_encoding = d["scale"], d["offset"], 1
         h.software = "pointsieve"
         if self.keep_index:
             from pointsieve.sources.las_format import (
@@ -292,8 +299,9 @@ class _LasWriter(DataSourceArrowWriter):
             )
 
             undocumented = h.record_length - BASE_RECORD_LENGTH[fmt]
-            h.vlrs = [v for v in h.vlrs if not (v.user_id == SPEC_USER and v.record_id == EXTRA_BYTES_RECORD)]
-            h.vlrs.append(index_extra_bytes_vlr(undocumented))
+            own = [v for v in h.vlrs if v.user_id == SPEC_USER and v.record_id == EXTRA_BYTES_RECORD]
+            h.vlrs = [v for v in h.vlrs if v not in own]
+            h.vlrs.append(index_extra_bytes_vlr(undocumented, b"".join(v.payload for v in own)))
             h.record_length += 8
             h.index_dimension = True
         return h
@@ -454,10 +462,19 @@ def read_las(
 
 SETTINGS_COLUMNS = [
     "key", "version_minor", "point_format", "record_length", "scale_x", "scale_y", "scale_z",
-    "offset_x", "offset_y", "offset_z", "vlrs", "system_id", "creation_day", "creation_year",
+    "offset_x", "offset_y", "offset_z", "vlrs", "system_id", "creation_day", "creation_year", "global_encoding",
 ]
 
 
+def refuse_existing(path: str) -> None:
+    """Raise if `path` already holds LAS files, which a new output must not mix with."""
+    import pyarrow.fs as pafs
+
+    fs, root = _fs(path)
+    if fs.get_file_info(root).type != pafs.FileType.NotFound and list_las(path):
+        raise FileExistsError(f"{path} already holds LAS files")
+
+
 def write_las(
     df: DataFrame,
     path: str,
@@ -491,6 +508,7 @@ def write_las(
     """
     spark = df.sparkSession
     register(spark)
+    refuse_existing(path)
     job = uuid.uuid4().hex[:12]
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
     # Without an explicit count, adaptive execution sizes (and coalesces) the write tasks.
@@ -535,14 +553,14 @@ def catalog(spark: SparkSession, path: str | list[str], file_id: str = "name") -
             (f.file_id, h.version_minor, h.point_format, h.record_length, *h.scale, *h.offset,
              [(v.user_id, v.record_id, v.description, v.payload) for v in h.vlrs
               if not (v.user_id == "LASF_Spec" and v.record_id == 4 and h.index_dimension)],
-             h.system_id, h.creation_day, h.creation_year,
+             h.system_id, h.creation_day, h.creation_year, h.global_encoding,
              h.record_length - (8 if h.index_dimension else 0))
         )
     schema = (
         "key bigint, version_minor int, point_format int, record_length int, scale_x double, scale_y double, "
         "scale_z double, offset_x double, offset_y double, offset_z double, "
         "vlrs array<struct<user_id string, record_id int, description string, payload binary>>, "
-        "system_id string, creation_day int, creation_year int, source_record_length int"
+        "system_id string, creation_day int, creation_year int, global_encoding int, source_record_length int"
     )
     df = spark.createDataFrame(rows, schema)
     return df.withColumn("record_length", F.col("source_record_length")).drop("source_record_length").dropDuplicates(["key"])
@@ -559,4 +577,5 @@ def settings_from_catalog(files: DataFrame, version_minor: int | None = None) ->
         "scale_x", "scale_y", "scale_z", "offset_x", "offset_y", "offset_z", "vlrs", "system_id",
         F.col("creation_day").cast("int").alias("creation_day"),
         F.col("creation_year").cast("int").alias("creation_year"),
+        F.lit(1).alias("global_encoding"),
     )

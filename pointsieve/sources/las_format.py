@@ -78,14 +78,25 @@ def _extra_descriptors(payload: bytes) -> list[tuple[int, int, str]]:
     return out
 
 
-def index_extra_bytes_vlr(undocumented: int) -> Vlr:
-    """Extra Bytes record: `undocumented` opaque bytes, then the u64 record-number dimension."""
-    descs = b""
-    if undocumented > 0:
+def _described_width(payload: bytes) -> int:
+    """Bytes of a record that Extra Bytes descriptors account for."""
+    sizes = (1, 1, 2, 2, 4, 4, 8, 8, 4, 8)  # data types 1 to 10; 11 to 30 are pairs and triples of them
+    return sum(options if kind == 0 else sizes[(kind - 1) % 10] * ((kind - 1) // 10 + 1)
+               for kind, options, _ in _extra_descriptors(payload))
+
+
+def index_extra_bytes_vlr(width: int, described: bytes = b"") -> Vlr:
+    """Extra Bytes record for `width` bytes and the u64 record-number dimension after them.
+
+    The source's own descriptors are kept; bytes without one are declared as opaque.
+    """
+    descs, missing = described, width - _described_width(described)
+    while missing > 0:
         d = bytearray(EXTRA_DESCRIPTOR_SIZE)
-        d[2], d[3] = 0, undocumented
+        d[2], d[3] = 0, min(missing, 255)
         d[4:36] = _fixed("extra", 32)
         descs += bytes(d)
+        missing -= d[3]
     d = bytearray(EXTRA_DESCRIPTOR_SIZE)
     d[2] = _U64
     d[4:36] = _fixed(INDEX_DIMENSION, 32)
@@ -150,6 +161,10 @@ def _fixed(s: str, n: int) -> bytes:
     return b + b"\0" * (n - len(b))
 
 
+#: Header flags that a rewritten file keeps: GPS time type, synthetic return numbers, WKT. Waveforms are not written.
+KEPT_FLAGS = 0b11001
+
+
 def header_bytes(h: LasHeader) -> bytes:
     """Encode a header and its VLRs; offset_to_points is derived from them."""
     size = HEADER_SIZE_BY_VERSION[h.version_minor]
@@ -163,7 +178,7 @@ def header_bytes(h: LasHeader) -> bytes:
     legacy = h.point_count if (h.point_format < 6 and h.point_count < 2**32) else 0
     returns = list(h.returns) + [0] * (15 - len(h.returns))
     legacy_returns = [r if (h.point_format < 6 and r < 2**32) else 0 for r in returns[:5]]
-    encoding = h.global_encoding | 1
+    encoding = h.global_encoding & KEPT_FLAGS
     if any(v.user_id == PROJECTION_USER and v.record_id == WKT_RECORD for v in h.vlrs):
         encoding |= 16
     out = bytearray(size)
@@ -329,20 +344,30 @@ def _col(batch: pa.RecordBatch, name: str, dtype, default=0) -> np.ndarray:
 
 
 def _fixed_width(arr: pa.Array, width: int) -> np.ndarray:
-    """A binary column as fixed-width byte strings, padded with zeros or cut to `width`."""
+    """A binary column as fixed-width byte strings, padded with zeros; longer ones raise."""
     import pyarrow.compute as pc
 
     n = len(arr)
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
+    if (pc.max(pc.binary_length(arr)).as_py() or 0) > width:
+        raise LasError(f"ExtraBytes longer than the {width} bytes that the record holds")
     if arr.null_count == 0 and n and (pc.binary_length(arr).to_numpy() == width).all():
         offsets = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset : arr.offset + n + 1]
         data = np.frombuffer(arr.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
         return data.view(f"V{width}")
-    raw = b"".join((v or b"")[:width].ljust(width, b"\0") for v in arr.to_pylist())
+    raw = b"".join((v or b"").ljust(width, b"\0") for v in arr.to_pylist())
     return np.frombuffer(raw, dtype=f"V{width}")
 
 
+def _whole(batch: pa.RecordBatch, name: str, most: int) -> np.ndarray:
+    """A column of whole numbers from 0 to `most`, nulls as 0; a value that does not fit raises."""
+    values = _col(batch, name, np.int64)
+    if len(values) and (values.min() < 0 or values.max() > most):
+        raise LasError(f"{name} holds values outside 0 to {most}, which the point format cannot store")
+    return values
+
+
 def encode_records(batch: pa.RecordBatch, h: LasHeader):
     """Encode an Arrow batch of points as records.
 
@@ -360,15 +385,15 @@ def encode_records(batch: pa.RecordBatch, h: LasHeader):
         q = quantize(v, s, o, axis)
         rec[key] = q
         xyz.append(q.astype(np.float64) * s + o)
-    rec["intensity"] = _col(batch, "Intensity", np.int64) & 0xFFFF
-    rn = _col(batch, "ReturnNumber", np.int64)
-    nr = _col(batch, "NumberOfReturns", np.int64)
+    rec["intensity"] = _whole(batch, "Intensity", 0xFFFF)
+    rn = _whole(batch, "ReturnNumber", 7 if fmt < 6 else 15)
+    nr = _whole(batch, "NumberOfReturns", 7 if fmt < 6 else 15)
     sdf = _col(batch, "ScanDirectionFlag", np.int64)
     edge = _col(batch, "EdgeOfFlightLine", np.int64)
     syn = _col(batch, "Synthetic", np.int64)
     kp = _col(batch, "KeyPoint", np.int64)
     wh = _col(batch, "Withheld", np.int64)
-    cls = _col(batch, "Classification", np.int64)
+    cls = _whole(batch, "Classification", 31 if fmt < 6 else 255)
     angle = _col(batch, "ScanAngleRank", np.float64)
     if fmt < 6:
         rec["a"] = (rn & 7) | ((nr & 7) << 3) | ((sdf & 1) << 6) | ((edge & 1) << 7)
@@ -376,21 +401,21 @@ def encode_records(batch: pa.RecordBatch, h: LasHeader):
         rec["angle"] = np.clip(np.round(angle), -128, 127).astype(np.int8)
     else:
         ov = _col(batch, "Overlap", np.int64)
-        ch = _col(batch, "ScanChannel", np.int64)
+        ch = _whole(batch, "ScanChannel", 3)
         rec["c"] = (rn & 15) | ((nr & 15) << 4)
         rec["d"] = (syn & 1) | ((kp & 1) << 1) | ((wh & 1) << 2) | ((ov & 1) << 3) | ((ch & 3) << 4) | ((sdf & 1) << 6) | ((edge & 1) << 7)
         rec["cls"] = cls & 255
         rec["angle"] = np.clip(np.round(angle / 0.006), -32768, 32767).astype(np.int16)
-    rec["user"] = _col(batch, "UserData", np.int64) & 255
-    rec["source"] = _col(batch, "PointSourceId", np.int64) & 0xFFFF
+    rec["user"] = _whole(batch, "UserData", 255)
+    rec["source"] = _whole(batch, "PointSourceId", 0xFFFF)
     names = dt.names
     if "gps" in names:
         rec["gps"] = _col(batch, "GpsTime", np.float64, 0.0)
     for color in ("red", "green", "blue"):
         if color in names:
-            rec[color] = _col(batch, color.capitalize(), np.int64) & 0xFFFF
+            rec[color] = _whole(batch, color.capitalize(), 0xFFFF)
     if "nir" in names:
-        rec["nir"] = _col(batch, "Infrared", np.int64) & 0xFFFF
+        rec["nir"] = _whole(batch, "Infrared", 0xFFFF)
     if "extra" in names:
         width = dt["extra"].itemsize
         i = batch.schema.get_field_index("ExtraBytes")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from pointsieve.functions.text import header_names, split_fields, strip_bom, strip_line_end
+from pointsieve.functions.text import NUMBER_PATTERN, header_names, split_fields, strip_bom, strip_line_end
 from pointsieve.schema import POINT_FIELDS
 
 # Largest per-split offsets table (rows) that the text reader broadcasts.
@@ -57,7 +57,8 @@ def _parse(field: Column, name: str, dtype) -> Column:
     if isinstance(dtype, BooleanType):
         value = F.when(F.lower(t) == "true", F.lit(True)).when(F.lower(t) == "false", F.lit(False))
     else:
-        value = F.expr(f"try_cast(__t_{name} AS {dtype.simpleString()})")
+        number = t.rlike(NUMBER_PATTERN) | t.isin("Infinity", "-Infinity")
+        value = F.when(number, F.expr(f"try_cast(__t_{name} AS {dtype.simpleString()})"))
     bad = F.raise_error(F.concat(F.lit(f"malformed {name} value: "), t))
     return F.when(empty, F.lit(None).cast(dtype)).when(value.isNotNull(), value).otherwise(bad.cast(dtype)).alias(name)
 
@@ -142,7 +143,10 @@ def read_text(
         "key",
         "point_idx",
         *[
-            F.trim(F.when(F.col(f"pos_{i}") > 0, F.try_element_at("__fields", F.col(f"pos_{i}")))).alias(f"__t_{name}")
+            F.trim(
+                F.when(F.col(f"pos_{i}") > F.size("__fields"), F.raise_error(F.lit(f"line without a {name} field")).cast("string"))
+                .when(F.col(f"pos_{i}") > 0, F.try_element_at("__fields", F.col(f"pos_{i}")))
+            ).alias(f"__t_{name}")
             for i, name in enumerate(wanted)
         ],
     )

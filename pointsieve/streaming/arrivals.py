@@ -40,7 +40,7 @@ def clean_arrivals(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         passing = apply_filters(batch.select(*POINT_COLUMNS), settings)
-        table.merge(passing, batch_id, corrections_path=corrections_path)
+        table.merge(passing, corrections_path=corrections_path)
 
     w = points_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))

@@ -1,16 +1,13 @@
 """A cleaned point table keyed by exact position, updated by merging arrivals.
 
-The table is split into hash buckets of a coarse ground cell of the
-position, so one position always lives in one bucket. Merging an arrival
-rewrites only the buckets it touches: the arrival's own winners per position
-(one map-side combined window, so a crowded position costs one row per task)
-are combined with the current rows of those buckets, and the lowest
-(file_id, point_idx) per position wins. The result is written as a new
-snapshot folder, and a manifest naming the snapshot of every bucket is then
-published by an atomic rename. Readers see whole merges only.
-
-The merge is a minimum, so it is commutative and idempotent: arrivals may
-come in any order and replaying one after a restart changes nothing.
+A merge writes only the arrival's own winners per position, as one more part
+of the table, and publishes the list of parts by an atomic rename. Reading
+keeps the lowest (file_id, point_idx) per position over all parts. After a
+number of merges the parts are written together as one.
+
+Keeping the lowest is commutative and idempotent: arrivals may come in any
+order, and merging one again after a restart changes nothing. So every merge
+is carried out, whoever numbers it; the table counts its own merges.
 """
 
 from __future__ import annotations
@@ -24,86 +21,69 @@ from pyspark.sql import functions as F
 from pointsieve.operators.dedup import dedup_xyz
 from pointsieve.schema import KEY
 
-DEFAULT_BUCKETS = 256
-# Edge in metres of the ground cells that buckets are made of. Tiles are
-# spatially compact, so an arriving file touches the few buckets under it
-# and a merge rewrites only those, not the whole table.
-BUCKET_CELL = 256.0
-
-
-def bucket_of(buckets: int) -> F.Column:
-    cell_x = F.floor(F.col("X") / F.lit(BUCKET_CELL))
-    cell_y = F.floor(F.col("Y") / F.lit(BUCKET_CELL))
-    return F.pmod(F.xxhash64(cell_x, cell_y), F.lit(buckets)).cast("int")
+#: Parts after which the table is written as one again.
+MOST_PARTS = 16
 
 
 class PositionTable:
-    """Snapshot folders plus a manifest of which snapshot holds each bucket."""
+    """Parquet parts plus a manifest that lists the current ones. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema, buckets: int = DEFAULT_BUCKETS, order_by=KEY):
+    def __init__(self, spark: SparkSession, path: str, schema, order_by=KEY):
         from pointsieve.sources.las import _fs
 
-        self.spark, self.path, self.schema, self.buckets, self.order_by = spark, path.rstrip("/"), schema, buckets, order_by
+        self.spark, self.path, self.schema, self.order_by = spark, path.rstrip("/"), schema, order_by
         self.fs, self.root = _fs(self.path)
         self.fs.create_dir(f"{self.root}/_manifest", recursive=True)
 
     def manifest(self) -> dict:
+        """The number of the last merge and the names of the parts."""
         import pyarrow.fs as pafs
 
         infos = self.fs.get_file_info(pafs.FileSelector(f"{self.root}/_manifest"))
         names = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
         if not names:
-            return {"version": -1, "buckets": {}}
+            return {"version": -1, "parts": []}
         with self.fs.open_input_stream(f"{self.root}/_manifest/{names[-1]}") as f:
             return json.loads(f.read().decode())
 
     def read(self) -> DataFrame:
-        """The current table: every row of the latest published snapshot of each bucket."""
-        m = self.manifest()
-        paths = [f"{self.path}/{v}/bucket={b}" for b, v in sorted(m["buckets"].items())]
-        if not paths:
+        """The current table: the first point of every position."""
+        parts = self.manifest()["parts"]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{p}" for p in parts])
+        return rows if len(parts) == 1 else dedup_xyz(rows, order_by=self.order_by)
 
-    def merge(self, arrival: DataFrame, version: int, corrections_path: str | None = None) -> None:
-        """Merge an arrival of points into the table as snapshot `version`.
+    def merge(self, arrival: DataFrame, corrections_path: str | None = None) -> None:
+        """Merge an arrival of points into the table.
 
-        With `corrections_path`, the survivors this arrival displaces are
-        written there (position, old key, new key) under `batch_id=<version>`.
+        With `corrections_path`, the survivors that this arrival displaces are
+        written there (position, old key, new key) under `merge=<number>`.
         """
         current = self.manifest()
-        if current["version"] >= version:
-            return
-        cols = [f.name for f in self.schema.fields]
-        winners = dedup_xyz(arrival.select(*cols), order_by=self.order_by).withColumn("bucket", bucket_of(self.buckets))
-        touched = [r[0] for r in winners.select("bucket").distinct().collect()]
-        if not touched:
-            self._publish(version, current["buckets"])
-            return
-        old_paths = [f"{self.path}/{current['buckets'][str(b)]}/bucket={b}" for b in touched if str(b) in current["buckets"]]
-        merged = winners
-        if old_paths:
-            old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("bucket", bucket_of(self.buckets))
-            merged = winners.unionByName(old)
-            if corrections_path is not None:
-                new_key = F.struct(*[F.col(c) for c in self.order_by]).alias("new")
-                old_key = F.struct(*[F.col(c) for c in self.order_by]).alias("old")
-                displaced = (
-                    winners.select("X", "Y", "Z", new_key)
-                    .join(old.select("X", "Y", "Z", old_key), ["X", "Y", "Z"])
-                    .where(F.col("new") < F.col("old"))
-                )
-                displaced.write.mode("overwrite").parquet(f"{corrections_path}/batch_id={version}")
-        merged = dedup_xyz(merged, order_by=self.order_by)
-        folder = f"v={version:012d}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{folder}")
-        buckets = dict(current["buckets"])
-        for b in touched:
-            buckets[str(b)] = folder
-        self._publish(version, buckets)
-
-    def _publish(self, version: int, buckets: dict) -> None:
+        version, part = current["version"] + 1, f"part-{uuid.uuid4().hex}"
+        dedup_xyz(arrival.select(*self.schema.names), order_by=self.order_by).write.parquet(f"{self.path}/{part}")
+        if corrections_path is not None and current["parts"]:
+            new = self.spark.read.schema(self.schema).parquet(f"{self.path}/{part}")
+            self._displaced(new).write.mode("overwrite").parquet(f"{corrections_path}/merge={version}")
+        self._publish(version, [*current["parts"], part])
+        if len(current["parts"]) + 1 >= MOST_PARTS:
+            whole = f"part-{uuid.uuid4().hex}"
+            self.read().write.parquet(f"{self.path}/{whole}")
+            self._publish(version + 1, [whole])
+
+    def _displaced(self, new: DataFrame) -> DataFrame:
+        """Survivors in the table that a new point at the same position precedes; only the ground under the new points is read."""
+        bounds = new.agg(*[f(axis) for axis in "XYZ" for f in (F.min, F.max)]).first()
+        old = self.read()
+        for axis, low, high in zip("XYZ", bounds[::2], bounds[1::2]):
+            old = old.where(F.col(axis).between(low, high))
+        key = F.struct(*self.order_by)
+        both = new.select("X", "Y", "Z", key.alias("new")).join(old.select("X", "Y", "Z", key.alias("old")), ["X", "Y", "Z"])
+        return both.where(F.col("new") < F.col("old"))
+
+    def _publish(self, version: int, parts: list[str]) -> None:
         tmp = f"{self.root}/_manifest/.{uuid.uuid4().hex}.tmp"
         with self.fs.open_output_stream(tmp) as f:
-            f.write(json.dumps({"version": version, "buckets": buckets}).encode())
+            f.write(json.dumps({"version": version, "parts": parts}).encode())
         self.fs.move(tmp, f"{self.root}/_manifest/{version:012d}.json")

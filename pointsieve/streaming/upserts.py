@@ -2,55 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.plans.cleaning import FLAGSHIP, CleanSettings, apply_filters
 from pointsieve.schema import POINT_COLUMNS, POINT_SCHEMA
+from pointsieve.session import run_dir
 from pointsieve.streaming.position_table import PositionTable
 
 
-# Largest number of files whose arrival groups are broadcast to the points (16 bytes a file).
-BROADCAST_FILES = 4_000_000
-
-
-def arrival_order(files: DataFrame, points: DataFrame) -> DataFrame:
-    """file_id and its arrival rank: by received_at, ties by file_id, files missing from the catalog last.
-
-    One row per file, so the global ranking window handles a table as small
-    as the file catalog.
-    """
-    ids = points.select("file_id").distinct()
-    known = files.select("file_id", "received_at")
-    j = ids.join(known, "file_id", "left")
-    return j.select(
-        "file_id",
-        F.row_number().over(Window.orderBy(F.col("received_at").asc_nulls_last(), "file_id")).alias("arrival"),
-    )
-
-
 def merge_arrivals(
     spark: SparkSession,
     table_path: str,
     points: DataFrame,
     files: DataFrame,
     settings: CleanSettings = FLAGSHIP,
-    merges: int = 8,
+    every: str = "month",
 ) -> PositionTable:
-    """Merge the files into the cleaned table in arrival order, `merges` groups of consecutive arrivals.
+    """Merge files into the cleaned table in the order they came, one merge for each `every` (a `date_trunc` unit).
 
-    Each merge applies the tests to its files' points and upserts the
-    passing ones by position; merging a group again changes nothing.
+    The points that pass the tests are staged by arrival once, so that a merge
+    reads only its own. Files missing from the catalog come last. Later calls
+    add to the same table, and merging a file again changes nothing.
     """
     table = PositionTable(spark, table_path, POINT_SCHEMA)
-    order = arrival_order(files, points)
-    n = order.count()
-    per = max(1, -(-n // merges))
-    groups = order.select("file_id", ((F.col("arrival") - 1) / per).cast("int").alias("group"))
-    if n <= BROADCAST_FILES:
-        groups = F.broadcast(groups)
-    tagged = points.select(*POINT_COLUMNS).join(groups, "file_id")
-    for g in range((n + per - 1) // per):
-        arrival = apply_filters(tagged.where(F.col("group") == g).drop("group"), settings)
-        table.merge(arrival, g)
+    came = F.date_format(F.date_trunc(every, "received_at"), "yyyyMMddHHmmss")
+    arrivals = files.select("file_id", came.alias("came"))
+    passing = apply_filters(points.select(*POINT_COLUMNS), settings).join(arrivals, "file_id", "left")
+    staged = run_dir(spark, "arrivals")
+    passing.withColumn("came", F.coalesce("came", F.lit("unknown"))).write.partitionBy("came").parquet(staged)
+    rows = spark.read.schema(f"{_ddl()}, came string").parquet(staged)
+    for arrival in sorted(r.came for r in rows.select("came").distinct().collect()):
+        table.merge(rows.where(F.col("came") == arrival).drop("came"))
     return table
+
+
+def _ddl() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POINT_SCHEMA.fields)

@@ -73,3 +73,23 @@ def test_runs_report_the_same_counts_as_sql(spark, data_root):
             assert not got[rid].ok and got[rid].error
         else:
             assert got[rid].ok and got[rid].points_processed == _expected_points(folder, cmd, f[1], f[5])
+
+
+def test_nan_bounds_and_unwritable_outputs(spark, data_root, scratch):
+    from pointsieve.session import table
+
+    folder = f"{data_root}/sf0.001"
+    files = table(spark, folder, "scan_files")
+    points = table(spark, folder, "scan_points")
+    row = files.where("signature = 'LASF' AND point_format < 128 AND file_bytes >= offset_to_points + point_count * record_length").join(
+        points.select("file_id").distinct(), "file_id").orderBy("file_id").first()
+    argv = [["-i", row.path, "-o", "a.las", "--range-min", "nan"], ["-i", row.path, "-o", "b.las"], ["-i", row.path, "-o", "c.txt"]]
+    requests = spark.createDataFrame([(i, a) for i, a in enumerate(argv)], "request_id long, argv array<string>")
+    parsed = cli_runs.parse_requests(requests)
+    assert parsed.where("isnan(range_min)").count() == 1 and parsed.where("range_min IS NULL").count() == 2
+    assert cli_runs.plan_requests(parsed).where("request_id = 0").count() > cli_runs.plan_requests(parsed).where("request_id = 1").count()
+    far = points.withColumn("X", points.X + 1e12)
+    report = {r.request_id: r for r in cli_runs.run_requests(spark, requests, files, far, f"{scratch}/out").collect()}
+    assert report[0].ok and report[0].points_processed == 0
+    assert not report[1].ok and "fit" in report[1].error
+    assert report[2].ok and report[2].points_processed > 0

@@ -198,3 +198,28 @@ def test_a_retried_write_attempt_adds_no_points(spark, scratch):
     assert files == ["00000000000000000006.las"]
     back = read_las(spark, f"{scratch}/out").collect()
     assert sorted(r.point_idx for r in back) == list(range(100))
+
+
+def test_one_file_of_any_name_is_cleaned_to_one_file_with_its_own_settings(spark, scratch):
+    from pointsieve import CleanSettings
+    from pointsieve.plans.jobs import convert
+
+    records = [(1234 + i, 2, 3, 60 + i, 0x11, 0, 200, 1, 0, 7, 0.5) for i in range(5)]
+    pack_las(f"{scratch}/cli_test.las", 6, 4, records, scale=(0.001, 0.001, 0.001), extra=b"ab")
+    report = convert(spark, f"{scratch}/cli_test.las", f"{scratch}/out.las", CleanSettings(intensity=(61, 63)))
+    assert report.points_processed == 3
+    written = [f"{scratch}/out.las/{n}" for n in os.listdir(f"{scratch}/out.las") if n.endswith(".las")]
+    rows = read_las(spark, f"{scratch}/out.las").orderBy("X").collect()
+    assert len(written) == 1 and [r.X for r in rows] == pytest.approx([1.235, 1.236, 1.237])
+    assert {(r.Classification, bytes(r.ExtraBytes)) for r in rows} == {(200, b"ab")}
+    with pytest.raises(FileExistsError):
+        convert(spark, f"{scratch}/cli_test.las", f"{scratch}/out.las")
+
+
+def test_values_that_do_not_fit_and_compressed_tiles_fail(spark, scratch):
+    with pytest.raises(Exception, match="Classification"):
+        write_las(points_frame(spark, [{"file_id": 1, "point_idx": 0, "x": 1.0, "y": 1.0, "z": 1.0, "Classification": 200}]), f"{scratch}/a")
+    pack_las(f"{scratch}/1.las", 0, 2, [(1, 2, 3, 4, 9, 2, 0, 0, 7)])
+    os.link(f"{scratch}/1.las", f"{scratch}/2.laz")
+    with pytest.raises(Exception, match="compressed"):
+        read_las(spark, scratch).count()

@@ -58,3 +58,35 @@ def test_distinct_estimate_within_two_percent(spark):
     exact = len(Counter((r[2], r[3]) for r in rows))
     est = distinct_positions(df).first().estimate
     assert abs(est - exact) / exact < 0.02
+
+
+def test_coordinate_systems_with_odd_bytes(spark):
+    from pointsieve.operators.headers import crs_catalog, crs_conflicts
+
+    kind = "array<struct<user_id:string,record_id:int,description:string,payload:binary>>"
+    wkt = lambda payload: [("LASF_Projection", 2112, "", payload)]
+    files = spark.createDataFrame(
+        [(1, 7, wkt(b"GEO\x10\0\0")), (2, 7, wkt(b"GEO\x10")), (3, 8, wkt(b"caf\xe9\0")), (4, 8, wkt(b"caf\xe8")), (5, 9, [])],
+        f"file_id long, flight_id long, vlrs {kind}")
+    found = {r.file_id: (r.vlr_count, r.crs_kind, r.crs_wkt) for r in crs_catalog(files).collect()}
+    assert found[1] == found[2] == (1, "wkt", "GEO\x10") and found[3] == (1, "wkt", "caf\ufffd") and found[5] == (0, "none", None)
+    assert {r.flight_id: (r.files, r.crs_variants, r.conflict) for r in crs_conflicts(files).collect()} == {
+        7: (2, 1, False), 8: (2, 2, True), 9: (1, 1, False)}
+
+
+def test_each_tile_is_written_as_one_file(spark, data_root, monkeypatch):
+    import os
+
+    from pointsieve.plans import runs
+
+    monkeypatch.setattr(runs, "run_dir", lambda spark, name: f"{spark.conf.get('spark.checkpoint.dir')}/tiles-of-this-test")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = runs.clean_each_tile(spark, f"{data_root}/sf0.001")
+        tiles = kept.select("file_id").distinct().count()
+        written = [f for _, _, names in os.walk(f"{spark.conf.get('spark.checkpoint.dir')}/tiles-of-this-test") for f in names if f.endswith(".parquet")]
+        assert len(written) == tiles > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

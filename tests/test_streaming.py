@@ -1,24 +1,45 @@
 from helpers import points_frame
 
+from pointsieve.plans.cleaning import CleanSettings
 from pointsieve.schema import POINT_SCHEMA
+from pointsieve.streaming import position_table
+from pointsieve.streaming.arrivals import clean_arrivals, run_to_end
 from pointsieve.streaming.position_table import PositionTable
+from pointsieve.streaming.upserts import merge_arrivals
 
 
 def _keys(table):
     return sorted((r.file_id, r.point_idx) for r in table.read().collect())
 
 
-def test_merges_are_order_free_and_replays_change_nothing(spark, scratch):
-    a = [(5, i, float(i % 4), 0.0, 0.0) for i in range(8)]
-    b = [(2, i, float(i % 6), 0.0, 0.0) for i in range(3, 9)]
-    c = [(9, 0, 100.0, 0.0, -0.0)]
-    one = PositionTable(spark, f"{scratch}/one", POINT_SCHEMA, buckets=4)
-    for v, rows in enumerate([a, b, c]):
-        one.merge(points_frame(spark, rows), v)
-    two = PositionTable(spark, f"{scratch}/two", POINT_SCHEMA, buckets=4)
-    for v, rows in enumerate([c, b, a]):
-        two.merge(points_frame(spark, rows), v)
-    assert _keys(one) == _keys(two) == [(2, 3), (2, 4), (2, 5), (2, 6), (2, 7), (2, 8), (9, 0)]
-    one.merge(points_frame(spark, a), 1)  # a replayed arrival with an old version id is ignored
-    one.merge(points_frame(spark, a), 3)  # merged again as new, it changes nothing
-    assert _keys(one) == _keys(two)
+A = [(5, i, float(i % 4), 0.0, 0.0) for i in range(8)]
+B = [(2, i, float(i % 6), 0.0, 0.0) for i in range(3, 9)]
+C = [(9, 0, 100.0, 0.0, -0.0)]
+KEPT = [(2, 3), (2, 4), (2, 5), (2, 6), (2, 7), (2, 8), (9, 0)]
+
+
+def test_merges_are_order_free_and_replays_change_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(position_table, "MOST_PARTS", 3)
+    for name, order in (("one", [A, B, C, A]), ("two", [C, B, A, B, B, C])):
+        table = PositionTable(spark, f"{scratch}/{name}", POINT_SCHEMA)
+        for rows in order:
+            table.merge(points_frame(spark, rows))
+        assert _keys(table) == KEPT and len(table.manifest()["parts"]) < 3
+
+
+def test_later_arrivals_join_the_same_table(spark, scratch):
+    files = spark.sql("SELECT * FROM VALUES (5L, TIMESTAMP'2026-03-01'), (2L, TIMESTAMP'2026-05-01') AS t(file_id, received_at)")
+    merge_arrivals(spark, f"{scratch}/t", points_frame(spark, A), files, CleanSettings())
+    table = merge_arrivals(spark, f"{scratch}/t", points_frame(spark, B + C), files, CleanSettings())
+    assert _keys(table) == KEPT
+
+
+def test_stream_with_a_new_checkpoint_keeps_every_point(spark, scratch):
+    for number, rows in enumerate([A, B, C]):
+        points_frame(spark, rows).write.parquet(f"{scratch}/in-{number}")
+        stream = spark.readStream.schema(POINT_SCHEMA).parquet(f"{scratch}/in-{number}")
+        run_to_end(clean_arrivals(stream, f"{scratch}/t", f"{scratch}/checkpoint-{number}", CleanSettings(), f"{scratch}/corrections"))
+    assert _keys(PositionTable(spark, f"{scratch}/t", POINT_SCHEMA)) == KEPT
+    moved = spark.read.parquet(f"{scratch}/corrections").collect()
+    assert sorted((r.X, tuple(r.old), tuple(r.new)) for r in moved) == [
+        (0.0, (5, 0), (2, 6)), (1.0, (5, 1), (2, 7)), (2.0, (5, 2), (2, 8)), (3.0, (5, 3), (2, 3))]

@@ -71,3 +71,20 @@ def test_reader_without_broadcast_gives_the_same_rows(spark, scratch, monkeypatc
     monkeypatch.setattr(text, "OFFSETS_BROADCAST_ROWS", 0)
     joined = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
     assert direct == joined and [r[1] for r in direct] == list(range(40))
+
+
+@pytest.mark.parametrize("line", ["1.5f,2,3", "1,2", "1,2\r,3", "1,2,3\u2028"])
+def test_lines_that_are_no_numbers_fail_the_read(spark, scratch, line):
+    with open(f"{scratch}/0001.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(f"X,Y,Z\n{line}\n")
+    with pytest.raises(Exception):
+        read_text(spark, scratch, columns=["X", "Y", "Z"]).collect()
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    from pyspark.sql import functions as F
+
+    from pointsieve.functions.text import is_number, strip_line_end
+
+    rows = spark.createDataFrame([("2\r",), ("2\r\r",), ("2\u0085",), ("2\n",)], "line string")
+    assert [r[0] for r in rows.select(is_number(strip_line_end(F.col("line")))).collect()] == [True, False, False, False]
