@@ -5,7 +5,7 @@ stream in: each micro-batch is filtered (stateless) and merged into a
 `PositionTable`, where a late point with a lower (file_id, point_idx)
 replaces the survivor it precedes; every such change is appended to a
 corrections log. Progress lives in the stream's checkpoint, and a replayed
-micro-batch is a no-op on the table, so a restart neither repeats nor loses
+micro-batch changes nothing in the table, so a restart neither repeats nor loses
 points.
 
 `arrival_day_counts` aggregates arriving file rows per UTC day with a
