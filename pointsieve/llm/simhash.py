@@ -80,7 +80,7 @@ def ball(value: Column, distance: int) -> Column:
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Links (a, b), a < b, between distinct fingerprints (column `print`) that differ in at most `distance` bits."""
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("print").distinct().repartition(tasks, "print")  # each row becomes many
+    spread = prints.select("print").distinct().repartition(tasks)  # few bytes now, but each row becomes many
     keyed = spread.select("print", F.explode(ball(F.col("print"), distance)).alias("key"))
     a, b = keyed.withColumnRenamed("print", "a"), keyed.withColumnRenamed("print", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
