@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.llm.components import connected_components
@@ -17,6 +17,8 @@ from pointsieve.session import ship_packages
 BITS = 64
 #: Hashes whose bits are counted at a time.
 HASHES_AT_ONCE = 1 << 16
+#: Fingerprints under one key that are still compared in pairs.
+PAIRED = 128
 
 
 def fingerprint(text: str | None, words: int = 3) -> bytes:
@@ -78,13 +80,46 @@ def ball(value: Column, distance: int) -> Column:
 
 
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
-    """Links (a, b), a < b, between distinct fingerprints (column `print`) that differ in at most `distance` bits."""
+    """Links (a, b) that connect all distinct fingerprints (column `print`) within `distance` bits of each other.
+
+    Every link is a true one. Where up to PAIRED fingerprints share a key, they
+    are compared in pairs. Pairs would grow with the square of larger groups,
+    so the fingerprints in those are linked by `star_links` instead.
+    """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.select("print").distinct().repartition(tasks)  # few bytes now, but each row becomes many
     keyed = spread.select("print", F.explode(ball(F.col("print"), distance)).alias("key"))
-    a, b = keyed.withColumnRenamed("print", "a"), keyed.withColumnRenamed("print", "b")
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    shared = stored(keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"), "shared-keys")
+    groups = shared.where(F.col("n") <= PAIRED).groupBy("key").agg(F.collect_list("print").alias("all"))
+    near = lambda b: (F.col("a") < b) & (F.bit_count(F.col("a").bitwiseXOR(b)) <= distance)
+    pairs = groups.select("all", F.explode("all").alias("a")).select("a", F.explode(F.filter("all", near)).alias("b"))
+    crowded = shared.where(F.col("n") > PAIRED).select("print").distinct()
+    return pairs.union(star_links(crowded, distance)).distinct()
+
+
+def variants(prints: DataFrame, flips: int) -> DataFrame:
+    """(print, key) for every key that differs from a fingerprint in at most `flips` bits."""
+    rows = prints.select("print", F.col("print").alias("key"), F.lit(0).alias("bit"))
+    for _ in range(flips):  # the next higher bit to flip, or none: BITS
+        rows = rows.select("print", "key", F.explode(F.sequence("bit", F.lit(BITS))).alias("bit"))
+        flipped = F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")))
+        rows = rows.select("print", F.when(F.col("bit") < BITS, flipped).otherwise(F.col("key")).alias("key"),
+                           F.least(F.col("bit") + 1, F.lit(BITS)).alias("bit"))
+    return rows.select("print", "key")
+
+
+def star_links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect fingerprints as their pairs would, in number linear to the fingerprints.
+
+    On the way between two fingerprints within `distance` bits lies a key that
+    one reaches by half the flips and the other by the rest. The smallest
+    fingerprint near a key is thus within `distance` bits of all that reach it,
+    and one link from it to each of them joins them all.
+    """
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = stored(prints.repartition(tasks), "crowded")
+    hubs = variants(prints, distance // 2).groupBy("key").agg(F.min("print").alias("a"))
+    return variants(prints, distance - distance // 2).join(hubs, "key").where("a != print").select("a", F.col("print").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 3, distance: int = 3, id_col: str = "doc_id",

@@ -81,6 +81,28 @@ def test_ball_keys_meet_at_every_distance(spark):
     assert keyed.where(~met).count() == 0
 
 
+@pytest.mark.parametrize("distance", [2, 3])
+@pytest.mark.parametrize("paired", [1, 6, 128])
+def test_links_connect_crowded_fingerprints(spark, monkeypatch, distance, paired):
+    monkeypatch.setattr(simhash, "PAIRED", paired)
+    rng = random.Random(distance)
+    prints = {0, 1, 1 << 63, (1 << 64) - 1}
+    for centre in (rng.getrandbits(64) for _ in range(3)):
+        prints |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(25)}
+    links = simhash.near_links(spark.createDataFrame([(simhash._signed(p),) for p in prints], "print long"), distance).collect()
+    assert all(((a ^ b) % (1 << 64)).bit_count() <= distance for a, b in links)
+
+    def components(pairs):
+        component = {simhash._signed(p): simhash._signed(p) for p in prints}
+        for _ in prints:
+            for a, b in pairs:
+                component[a] = component[b] = min(component[a], component[b])
+        return component
+
+    every = [(simhash._signed(a), simhash._signed(b)) for a in prints for b in prints if 0 < (a ^ b).bit_count() <= distance]
+    assert components(links) == components(every)
+
+
 def plain_contained(docs, items, least=0.8):
     runs = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"(?:[^\W_]|[^\x00-\x7f])+", (t or "").lower())] for i in range(len(w) - 4)}
     for d, doc in enumerate(docs):
