@@ -1,19 +1,16 @@
 """LAS files as a Spark data source: distributed reads by record range, committed writes.
 
-Reading. The Spark driver lists the files and reads only their headers, which
-fixes the schema, rejects files that cannot be read (bad signature, the
-compression bit, fewer bytes than the header promises) before any row is
-produced, and splits each file into record ranges: record i starts at
-offset_to_points + i * record_length, so a large file is read by many
-tasks. Each task decodes its range with NumPy into Arrow batches.
+Reading. The Spark driver lists the files and cuts them into byte ranges of
+even size, small files together; no header passes through it. Each task reads
+the headers of its own files, fails on those that cannot be read (bad
+signature, the compression bit, fewer bytes than the header promises), and
+decodes the records that begin in its range with NumPy into Arrow batches.
 
 Writing. Rows are hash-partitioned by (file key, point_idx // part size)
-and sorted, so a small file is written whole by one task while a large one
-is spread over several tasks in chunks of at most `max_records_per_part`
-records. A task encodes each chunk into one LAS part with its true count
-and bounds, under a temporary name; the job commit publishes the parts,
-named `<key>.las`, or `<key>.<n>.las` in record order for a split file.
-A retried or speculative task attempt therefore never adds points.
+and sorted, so a large file is encoded by many tasks. Each of its parts is a
+LAS file with its true count and bounds, under a temporary name. A second job
+puts one file per key in place, `<key>.las`, joining the parts of large ones
+in record order. A retried or speculative task attempt never adds points.
 
 Files are accessed through `pyarrow.fs`, so any path the cluster's storage
 supports (local, HDFS, S3, ...) works, as long as every executor reaches it.
@@ -23,9 +20,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +42,7 @@ from pointsieve.sources.las_format import (
     LasError,
     LasHeader,
     Vlr,
+    _text,
     decode_records,
     encode_records,
     header_bytes,
@@ -53,9 +51,12 @@ from pointsieve.sources.las_format import (
 
 FORMAT_NAME = "pointsieve_las"
 _HEADER_PROBE = 64 * 1024
-_NAME = re.compile(r"^(\d+)(?:\.(\d+))?\.las$", re.IGNORECASE)
+_NAME = re.compile(r"^(\d+)\.las$", re.IGNORECASE)
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
-DEFAULT_PART_RECORDS = 4_000_000
+#: A small file counts as this many bytes when files are shared out among tasks.
+OPEN_COST_BYTES = 4 * 1024 * 1024
+#: Records that a task encodes at a time.
+DEFAULT_PART_RECORDS = 1_000_000
 
 
 def _fs(path: str):
@@ -97,143 +98,98 @@ def read_header(path: str, size: int, fs=None) -> LasHeader:
     return h
 
 
-@dataclass
-class LasFile:
-    path: str
-    file_id: int
-    first_idx: int
-    header: LasHeader
-
+def extended_records(path: str, h: LasHeader, fs) -> list[Vlr]:
+    """Records that LAS 1.4 keeps behind the points, where they fit an ordinary record.
 
-def plan_files(path: str | list[str], file_id: str = "name") -> list[LasFile]:
-    """Headers of all files, with each file's id and the index of its first record.
-
-    `file_id="name"` takes the id from names `<id>.las` or `<id>.<part>.las`
-    (parts of one file numbered in record order), and a single file of any
-    other name is file 0; `"rank"` numbers files in
-    path order from 0.
+    Larger ones hold waveforms or indexes of the file itself, which do not describe other points.
     """
-    if isinstance(path, list):
-        files = sorted(f for p in path for f in list_las(p))
-        fs = _fs(path[0])[0] if path else None
-    else:
-        files = list_las(path)
-        fs = _fs(path)[0]
-    with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda ps: read_header(ps[0], ps[1], fs), files))
-    out, next_idx = [], {}
-    for rank, ((p, _), h) in enumerate(zip(files, headers)):
-        if file_id == "rank":
-            fid = rank
-        else:
-            m = _NAME.match(os.path.basename(p))
-            if not m and len(files) == 1:
-                out.append(LasFile(p, 0, 0, h))
-                continue
-            if not m:
-                raise LasError(f"{p}: file name does not carry a file id")
-            fid = int(m.group(1))
-        start = next_idx.get(fid, 0)
-        next_idx[fid] = start + h.point_count
-        out.append(LasFile(p, fid, start, h))
+    start, count = h.extended
+    out = []
+    with fs.open_input_file(path) as f:
+        for _ in range(count):
+            f.seek(start)
+            _, user, record, length, description = struct.unpack("<H16sHQ32s", f.read(60))
+            if length < 1 << 16:
+                out.append(Vlr(_text(user), record, _text(description), f.read(length)))
+            start += 60 + length
     return out
 
 
-_HEADER_SCHEMA = "path string, size long, header binary"
-# Above this many files, headers are read by a Spark job rather than by the driver's threads.
-DISTRIBUTED_HEADER_SCAN = 2000
-
-
-def _read_header_batches(batches):
-    import pandas as pd
+def numbered_files(path: str | list[str], file_id: str = "name") -> list[tuple[str, int, int]]:
+    """(path, size, file id) of every LAS file, sorted by path.
 
-    for pdf in batches:
-        out = []
-        for p, size in zip(pdf["path"], pdf["size"]):
-            fs = _fs(p)[0]
-            with fs.open_input_file(p) as f:
-                head = f.read(min(int(size), _HEADER_PROBE))
-                h = parse_header(head, int(size), p)
-                if h.offset_to_points > len(head):
-                    f.seek(0)
-                    head = f.read(h.offset_to_points)
-            out.append((p, int(size), head))
-        yield pd.DataFrame(out, columns=["path", "size", "header"])
-
-
-def scan_headers(spark: SparkSession, path: str | list[str], out: str) -> str:
-    """Read every file's header bytes with a Spark job and store them as a table at `out`.
-
-    Each task checks its files (signature, compression bit, length), so a bad
-    file fails the scan before any point is read.
+    `file_id="name"` takes the id from names `<id>.las`, and a single file of
+    any other name is file 0; `"rank"` numbers files in path order from 0.
     """
-    from pointsieve.session import ship_packages
-
-    ship_packages(spark)
-    paths = sorted(f for p in (path if isinstance(path, list) else [path]) for f in list_las(p))
-    listing = spark.createDataFrame(paths, "path string, size long")
-    listing.repartition(max(1, len(paths) // 200)).mapInPandas(_read_header_batches, _HEADER_SCHEMA).write.parquet(out)
-    return out
-
-
-def _files_from_table(table_path: str) -> list[LasFile]:
-    import pyarrow.dataset as ds
-
-    t = ds.dataset(table_path, format="parquet").to_table().sort_by("path")
-    out, next_idx = [], {}
-    for p, size, head in zip(t["path"].to_pylist(), t["size"].to_pylist(), t["header"].to_pylist()):
-        h = parse_header(head, size, p)
-        m = _NAME.match(os.path.basename(p))
-        if not m:
+    files = sorted(f for p in (path if isinstance(path, list) else [path]) for f in list_las(p))
+    if file_id == "rank":
+        return [(p, size, rank) for rank, (p, size) in enumerate(files)]
+    names = [_NAME.match(os.path.basename(p)) for p, _ in files]
+    if len(files) == 1 and not names[0]:
+        return [(*files[0], 0)]
+    seen: set[int] = set()
+    for (p, _), name in zip(files, names):
+        if not name:
             raise LasError(f"{p}: file name does not carry a file id")
-        fid = int(m.group(1))
-        start = next_idx.get(fid, 0)
-        next_idx[fid] = start + h.point_count
-        out.append(LasFile(p, fid, start, h))
-    return out
+        if int(name[1]) in seen:
+            raise LasError(f"{p}: another file has the same file id")
+        seen.add(int(name[1]))
+    return [(p, size, int(name[1])) for (p, size), name in zip(files, names)]
 
 
-class LasRange(InputPartition):
-    def __init__(self, path: str, file_id: int, first_idx: int, start: int, stop: int, header: LasHeader):
-        self.path, self.file_id, self.first_idx = path, file_id, first_idx
-        self.start, self.stop, self.header = start, stop, header
+class LasRanges(InputPartition):
+    """Byte ranges that one task reads: (path, file size, file id, start, stop)."""
+
+    def __init__(self, ranges: list[tuple[str, int, int, int, int]]):
+        self.ranges = ranges
 
 
 class _LasReader(DataSourceReader):
     def __init__(self, options):
         import json
 
-        self.path = json.loads(options["paths"]) if "paths" in options else options["path"]
-        self.file_id = options.get("file_id", "name")
-        self.split_bytes = int(options.get("split_bytes", DEFAULT_SPLIT_BYTES))
+        self.options = options
         self.columns = json.loads(options["columns"]) if "columns" in options else None
-        if "headers" in options:
-            self.files = _files_from_table(options["headers"])
-        else:
-            self.files = plan_files(self.path, self.file_id)
+
+    def __getstate__(self) -> dict:
+        return {"columns": self.columns}  # all that tasks need besides their ranges
 
     def partitions(self):
-        parts = []
-        for f in self.files:
-            per = max(1, self.split_bytes // f.header.record_length)
-            for s in range(0, f.header.point_count, per):
-                parts.append(LasRange(f.path, f.file_id, f.first_idx, s, min(s + per, f.header.point_count), f.header))
-        return parts or [LasRange("", 0, 0, 0, 0, LasHeader())]
-
-    def read(self, part: LasRange) -> Iterator[pa.RecordBatch]:
-        if part.stop <= part.start:
-            return
-        h = part.header
-        fs = _fs(part.path)[0]
-        chunk = max(1, (16 * 1024 * 1024) // h.record_length)
-        with fs.open_input_file(part.path) as f:
-            for s in range(part.start, part.stop, chunk):
-                e = min(s + chunk, part.stop)
-                f.seek(h.offset_to_points + s * h.record_length)
-                buf = f.read((e - s) * h.record_length)
-                if len(buf) != (e - s) * h.record_length:
-                    raise LasError(f"{part.path}: short read at record {s}")
-                yield decode_records(buf, h, part.file_id, part.first_idx + s, self.columns)
+        import json
+
+        path = self.options.get("path")
+        if "listing" in self.options:
+            with _fs(self.options["listing"])[0].open_input_file(_fs(self.options["listing"])[1]) as f:
+                path = json.loads(f.read())
+        files = numbered_files(path, self.options.get("file_id", "name"))
+        total = sum(max(size, OPEN_COST_BYTES) for _, size, _ in files)
+        even = max(OPEN_COST_BYTES, total // int(self.options.get("tasks", 1)))
+        most = int(self.options.get("split_bytes", min(DEFAULT_SPLIT_BYTES, even)))
+        tasks, filled = [[]], 0
+        for p, size, fid in files:
+            for start in range(0, max(size, 1), most):
+                stop = min(start + most, size)
+                if tasks[-1] and filled + stop - start > most:
+                    tasks.append([])
+                    filled = 0
+                tasks[-1].append((p, size, fid, start, stop))
+                filled += max(stop - start, OPEN_COST_BYTES)
+        return [LasRanges(ranges) for ranges in tasks]
+
+    def read(self, part: LasRanges) -> Iterator[pa.RecordBatch]:
+        for path, size, file_id, start, stop in part.ranges:
+            fs = _fs(path)[0]
+            h = read_header(path, size, fs)
+            first, last = (min(max(0, -((h.offset_to_points - at) // h.record_length)), h.point_count) for at in (start, stop))
+            chunk = max(1, (16 * 1024 * 1024) // h.record_length)
+            with fs.open_input_file(path) as f:
+                for s in range(first, last, chunk):
+                    e = min(s + chunk, last)
+                    f.seek(h.offset_to_points + s * h.record_length)
+                    buf = f.read((e - s) * h.record_length)
+                    if len(buf) != (e - s) * h.record_length:
+                        raise LasError(f"{path}: short read at record {s}")
+                    yield decode_records(buf, h, file_id, s, self.columns)
 
 
 @dataclass
@@ -360,34 +316,69 @@ class _LasWriter(DataSourceArrowWriter):
         return _Messages(messages)
 
     def commit(self, messages):
-        fs = _fs(self.path)[0]
-        parts: dict[int, list[PartWritten]] = {}
-        for m in messages:
-            for p in m.parts:
-                parts.setdefault(p.key, []).append(p)
-        for key, ps in parts.items():
-            ps.sort(key=lambda p: p.first_idx)
-            if len(ps) == 1:
-                fs.move(ps[0].temp_path, f"{self.path}/{key:020d}.las")
-            else:
-                for i, p in enumerate(ps):
-                    fs.move(p.temp_path, f"{self.path}/{key:020d}.{i:05d}.las")
-        self._clean_up(fs)
+        """List the parts of the attempts that count, for `publish`."""
+        import pyarrow.parquet as pq
+
+        parts = [(p.key, p.first_idx, p.temp_path) for m in messages if m for p in m.parts]
+        columns = [pa.array(c, t) for c, t in zip(zip(*parts) if parts else ([], [], []), (pa.int64(), pa.int64(), pa.string()))]
+        fs, temp = _fs(self.temp)
+        fs.create_dir(temp, recursive=True)
+        pq.write_table(pa.table(columns, ["key", "first_idx", "part"]), f"{temp}/parts.parquet", filesystem=fs)
 
     def abort(self, messages):
-        self._clean_up(_fs(self.path)[0])
+        """Nothing is in place yet; `write_las` removes what the job left."""
 
-    def _clean_up(self, fs) -> None:
-        """Remove this job's temporary parts and settings; other jobs' files stay."""
-        import pyarrow.fs as pafs
 
-        for folder in (self.temp, self.settings):
-            if folder and fs.get_file_info(_fs(folder)[1]).type == pafs.FileType.Directory:
-                fs.delete_dir(_fs(folder)[1])
-        root = _fs(f"{self.path}/_temporary")[1]
-        info = fs.get_file_info(root)
-        if info.type == pafs.FileType.Directory and not fs.get_file_info(pafs.FileSelector(root)):
-            fs.delete_dir(root)
+def publish_file(target: str, parts: list[str]) -> None:
+    """Put one LAS file in place from its parts in record order; doing so again changes nothing."""
+    import pyarrow.fs as pafs
+
+    fs, target = _fs(target)
+    whole = _fs(parts[0])[1]
+    if len(parts) > 1:
+        heads = [read_header(p, fs.get_file_info(_fs(p)[1]).size, fs) for p in parts]
+        h, bounds = heads[0], np.array([x.bounds for x in heads])
+        h.point_count = sum(x.point_count for x in heads)
+        h.returns = tuple(sum(r) for r in zip(*(x.returns for x in heads)))
+        h.bounds = tuple(np.where(np.arange(6) % 2, bounds.max(axis=0), bounds.min(axis=0)).tolist())
+        whole = f"{whole}-{uuid.uuid4().hex[:8]}"
+        with fs.open_output_stream(whole) as out:
+            out.write(header_bytes(h))
+            for p, head in zip(parts, heads):
+                with fs.open_input_file(_fs(p)[1]) as f:
+                    f.seek(head.offset_to_points)
+                    while data := f.read(16 * 1024 * 1024):
+                        out.write(data)
+    elif fs.get_file_info(whole).type == pafs.FileType.NotFound and fs.get_file_info(target).type == pafs.FileType.File:
+        return  # an earlier attempt has moved it
+    fs.move(whole, target)
+
+
+def publish(spark: SparkSession, path: str, temp: str) -> None:
+    """Put every file of a finished write in place, each by one task."""
+
+    def run(batches):
+        for pdf in batches:
+            for key, parts in zip(pdf["key"], pdf["parts"]):
+                publish_file(f"{path}/{key:020d}.las", [p["part"] for p in parts])
+            yield pdf[["key"]]
+
+    parts = F.sort_array(F.collect_list(F.struct("first_idx", "part"))).alias("parts")
+    files = spark.read.parquet(f"{temp}/parts.parquet").groupBy("key").agg(parts)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files.repartition(tasks).mapInPandas(run, "key long").write.format("noop").mode("overwrite").save()
+
+
+def _clean_up(path: str, temp: str) -> None:
+    """Remove a job's own temporary folder; other jobs' files stay."""
+    import pyarrow.fs as pafs
+
+    fs, folder = _fs(temp)
+    if fs.get_file_info(folder).type == pafs.FileType.Directory:
+        fs.delete_dir(folder)
+    root = _fs(f"{path}/_temporary")[1]
+    if fs.get_file_info(root).type == pafs.FileType.Directory and not fs.get_file_info(pafs.FileSelector(root)):
+        fs.delete_dir(root)
 
 
 @dataclass
@@ -435,26 +426,30 @@ def read_las(
 ) -> DataFrame:
     """Load LAS files (a file, a folder or a list of files) as a point table, one row per record.
 
-    Headers are read before any record: by the driver's threads for up to
-    DISTRIBUTED_HEADER_SCAN files, by a Spark job beyond that. `columns`
-    limits decoding to those point columns (a Python source cannot prune
-    columns by itself), in table order.
+    `columns` limits decoding to those point columns (a Python source cannot
+    prune columns by itself), in table order.
     """
     import json
 
+    from pointsieve.session import run_dir
+
     register(spark)
     r = spark.read.format(FORMAT_NAME).option("file_id", file_id)
-    r = r.option("paths", json.dumps(path)) if isinstance(path, list) else r.option("path", path)
+    r = r.option("tasks", str(spark.sparkContext.defaultParallelism))
+    if isinstance(path, list):  # options go to every task, a long list does not
+        folder = run_dir(spark, "las-files")
+        fs, root = _fs(folder)
+        fs.create_dir(root, recursive=True)
+        with fs.open_output_stream(f"{root}/files.json") as f:
+            f.write(json.dumps(path).encode())
+        r = r.option("listing", f"{folder}/files.json")
+    else:
+        r = r.option("path", path)
     if columns is not None:
         unknown = set(columns) - set(POINT_COLUMNS)
         if unknown:
             raise ValueError(f"unknown point columns {sorted(unknown)}")
         r = r.option("columns", json.dumps([c for c in POINT_COLUMNS if c in columns]))
-    files = path if isinstance(path, list) else None
-    if file_id == "name" and len(files if files is not None else list_las(path)) > DISTRIBUTED_HEADER_SCAN:
-        from pointsieve.session import run_dir
-
-        r = r.option("headers", scan_headers(spark, path, run_dir(spark, "las-headers")))
     if split_bytes:
         r = r.option("split_bytes", str(split_bytes))
     return r.load()
@@ -488,7 +483,6 @@ def write_las(
     partitions: int | None = None,
     before_write=None,
     keep_index: bool = False,
-    split_files: bool = True,
 ) -> None:
     """Write a point table as LAS: one file per value of `key`, records in point_idx order.
 
@@ -502,9 +496,8 @@ def write_las(
     file still tells each point's record number in its source; the reader
     returns it as point_idx.
 
-    With `split_files` (the default) a file larger than one task's share is
-    written as numbered parts by several tasks; without it every file is
-    written whole by one task, for inputs whose files are known to be small.
+    A file of more than `max_records_per_part` records is encoded by several
+    tasks and then joined. Existing LAS files under `path` are refused.
     """
     spark = df.sparkSession
     register(spark)
@@ -513,12 +506,8 @@ def write_las(
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
     # Without an explicit count, adaptive execution sizes (and coalesces) the write tasks.
     lead = [partitions] if partitions else []
-    if split_files:
-        chunk = F.floor(F.col("point_idx") / F.lit(max_records_per_part))
-        w = w.repartition(*lead, F.col(key), chunk)
-    else:
-        w = w.repartition(*lead, F.col(key))
-        max_records_per_part = 2**62
+    chunk = F.floor(F.col("point_idx") / F.lit(max_records_per_part))
+    w = w.repartition(*lead, F.col(key), chunk)
     w = w.sortWithinPartitions(key, "point_idx")
     if before_write is not None:
         w = before_write(w)
@@ -529,10 +518,6 @@ def write_las(
         "max_records_per_part": str(max_records_per_part),
         "keep_index": "true" if keep_index else "false",
     }
-    if settings is not None:
-        settings_path = f"{path}/_temporary/settings-{job}"
-        settings.select(*SETTINGS_COLUMNS).sortWithinPartitions("key").write.parquet(settings_path)
-        opts["settings"] = settings_path
     if scale is not None:
         opts["scale"] = ",".join(str(float(v)) for v in scale)
     if offset is not None:
@@ -541,29 +526,51 @@ def write_las(
         opts["point_format"] = str(point_format)
     if version_minor is not None:
         opts["version_minor"] = str(version_minor)
-    w.write.format(FORMAT_NAME).mode("append").options(**opts).save()
+    temp = f"{path}/_temporary/{job}"
+    try:
+        if settings is not None:
+            opts["settings"] = f"{temp}/settings"
+            settings.select(*SETTINGS_COLUMNS).sortWithinPartitions("key").write.parquet(opts["settings"])
+        w.write.format(FORMAT_NAME).mode("append").options(**opts).save()
+        publish(spark, path, temp)
+    finally:
+        _clean_up(path, temp)
+
+
+SETTINGS_SCHEMA = (
+    "key bigint, version_minor int, point_format int, record_length int, scale_x double, scale_y double, "
+    "scale_z double, offset_x double, offset_y double, offset_z double, "
+    "vlrs array<struct<user_id string, record_id int, description string, payload binary>>, "
+    "system_id string, creation_day int, creation_year int, global_encoding int"
+)
 
 
 def catalog(spark: SparkSession, path: str | list[str], file_id: str = "name") -> DataFrame:
-    """Header settings of every LAS file under `path`, keyed by file id, as `write_las` takes them."""
-    rows = []
-    for f in plan_files(path, file_id):
-        h = f.header
-        rows.append(
-            (f.file_id, h.version_minor, h.point_format, h.record_length, *h.scale, *h.offset,
-             [(v.user_id, v.record_id, v.description, v.payload) for v in h.vlrs
-              if not (v.user_id == "LASF_Spec" and v.record_id == 4 and h.index_dimension)],
-             h.system_id, h.creation_day, h.creation_year, h.global_encoding,
-             h.record_length - (8 if h.index_dimension else 0))
-        )
-    schema = (
-        "key bigint, version_minor int, point_format int, record_length int, scale_x double, scale_y double, "
-        "scale_z double, offset_x double, offset_y double, offset_z double, "
-        "vlrs array<struct<user_id string, record_id int, description string, payload binary>>, "
-        "system_id string, creation_day int, creation_year int, global_encoding int, source_record_length int"
-    )
-    df = spark.createDataFrame(rows, schema)
-    return df.withColumn("record_length", F.col("source_record_length")).drop("source_record_length").dropDuplicates(["key"])
+    """Header settings of every LAS file under `path`, keyed by file id, as `write_las` takes them.
+
+    Tasks read the headers, with the records behind the points that LAS 1.4 allows.
+    """
+    import pandas as pd
+
+    from pointsieve.session import ship_packages
+
+    ship_packages(spark)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for p, size, key in zip(pdf["path"], pdf["size"], pdf["key"]):
+                fs = _fs(p)[0]
+                h = read_header(p, int(size), fs)
+                vlrs = [v for v in h.vlrs if not (v.user_id == "LASF_Spec" and v.record_id == 4 and h.index_dimension)]
+                vlrs = [{"user_id": v.user_id, "record_id": v.record_id, "description": v.description, "payload": v.payload}
+                        for v in vlrs + extended_records(p, h, fs)]
+                rows.append((key, h.version_minor, h.point_format, h.record_length - (8 if h.index_dimension else 0), *h.scale,
+                             *h.offset, vlrs, h.system_id, h.creation_day, h.creation_year, h.global_encoding))
+            yield pd.DataFrame(rows, columns=SETTINGS_COLUMNS)
+
+    files = spark.createDataFrame(numbered_files(path, file_id), "path string, size long, key long")
+    return files.repartition(spark.sparkContext.defaultParallelism).mapInPandas(run, SETTINGS_SCHEMA)
 
 
 def settings_from_catalog(files: DataFrame, version_minor: int | None = None) -> DataFrame:

@@ -60,6 +60,7 @@ class LasHeader:
     source_id: int = 0
     vlrs: list = field(default_factory=list)
     returns: tuple = ()
+    extended: tuple = (0, 0)  # where the records behind the points start, and their number
     raw_format: int = 0
     index_dimension: bool = False
 
@@ -134,8 +135,11 @@ def parse_header(data: bytes, file_size: int, path: str = "") -> LasHeader:
     mx, nx, my, ny, mz, nz = struct.unpack_from("<6d", data, 179)
     h.bounds = (nx, mx, ny, my, nz, mz)
     h.point_count = legacy_count
+    h.returns = struct.unpack_from("<5I", data, 111)
     if h.version_minor >= 4 and h.header_size >= 375 and len(data) >= 375:
         h.point_count = struct.unpack_from("<Q", data, 247)[0] or legacy_count
+        h.extended = struct.unpack_from("<QI", data, 235)
+        h.returns = struct.unpack_from("<15Q", data, 255)
     pos = h.header_size
     for _ in range(n_vlrs):
         if pos + VLR_HEADER_SIZE > len(data):

@@ -129,14 +129,17 @@ def test_writer_rejects_overflow(spark, scratch):
         write_las(df, f"{scratch}/out")
 
 
-def test_large_file_splits_into_parts_and_reads_back_whole(spark, scratch):
-    rows = [(4, i, float(i), float(-i), 0.5) for i in range(3000)]
+@pytest.mark.parametrize("minor", [2, 4])
+def test_large_file_is_encoded_in_parts_and_written_as_one(spark, scratch, minor):
+    rows = [(4, i, float(i), float(-i), 0.5) for i in range(3000)] + [(5, 0, 1.0, 1.0, 1.0)]
     df = points_frame(spark, rows)
-    write_las(df, f"{scratch}/out", max_records_per_part=700, scale=(0.5, 0.5, 0.5))
-    parts = sorted(n for n in os.listdir(f"{scratch}/out") if n.endswith(".las"))
-    assert len(parts) >= 5 and not os.path.exists(f"{scratch}/out/_temporary")
+    write_las(df, f"{scratch}/out", max_records_per_part=700, scale=(0.5, 0.5, 0.5), version_minor=minor)
+    assert sorted(n for n in os.listdir(f"{scratch}/out") if not n.startswith(".")) == [f"{4:020d}.las", f"{5:020d}.las"]
+    _, _, count, bounds, xyz = _parse_written(f"{scratch}/out/{4:020d}.las")
+    assert count == 3000 and bounds == (0.0, 2999.0, -2999.0, 0.0, 0.5, 0.5)
+    assert xyz == [(float(i), float(-i), 0.5) for i in range(3000)]
     back = read_las(spark, f"{scratch}/out").select("file_id", "point_idx", "X", "Y", "Z").collect()
-    assert sorted(tuple(r) for r in back) == sorted((4, i, float(i), float(-i), 0.5) for i in range(3000))
+    assert sorted(tuple(r) for r in back) == sorted(rows)
 
 
 def test_record_numbers_survive_filtering(spark, scratch):
@@ -147,15 +150,36 @@ def test_record_numbers_survive_filtering(spark, scratch):
     assert all(r.X == float(r.point_idx) and r.ExtraBytes is None for r in back)
 
 
-def test_distributed_header_scan_plans_the_same(spark, scratch, monkeypatch):
-    from pointsieve.sources import las
+def test_small_files_share_tasks_and_tasks_hold_only_their_own(spark, scratch):
+    import pickle
 
-    for f in range(1, 6):
-        pack_las(f"{scratch}/{f:020d}.las", 0, 2, [(i, f, 0, i, 9, 2, 0, 0, 1) for i in range(3 * f)])
-    direct = sorted(tuple(r) for r in read_las(spark, scratch).collect())
-    monkeypatch.setattr(las, "DISTRIBUTED_HEADER_SCAN", 2)
-    scanned = sorted(tuple(r) for r in read_las(spark, scratch).collect())
-    assert direct == scanned and len(direct) == 45
+    from pointsieve.sources.las import _LasReader
+
+    for f in range(1, 41):
+        pack_las(f"{scratch}/{f:020d}.las", 0, 2, [(i, f, 0, i, 9, 2, 0, 0, 1) for i in range(f)])
+    reader = _LasReader({"path": scratch, "tasks": "4"})
+    tasks = reader.partitions()
+    assert len(tasks) == 4 and sum(len(t.ranges) for t in tasks) == 40
+    assert len(pickle.dumps(reader)) < 200
+    folder = read_las(spark, scratch).collect()
+    listed = read_las(spark, sorted(f"{scratch}/{n}" for n in os.listdir(scratch) if n.endswith(".las"))).collect()
+    assert sorted(folder) == sorted(listed) and len(folder) == 820
+
+
+def test_settings_include_records_behind_the_points(spark, scratch):
+    from pointsieve.sources.las import catalog
+
+    path = f"{scratch}/00000000000000000012.las"
+    pack_las(path, 6, 4, [(1, 2, 3, 4, 0x11, 0, 2, 0, 0, 1, 0.5)], vlrs=[("made_up", 1, b"near")])
+    with open(path, "r+b") as f:
+        start = f.seek(0, os.SEEK_END)
+        for record, payload in ((7, b"x" * 70_000), (2112, b"PROJCS[made up]")):
+            f.write(struct.pack("<H16sHQ32s", 0, b"LASF_Projection", record, len(payload), b"made up for the test") + payload)
+        f.seek(235)
+        f.write(struct.pack("<QI", start, 2))
+    row = catalog(spark, scratch).first()
+    assert [(v.user_id, v.record_id, bytes(v.payload)) for v in row.vlrs] == [
+        ("made_up", 1, b"near"), ("LASF_Projection", 2112, b"PROJCS[made up]")]
 
 
 def test_column_pruned_read_matches_full_read(spark, scratch):
@@ -185,7 +209,7 @@ def test_a_retried_write_attempt_adds_no_points(spark, scratch):
     import pyarrow as pa
 
     from pointsieve.schema import POINT_COLUMNS
-    from pointsieve.sources.las import _LasWriter
+    from pointsieve.sources.las import _clean_up, _LasWriter, publish
 
     rows = [(6, i, float(i), 1.0, 2.0) for i in range(100)]
     table = pa.Table.from_pandas(points_frame(spark, rows).select(*POINT_COLUMNS).toPandas(), preserve_index=False)
@@ -194,6 +218,9 @@ def test_a_retried_write_attempt_adds_no_points(spark, scratch):
     second = writer.write(iter(table.to_batches()))
     assert first.parts and second.parts
     writer.commit([second])
+    publish(spark, f"{scratch}/out", writer.temp)
+    publish(spark, f"{scratch}/out", writer.temp)  # as a lost and repeated task would
+    _clean_up(f"{scratch}/out", writer.temp)
     files = sorted(os.listdir(f"{scratch}/out"))
     assert files == ["00000000000000000006.las"]
     back = read_las(spark, f"{scratch}/out").collect()
