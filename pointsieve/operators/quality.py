@@ -107,6 +107,10 @@ def dedup_loss(points: DataFrame) -> DataFrame:
     )
 
 
+#: About as many files of one position are paired with all others under one key.
+FILES_TOGETHER = 256
+
+
 def shared_positions(points: DataFrame) -> DataFrame:
     """Every pair of files (file_a < file_b) sharing exact positions, with the count shared.
 
@@ -116,7 +120,8 @@ def shared_positions(points: DataFrame) -> DataFrame:
     file; each file occurs once per position, so XOR is a set hash) and each set expands into
     its pairs once, weighted by how many positions share it. Work is then
     proportional to the distinct file sets and their pairs, not to every
-    pair at every position.
+    pair at every position. The pairs of a large set, such as all files that
+    hold a calibration point, are shared out among several keys.
     """
     incidence = points.select("X", "Y", "Z", "file_id").distinct()
     sets = incidence.groupBy("X", "Y", "Z").agg(
@@ -130,12 +135,14 @@ def shared_positions(points: DataFrame) -> DataFrame:
         F.min(F.struct("X", "Y", "Z")).alias("rep"),
     )
     members = incidence.join(
-        weights.select("m", F.col("rep.X").alias("X"), F.col("rep.Y").alias("Y"), F.col("rep.Z").alias("Z")),
+        weights.select("m", F.ceil(F.col("k") / FILES_TOGETHER).alias("shares"), F.col("rep.X").alias("X"), F.col("rep.Y").alias("Y"), F.col("rep.Z").alias("Z")),
         ["X", "Y", "Z"],
     )
-    a = members.select("X", "Y", "Z", "m", F.col("file_id").alias("file_a"))
-    b = members.select("X", "Y", "Z", F.col("file_id").alias("file_b"))
-    pairs = a.join(b, ["X", "Y", "Z"]).where(F.col("file_a") < F.col("file_b"))
+    share = F.pmod(F.xxhash64("file_id"), F.col("shares"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+    a = members.select("X", "Y", "Z", "m", share.alias("share"), F.col("file_id").alias("file_a"))
+    b = members.select("X", "Y", "Z", every.alias("share"), F.col("file_id").alias("file_b"))
+    pairs = a.join(b, ["X", "Y", "Z", "share"]).where(F.col("file_a") < F.col("file_b"))
     return pairs.groupBy("file_a", "file_b").agg(F.sum("m").cast("long").alias("shared_positions"))
 
 

@@ -32,12 +32,8 @@ def sink_octree(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_to_octree_run(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate, then write the kept points as an octree layout."""
-    kept = run_dir(spark, "dedup_to_octree_kept")
-    run_job(points(spark, folder), kept, CleanSettings(dedup=True), format="parquet")
     out = run_dir(spark, "dedup_to_octree")
-    LAST_REPORTS["dedup_to_octree_run"] = run_job(
-        spark.read.parquet(kept), out, CleanSettings(), format="octree", unique_keys=True
-    )
+    LAST_REPORTS["dedup_to_octree_run"] = run_job(points(spark, folder), out, CleanSettings(dedup=True), format="octree")
     return _read_layout(spark, out).select(*_LAYOUT)
 
 

@@ -73,7 +73,12 @@ def write_points(
         write_text(df, path, before_write=before_write, **options)
     elif fmt == "octree":
         from pointsieve.operators.octree import write_octree
+        from pointsieve.session import run_dir
 
+        # The layout reads its points for the root cube, the levels, the ranges and the write.
+        once = run_dir(df.sparkSession, "octree-points")
+        write_parquet(df, once)
+        df = df.sparkSession.read.schema(df.schema).parquet(once)
         write_octree(df, path, before_write=before_write, **options)
     else:
         raise ValueError(f"unknown point format {fmt!r}")

@@ -87,7 +87,7 @@ def per_file_intake(files: DataFrame, points: DataFrame, settings: CleanSettings
     ).join(files.select("file_id"), "file_id", "left_semi")
 
 
-# Received lines are stored in this many buckets of export_id, so a batch rereads only its exports' buckets.
+# Received lines are stored in this many folders by export_id, so a batch rereads only its exports' folders.
 LINE_BUCKETS = 64
 
 
@@ -104,14 +104,12 @@ def ingest_lines(lines_stream: DataFrame, lines_path: str, out_path: str, checkp
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", F.pmod(F.col("export_id"), F.lit(LINE_BUCKETS)).cast("int"))
-        batch.select("bucket", "export_id", "line_no", "path", "line").write.mode("overwrite").parquet(
-            f"{lines_path}/batch_id={batch_id}"
-        )
-        touched = batch.select("bucket", "export_id").distinct().collect()
-        if not touched:
+        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        if not buckets:
             return
-        buckets = sorted({r["bucket"] for r in touched})
-        ids = spark.createDataFrame([(r["export_id"],) for r in touched], "export_id long")
+        arrived = f"{lines_path}/batch_id={batch_id}"
+        batch.select("bucket", "export_id", "line_no", "path", "line").write.mode("overwrite").partitionBy("bucket").parquet(arrived)
+        ids = spark.read.parquet(arrived).select("export_id").distinct()
         held = spark.read.parquet(lines_path).where(F.col("bucket").isin(buckets))
         lines = held.drop("batch_id", "bucket").dropDuplicates(["export_id", "line_no"]).join(ids, "export_id", "left_semi")
         classified = exports.classify_lines(lines).select(

@@ -1,6 +1,7 @@
 import itertools
 from collections import Counter
 
+import pytest
 from helpers import points_frame
 
 from pointsieve.operators import quality, summary
@@ -90,3 +91,13 @@ def test_each_tile_is_written_as_one_file(spark, data_root, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("together", [2, 256])
+def test_files_of_one_position_are_paired_whole_in_shares(spark, monkeypatch, together):
+    from itertools import combinations
+
+    monkeypatch.setattr(quality, "FILES_TOGETHER", together)
+    rows = [(f, 0, 0.0, 0.0, 0.0) for f in range(9)] + [(f, 1, 1.0, 2.0, 3.0) for f in (2, 5)] + [(7, 1, 9.0, 9.0, 9.0)]
+    found = {tuple(r) for r in quality.shared_positions(points_frame(spark, rows)).collect()}
+    assert found == {(a, b, 2 if (a, b) == (2, 5) else 1) for a, b in combinations(range(9), 2)}
