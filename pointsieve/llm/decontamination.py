@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.words import ALPHANUMERIC, Words, slices
+from pointsieve.llm.words import alphanumeric_words, slices
 from pointsieve.session import ship_packages
 
 #: Bytes of item text that are broadcast together.
@@ -36,7 +36,7 @@ class ItemIndex:
         self.hashes: list[np.ndarray] = []
         keys, items, self.needed = [], [], []
         for _, part in slices(pc.utf8_lower(texts)):
-            words = Words(part, ALPHANUMERIC)
+            words = alphanumeric_words(part)
             at, grams = words.grams(words.hashes(), k)
             bounds = np.searchsorted(at, words.first)
             for a, b in zip(bounds[:-1], bounds[1:]):
@@ -61,7 +61,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(text, item, shared shingles) of every item contained to the least share."""
-        words = Words(texts, ALPHANUMERIC)
+        words = alphanumeric_words(texts)
         at, grams = words.grams(words.hashes(), self.k)
         hit = np.flatnonzero(self.seen[grams >> self.shift])
         low, high = (np.searchsorted(self.keys, grams[hit], side) for side in ("left", "right"))
@@ -85,7 +85,7 @@ def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, least:
 
     A document holds an item if at least the share `least` of the item's
     distinct runs of `words` words occur in it, anywhere and in any case; words
-    are runs of letters and digits. Items with fewer words have no such run
+    are runs of letters, marks and digits of any script. Items with fewer words have no such run
     and match nothing; null texts are empty; repeated rows are reported each.
     Items are broadcast in blocks of bounded size, and every block is searched
     for in all documents. Other columns are ignored.

@@ -27,6 +27,8 @@ def byte_set(members: bytes) -> np.ndarray:
 IN_WORD = ~byte_set(SPACES)
 #: Letters and digits of ASCII and every byte of other characters; punctuation separates.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Other characters that are no letter, mark or digit, such as typographic quotes, long dashes and no-break spaces.
+OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\p{Nd}]+"
 
 
 class _Powers:
@@ -115,3 +117,8 @@ class Words:
         if raw is not None:
             return [raw[a:b] for a, b in zip(self.starts[start:end].tolist(), self.ends[start:end].tolist())]
         return [self.data[a:b].tobytes() for a, b in zip(self.starts[start:end], self.ends[start:end])]
+
+
+def alphanumeric_words(texts: pa.Array) -> Words:
+    """The runs of letters, marks and digits of any script; `data` has a space for other signs beyond ASCII."""
+    return Words(pc.replace_substring_regex(texts, OTHER_SIGNS, " "), ALPHANUMERIC)

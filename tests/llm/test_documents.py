@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,8 +104,12 @@ def test_links_connect_crowded_fingerprints(spark, monkeypatch, distance, paired
     assert components(links) == components(every)
 
 
+def plain_words(text):
+    return "".join(c if unicodedata.category(c)[0] in "LM" or c.isdecimal() else " " for c in (text or "").lower()).split()
+
+
 def plain_contained(docs, items, least=0.8):
-    runs = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"(?:[^\W_]|[^\x00-\x7f])+", (t or "").lower())] for i in range(len(w) - 4)}
+    runs = lambda t: {tuple(w[i : i + 5]) for w in [plain_words(t)] for i in range(len(w) - 4)}
     for d, doc in enumerate(docs):
         for i, item in enumerate(items):
             if own := runs(item):
@@ -130,6 +135,15 @@ def test_contained_items(spark):
     assert decontamination.contained_items(frame(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_contained_items_between_typographic_signs(spark):
+    item = "Which of these ten rivers, the café asks, is longest?"  # invented, as are its copies
+    spaced = item.replace(" ", "\u00a0")
+    docs = [f"He said “{item}” today", f"dit «{item}» ici", f"so—{item[:-1]}—it went", f"well… {spaced}", "the café asks “which of these”", "日本語。" + item]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.contained_items(frame(spark, docs), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(d, 7, 6, 6, 1.0) for d in (0, 1, 2, 3, 5)]
+
+
 FORMATS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
            r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
