@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.llm.words import alphanumeric_words, slices
+from pointsieve.llm.words import Words, alphanumeric_words, slices
 from pointsieve.session import ship_packages
 
 #: Bytes of item text that are broadcast together.
@@ -28,26 +28,32 @@ class ItemIndex:
     hashes of its shingles: in each size partition (sizes up to 8, 16, 32, ...)
     as many as its largest item may miss, and a few spare ones. So a matching
     document always holds some of them, and most others hold none.
+
+    A shingle is a run of `k` words; an item with fewer words is one shingle.
     """
 
     def __init__(self, texts: pa.Array, k: int, least: float):
-        self.k, self.least = k, least
+        self.least = least
         self.shingles: list[set[bytes]] = []
         self.hashes: list[np.ndarray] = []
+        self.lengths: set[int] = set()
         keys, items, self.needed = [], [], []
         for _, part in slices(pc.utf8_lower(texts)):
             words = alphanumeric_words(part)
-            at, grams = words.grams(words.hashes(), k)
-            bounds = np.searchsorted(at, words.first)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                own = np.unique(grams[a:b])
+            hashes, lengths = words.hashes(), np.minimum(words.counts(), k)
+            runs = {n: words.grams(hashes, n) for n in np.unique(lengths[lengths > 0]).tolist()}
+            bounds = {n: np.searchsorted(at, words.first) for n, (at, _) in runs.items()}
+            self.lengths.update(runs)
+            for i, n in enumerate(lengths.tolist()):
+                at, grams = (x[bounds[n][i] : bounds[n][i + 1]] for x in runs[n]) if n else (hashes[:0], hashes[:0])
+                own = np.unique(grams)
                 largest = 8 << max(0, math.ceil(math.log2(max(len(own), 1) / 8)))
                 sketch = own[: self.may_miss(largest) + SPARE]
                 self.needed.append(len(sketch) - self.may_miss(len(own)))
                 keys.append(sketch)
                 items.append(np.full(len(sketch), len(self.hashes)))
                 self.hashes.append(own)
-                self.shingles.append({b" ".join(words.spelled(w, w + k)) for w in at[a:b]})
+                self.shingles.append({b" ".join(words.spelled(w, w + n)) for w in at})
         keys, items = (np.concatenate(x) if x else np.empty(0, t) for x, t in ((keys, np.uint64), (items, np.int64)))
         order = np.argsort(keys, kind="stable")
         self.keys, self.items, self.needed = keys[order], items[order], np.array(self.needed, np.int64)
@@ -62,7 +68,13 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(text, item, shared shingles) of every item contained to the least share."""
         words = alphanumeric_words(texts)
-        at, grams = words.grams(words.hashes(), self.k)
+        hashes = words.hashes()
+        for length in sorted(self.lengths):
+            yield from self._search(words, hashes, length)
+
+    def _search(self, words: Words, hashes: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+        """The items whose shingles are runs of `length` words."""
+        at, grams = words.grams(hashes, length)
         hit = np.flatnonzero(self.seen[grams >> self.shift])
         low, high = (np.searchsorted(self.keys, grams[hit], side) for side in ("left", "right"))
         times = high - low
@@ -74,7 +86,7 @@ class ItemIndex:
         for text, item in pairs[:, held >= self.needed[pairs[1]]].T.tolist():
             own = slice(bounds[text], bounds[text + 1])
             same = at[own][np.isin(grams[own], self.hashes[item])]
-            shared = self.shingles[item] & {b" ".join(words.spelled(w, w + self.k)) for w in same}
+            shared = self.shingles[item] & {b" ".join(words.spelled(w, w + length)) for w in same}
             if len(shared) >= len(self.shingles[item]) - self.may_miss(len(self.shingles[item])):
                 yield text, item, len(shared)
 
@@ -85,8 +97,9 @@ def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, least:
 
     A document holds an item if at least the share `least` of the item's
     distinct runs of `words` words occur in it, anywhere and in any case; words
-    are runs of letters, marks and digits of any script. Items with fewer words have no such run
-    and match nothing; null texts are empty; repeated rows are reported each.
+    are runs of letters, marks and digits of any script. An item with fewer
+    words is one run of its own length, and one without words matches nothing;
+    null texts are empty; repeated rows are reported each.
     Items are broadcast in blocks of bounded size, and every block is searched
     for in all documents. Other columns are ignored.
     """

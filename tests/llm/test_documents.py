@@ -109,11 +109,12 @@ def plain_words(text):
 
 
 def plain_contained(docs, items, least=0.8):
-    runs = lambda t: {tuple(w[i : i + 5]) for w in [plain_words(t)] for i in range(len(w) - 4)}
+    runs = lambda t, n: {tuple(w[i : i + n]) for w in [plain_words(t)] for i in range(len(w) - n + 1)}
     for d, doc in enumerate(docs):
         for i, item in enumerate(items):
-            if own := runs(item):
-                shared = len(own & runs(doc))
+            if n := min(5, len(plain_words(item))):
+                own = runs(item, n)
+                shared = len(own & runs(doc, n))
                 if shared >= len(own) * least - 1e-9:
                     yield d, i, len(own), shared
 
@@ -127,11 +128,11 @@ def test_contained_items(spark):
         for _ in range(i % 4):
             words[rng.randrange(len(words))] = "changed"
         docs.append(" ".join(["before;", ",".join(words), "after"]))
-    docs.append("so five words are just enough for it")
+    docs += ["so five words are just enough for it", "Far too-short!", "too very short", "short"]
     benchmark = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(items)], "item_id long, text string, source string")
     found = decontamination.contained_items(frame(spark, docs), benchmark).collect()
     assert sorted(tuple(r)[:4] for r in found) == sorted(plain_contained(docs, items))
-    assert len(found) > 20
+    assert len(found) > 20 and [r.doc_id for r in found if r.item_id == items.index("too short")] == [len(docs) - 3]
     assert decontamination.contained_items(frame(spark, docs), benchmark.limit(0)).count() == 0
 
 
