@@ -40,8 +40,8 @@ KINDS = [
 ]
 #: What may name a person or an account: six or more letters, digits, underscores and hyphens with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
-#: Access keys and digests: with the formats above they are the entities that contexts are learned from.
-SEED = "^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
+#: Access keys and digests, hexadecimal with a letter: with the formats above they are the entities that contexts are learned from.
+SEED = "^(?=[0-9]*+[A-Fa-f])(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
 FOUND = "identifier"
 #: Characters before a candidate in which its context is looked for.
 CONTEXT_CHARS = 48
@@ -81,10 +81,15 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans_of(text, number) for number in range(len(KINDS))]))
 
 
-def context(before: Column) -> Column:
-    """The last two words and what stands between them and the candidate, lower-cased, digits as 0; null if there are none."""
-    words = F.regexp_extract(before, r"(?s)(?:^|\s)(\S+\s+\S+\s*+)$", 1)
-    return F.nullif(F.regexp_replace(F.regexp_replace(F.lower(words), "[0-9]", "0"), r"\s+", " "), F.lit(""))
+def contexts(before: Column) -> Column:
+    """The last two words, and the last one alone if it names a value as in `key=` or `key: `, up to the candidate.
+
+    Any other single word, such as "the", may stand before anything. Letters
+    are lower-cased and digits 0; contexts that are not there are left out.
+    """
+    plain = F.regexp_replace(F.regexp_replace(F.lower(before), "[0-9]", "0"), r"\s+", " ")
+    last = [F.regexp_extract(plain, pattern, 1) for pattern in (r"(?:^| )([^ ]+ [^ ]+ ?+)$", r"""(?:^| )([^ ]*[^\W0_][^ ]*[=:]["'`(\[{<]*+ ?+)$""")]
+    return F.filter(F.array(*last), lambda words: words != "")
 
 
 def score_contexts(seen: DataFrame, rounds: int = 3) -> DataFrame:
@@ -93,16 +98,19 @@ def score_contexts(seen: DataFrame, rounds: int = 3) -> DataFrame:
     `seen` holds (context, instance, seed). Contexts and instances form a
     graph. A context scores the mean of its distinct instances, an instance
     that is no seed the chance that at least one of its contexts is right;
-    seeds stay at one. The scores are passed back and forth `rounds` times.
+    seeds stay at one. Contexts of one word and of two come from the same places,
+    so the higher chance of both counts, not their sum. The scores are passed
+    back and forth `rounds` times.
     """
     edges = stored(seen.groupBy("context", "instance").agg(F.max("seed").alias("seed")), "contexts")
+    two = F.col("context").rlike("[^ ] [^ ]")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for last in [False] * (rounds - 1) + [True]:
-        contexts = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("score"), F.count_if("seed").alias("seeds"))
+        means = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("score"), F.count_if("seed").alias("seeds"))
         if last:
-            return contexts
-        wrong = edges.join(contexts.where("score > 0"), "context").groupBy("instance").agg(
-            F.exp(F.sum(F.log(1 - F.col("score")))).alias("wrong"))
+            return means
+        wrong = edges.join(means.where("score > 0"), "context").groupBy("instance").agg(
+            F.least(*[F.exp(F.sum(F.when(own, F.log(1 - F.col("score"))))) for own in (two, ~two)]).alias("wrong"))
         scored = edges.join(wrong, "instance", "left").select(
             "context", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.coalesce("wrong", F.lit(1.0))).alias("score"))
 
@@ -110,24 +118,27 @@ def score_contexts(seen: DataFrame, rounds: int = 3) -> DataFrame:
 def find_personal_data(docs: DataFrame, *, least: float = 0.8, seeds: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, `text_key` and `spans` (start, kind, end) by start and kind.
 
-    Kinds 0 to 3 are those of KINDS. Kind 4 are identifiers of any other shape
-    that follow words which announce identifiers elsewhere: contexts of at
-    least `seeds` distinct seed entities with a score of at least `least`.
-    They never overlap a span of a fixed format. Positions count code points,
-    ends are exclusive. `text_key` is a hash of the text, which tells rows with
-    the same id apart. Null texts are empty; other columns are ignored.
+    Kinds 0 to 3 are those of KINDS. Kind 4 are access keys and digests (SEED)
+    wherever they stand, and identifiers of any other shape that follow words
+    which announce identifiers elsewhere: contexts of at least `seeds` distinct
+    seed entities with a score of at least `least`. They never overlap a span of
+    a fixed format. Positions count code points, ends are exclusive. `text_key`
+    is a hash of the text, which tells rows with the same id apart. Null texts
+    are empty; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
                        base_spans(text).alias("base"), F.when(text.rlike("[0-9]"), matches(text, CANDIDATE)).alias("maybe"))
     rows = stored(rows, "personal-data")
     maybe = rows.select("row", "base", F.explode("maybe").alias("m")).select(
-        "row", "m.start", "m.end", F.col("m.text").alias("instance"), context(F.col("m.before")).alias("context"),
+        "row", F.struct("m.start", F.lit(len(KINDS)).alias("kind"), "m.end").alias("span"), F.col("m.text").alias("instance"),
+        F.col("m.text").rlike(SEED).alias("key"), contexts(F.col("m.before")).alias("contexts"),
         F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))).alias("known"))
-    maybe = maybe.where("context is not null").withColumn("seed", F.col("known") | F.col("instance").rlike(SEED))
-    sure = score_contexts(maybe.select("context", "instance", "seed")).where((F.col("score") >= least) & (F.col("seeds") >= seeds))
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-    more = maybe.where("not known").join(sure, "context", "left_semi").groupBy("row").agg(F.collect_list(span).alias("more"))
+    placed = maybe.withColumn("context", F.explode("contexts"))
+    sure = score_contexts(placed.select("context", "instance", (F.col("known") | F.col("key")).alias("seed")))
+    sure = sure.where((F.col("score") >= least) & (F.col("seeds") >= seeds))
+    announced = placed.where("not known and not key").join(sure, "context", "left_semi").select("row", "span")
+    more = maybe.where("key and not known").select("row", "span").union(announced).groupBy("row").agg(F.collect_set("span").alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more")))
     return rows.join(more, "row", "left").select(F.col("id").alias(id_col), "text_key", spans.alias("spans"))
 

@@ -180,6 +180,21 @@ def test_personal_data(spark):
     assert masked[800].text is None and masked[0].id == "clash" and len(masked) == len(texts)
 
 
+def test_personal_data_after_one_word(spark):
+    rng = random.Random(5)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(20)]  # invented keys
+    fillers = invented(20, 3)
+    texts = [f"{f} word{chr(97 + i)} API_KEY={k}" for i, (f, k) in enumerate(zip(fillers, keys))]
+    texts += [keys[0], f"key: {keys[1]}", "API_KEY=QX-99812-zz", "now API_KEY=QX-99812-zy", "the QX-99812-yy", "1" * 40]
+    found = {r.doc_id: [texts[r.doc_id][a:b] for a, kind, b in r.spans if kind == 4] for r in
+             personal_data.find_personal_data(frame(spark, texts)).collect()}
+    known = {i for i, t in enumerate(texts) if plain_spans(t)}  # digits that happen to be a card number
+    assert all(found[i] == [k] for i, k in enumerate([*keys, *keys[:2]]) if i not in known) and len(known) < 5
+    assert [found[i] for i in range(22, 26)] == [["QX-99812-zz"], ["QX-99812-zy"], [], []]
+    alone = personal_data.mask_personal_data(frame(spark, [f"key: {keys[1]}"])).first().text
+    assert alone == "key: <identifier>"
+
+
 def vocabulary(name="byte_bpe_50k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
