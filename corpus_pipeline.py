@@ -21,19 +21,28 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.score_quality(docs, model).where(F.col("score") >= jobs.LEAST_QUALITY).select(docs.columns)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near-equal fingerprints, keep the one with the smallest id.
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for every row, for ids may be missing or repeated.
 
-    Rows repeated under one id stay together, and rows without an id stay.
+    The rows are stored, so that their numbers stay the same each time they are read.
     """
-    grouped = simhash.near_duplicates(docs, words=3, distance=3)
-    return docs.join(stored(grouped.where("doc_id != component_id").select("doc_id"), "copies"), "doc_id", "left_anti").select(docs.columns)
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of rows linked by near-equal fingerprints, keep one: that with the smallest id, without an id only if none has one."""
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    grouped = simhash.near_duplicates(rows.select(order.alias("place"), "text"), words=3, distance=3, id_col="place")
+    copies = grouped.where("place.row != component_id.row").select("place.row")
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contained_items(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Drop every row that holds a benchmark item."""
+    rows = numbered(docs)
+    leaks = decontamination.contained_items(rows, table(spark, sf_dir, "benchmark"), id_col="row")
+    return rows.join(stored(leaks.select("row").distinct(), "leaks"), "row", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
