@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.llm import (decontamination, language, mixing, personal_data, quality, simhash, substring_dedup,
-                            token_counts, url_filter, vector_search)
+from pointsieve.llm import (decontamination, language, lexical_search, mixing, packing, personal_data, quality, simhash, spelling,
+                            substring_dedup, token_counts, url_filter, vector_search)
 from pointsieve.llm.url_filter import Rule
 from pointsieve.session import table
 
@@ -100,3 +100,26 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_words"))
     mixed = mixing.mix_sources(docs, repeats=MOST_REPEATS, tokens=F.col("n_words"))
     return mixed.select("doc_id", "source", "mix_epoch", "mix_turn", "mix_tokens")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that share most with each test item, by their words."""
+    return lexical_search.rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=50)
+
+
+#: Sequences of 2,048 tokens. Their other capacities are as large as such a sequence can ever need.
+SEQUENCE = packing.Capacity(tokens=2048, documents=2048, attention=2048**2)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences, and a checksum of their tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE.tokens)
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_sequences(slim, SEQUENCE)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of five or more letters that occur three times or more, with the spelling at least twice as common that they stand for."""
+    return spelling.group_spellings(docs, least_letters=5, least_count=3, times=2)
