@@ -89,39 +89,85 @@ REPORT_FILE = "_run_report.json"
 
 
 def save_report(report: RunReport, dst: str) -> None:
-    """Store the report beside the output (Spark readers skip files starting with `_`)."""
+    """Store the report with the output (Spark readers skip files starting with `_`)."""
     import json
 
+    fs, path = _report_path(dst)
+    with fs.open_output_stream(path) as out:
+        out.write(json.dumps(asdict(report)).encode())
+
+
+def _report_path(dst: str):
+    """In the output's folder, or beside an output that is one file."""
+    import os
+
+    import pyarrow.fs as pafs
+
     from pointsieve.sources.las import _fs
 
     fs, root = _fs(dst)
+    if fs.get_file_info(root).type == pafs.FileType.File:
+        return fs, f"{os.path.dirname(root)}/_{os.path.basename(root)}{REPORT_FILE}"
     fs.create_dir(root, recursive=True)
-    with fs.open_output_stream(f"{root}/{REPORT_FILE}") as out:
-        out.write(json.dumps(asdict(report)).encode())
+    return fs, f"{root}/{REPORT_FILE}"
 
 
 def load_report(dst: str) -> RunReport:
     import json
 
-    from pointsieve.sources.las import _fs
-
-    fs, root = _fs(dst)
-    with fs.open_input_stream(f"{root}/{REPORT_FILE}") as f:
+    fs, path = _report_path(dst)
+    with fs.open_input_stream(path) as f:
         return RunReport(**json.loads(f.read().decode()))
 
 
 def convert(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings | None = None, **writer_options) -> RunReport:
     """Copy the points of `src` (a file, or a folder read by extension) to `dst`, the sink chosen by its suffix.
 
-    From LAS to LAS every file keeps its version, point format, scale, offset,
-    record length, flags and variable length records. With `cleaning`, only
-    the points that pass are written.
+    One LAS file becomes one LAS file named `dst`, and a folder of them a
+    folder with a file for each, also for those without points. Without
+    `cleaning` they are copied byte for byte. With it, only the points that
+    pass are written, in input order; every file keeps its version, point
+    format, scale, offset, record length, flags and the records before and
+    behind its points.
     """
     from pointsieve.sources.auto import list_point_files, read_points
-    from pointsieve.sources.las import catalog
+    from pointsieve.sources.las import catalog, read_las
+    from pointsieve.sources.las_files import copy_las, is_file
     from pointsieve.sources.sinks import sink_format
 
     files = list_point_files(src)
     if set(files) == {"las"} and sink_format(dst) == "las":
+        if cleaning is None and not writer_options:
+            copy_las(spark, src, dst)
+            report = RunReport(**read_las(spark, dst, columns=["X", "Y", "Z"]).agg(*report_metrics()).first().asDict())
+            save_report(report, dst)
+            return report
         writer_options.setdefault("settings", catalog(spark, sorted(files["las"])))
+        writer_options.update(every_file=True, one_file=is_file(src))
     return run_job(read_points(spark, src), dst, cleaning or CleanSettings(), unique_keys=True, **writer_options)
+
+
+def clean_archive(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings) -> DataFrame:
+    """Clean the readable LAS files of a folder together, and set the others aside with a reason.
+
+    Returns (file_id, path, status, kept) for every file: `status` is ok or why
+    the file was set aside (see `check_files`), `kept` the points written for
+    it. Every ok file gets its cleaned file under `dst`, with its own settings
+    and each point's record number. The files set aside are also listed in
+    `dst/_set_aside`, as Parquet. Removing them from `src` changes nothing else.
+    """
+    from pointsieve.session import run_dir
+    from pointsieve.sources.las import catalog, read_las
+    from pointsieve.sources.las_files import check_files
+
+    listing = run_dir(spark, "archive-files")
+    check_files(spark, src).write.parquet(listing)
+    files = spark.read.parquet(listing)
+    good = [r.path for r in files.where("status = 'ok'").select("path").orderBy("path").toLocalIterator()]
+    kept = files.select("file_id", F.lit(None).cast("long").alias("kept")).limit(0)
+    if good:
+        run_job(read_las(spark, good), dst, cleaning, format="las", unique_keys=True, settings=catalog(spark, good),
+                keep_index=True, every_file=True)
+        kept = check_files(spark, dst).select("file_id", F.col("points").alias("kept"))
+    files.where("status != 'ok'").select("file_id", "path", "status").write.parquet(f"{dst}/_set_aside")
+    return files.join(kept, "file_id", "left").select("file_id", "path", "status", "kept")

@@ -42,7 +42,6 @@ from pointsieve.sources.las_format import (
     LasError,
     LasHeader,
     Vlr,
-    _text,
     decode_records,
     encode_records,
     header_bytes,
@@ -51,6 +50,10 @@ from pointsieve.sources.las_format import (
 
 FORMAT_NAME = "pointsieve_las"
 _HEADER_PROBE = 64 * 1024
+#: Bytes before the payload of a record behind the points.
+EXTENDED_HEADER_SIZE = 60
+#: Bytes held at a time while a file is copied.
+COPY_BYTES = 16 * 1024 * 1024
 _NAME = re.compile(r"^(\d+)\.las$", re.IGNORECASE)
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
 #: A small file counts as this many bytes when files are shared out among tasks.
@@ -67,8 +70,11 @@ def _fs(path: str):
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
-def list_las(path: str) -> list[tuple[str, int]]:
-    """(path, size) of every .las file under `path` (a file or a folder), sorted by path."""
+def list_las(path: str, compressed: bool = False) -> list[tuple[str, int]]:
+    """(path, size) of every .las file under `path` (a file or a folder), sorted by path.
+
+    A .laz file raises, or is listed with `compressed`.
+    """
     import pyarrow.fs as pafs
 
     fs, root = _fs(path)
@@ -80,9 +86,11 @@ def list_las(path: str) -> list[tuple[str, int]]:
     out = []
     for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
         name = os.path.basename(f.path)
-        if f.type == pafs.FileType.File and name.lower().endswith(".laz") and not name.startswith(("_", ".")):
-            raise LasError(f"{f.path}: compressed (LAZ) point data is not supported")
-        if f.type == pafs.FileType.File and name.lower().endswith(".las") and not name.startswith(("_", ".")):
+        if f.type != pafs.FileType.File or name.startswith(("_", ".")):
+            continue
+        if name.lower().endswith(".laz") and not compressed:
+            raise LasError(f"{f.path}: compressed (LAZ) point data is not supported", "compressed")
+        if name.lower().endswith((".las", ".laz")):
             out.append((f.path, f.size))
     return sorted(out)
 
@@ -98,23 +106,31 @@ def read_header(path: str, size: int, fs=None) -> LasHeader:
     return h
 
 
-def extended_records(path: str, h: LasHeader, fs) -> list[Vlr]:
-    """Records that LAS 1.4 keeps behind the points, where they fit an ordinary record.
-
-    Larger ones hold waveforms or indexes of the file itself, which do not describe other points.
-    """
+def extended_ranges(path: str, h: LasHeader, fs) -> list[tuple[int, int]]:
+    """(start, payload length) of every record that LAS 1.4 keeps behind the points."""
     start, count = h.extended
     out = []
     with fs.open_input_file(path) as f:
         for _ in range(count):
             f.seek(start)
-            _, user, record, length, description = struct.unpack("<H16sHQ32s", f.read(60))
-            if length < 1 << 16:
-                out.append(Vlr(_text(user), record, _text(description), f.read(length)))
-            start += 60 + length
+            head = f.read(EXTENDED_HEADER_SIZE)
+            if len(head) < EXTENDED_HEADER_SIZE:
+                raise LasError(f"{path}: ends before its last record", "truncated")
+            length = struct.unpack_from("<Q", head, 20)[0]
+            out.append((start, length))
+            start += EXTENDED_HEADER_SIZE + length
     return out
 
 
+def copy_bytes(f, out, size: int | None = None) -> None:
+    """Stream `size` bytes, or all that are left, from one open file to another."""
+    while size != 0 and (data := f.read(min(COPY_BYTES, size or COPY_BYTES))):
+        out.write(data)
+        size = None if size is None else size - len(data)
+    if size:
+        raise LasError("a file ended while it was copied", "truncated")
+
+
 def numbered_files(path: str | list[str], file_id: str = "name") -> list[tuple[str, int, int]]:
     """(path, size, file id) of every LAS file, sorted by path.
 
@@ -329,42 +345,74 @@ class _LasWriter(DataSourceArrowWriter):
         """Nothing is in place yet; `write_las` removes what the job left."""
 
 
-def publish_file(target: str, parts: list[str]) -> None:
-    """Put one LAS file in place from its parts in record order; doing so again changes nothing."""
+def publish_file(target: str, parts: list[str], source: str | None = None, empty: LasHeader | None = None) -> None:
+    """Put one LAS file in place from its parts in record order; doing so again changes nothing.
+
+    The records behind the points of the file `source` follow the new file's
+    points, streamed at any size. Without parts, the file has the header `empty` and no points.
+    """
     import pyarrow.fs as pafs
 
     fs, target = _fs(target)
-    whole = _fs(parts[0])[1]
-    if len(parts) > 1:
-        heads = [read_header(p, fs.get_file_info(_fs(p)[1]).size, fs) for p in parts]
-        h, bounds = heads[0], np.array([x.bounds for x in heads])
+    parts = [_fs(p)[1] for p in parts]
+    if parts and fs.get_file_info(parts[0]).type == pafs.FileType.NotFound and fs.get_file_info(target).type == pafs.FileType.File:
+        return  # an earlier attempt has moved it
+    behind, source_size = [], 0
+    if source:
+        origin, source = _fs(source)
+        source_size = origin.get_file_info(source).size
+        behind = extended_ranges(source, read_header(source, source_size, origin), origin)
+    whole = parts[0] if parts else f"{os.path.dirname(target)}/_{os.path.basename(target)}"
+    if len(parts) != 1 or behind:
+        heads = [read_header(p, fs.get_file_info(p).size, fs) for p in parts]
+        h = heads[0] if heads else empty
+        if heads:
+            bounds = np.array([x.bounds for x in heads])
+            h.returns = tuple(sum(r) for r in zip(*(x.returns for x in heads)))
+            h.bounds = tuple(np.where(np.arange(6) % 2, bounds.max(axis=0), bounds.min(axis=0)).tolist())
+        starts = [x.offset_to_points for x in heads]
         h.point_count = sum(x.point_count for x in heads)
-        h.returns = tuple(sum(r) for r in zip(*(x.returns for x in heads)))
-        h.bounds = tuple(np.where(np.arange(6) % 2, bounds.max(axis=0), bounds.min(axis=0)).tolist())
+        h.extended = (0, len(behind))
         whole = f"{whole}-{uuid.uuid4().hex[:8]}"
         with fs.open_output_stream(whole) as out:
             out.write(header_bytes(h))
-            for p, head in zip(parts, heads):
-                with fs.open_input_file(_fs(p)[1]) as f:
-                    f.seek(head.offset_to_points)
-                    while data := f.read(16 * 1024 * 1024):
-                        out.write(data)
-    elif fs.get_file_info(whole).type == pafs.FileType.NotFound and fs.get_file_info(target).type == pafs.FileType.File:
-        return  # an earlier attempt has moved it
+            for p, start in zip(parts, starts):
+                with fs.open_input_file(p) as f:
+                    f.seek(start)
+                    copy_bytes(f, out)
+            if behind:
+                with origin.open_input_file(source) as f:
+                    for start, length in behind:
+                        f.seek(start)
+                        copy_bytes(f, out, EXTENDED_HEADER_SIZE + length)
     fs.move(whole, target)
 
 
-def publish(spark: SparkSession, path: str, temp: str) -> None:
-    """Put every file of a finished write in place, each by one task."""
+def publish(spark: SparkSession, path: str, temp: str, options: dict | None = None, target: str | None = None,
+            every_file: bool = False) -> None:
+    """Put every file of a finished write in place, each by one task.
+
+    With `every_file`, keys that have settings but no points get a file too.
+    `target` is the place of the only file, instead of a numbered name under `path`.
+    """
+    settings = (options or {}).get("settings")
 
     def run(batches):
+        writer = _LasWriter({"path": path, **(options or {})})
         for pdf in batches:
+            known = _settings_lookup(settings, [int(k) for k in pdf["key"]])
             for key, parts in zip(pdf["key"], pdf["parts"]):
-                publish_file(f"{path}/{key:020d}.las", [p["part"] for p in parts])
+                own = known.get(key)
+                publish_file(target or f"{path}/{key:020d}.las", [p["part"] for p in parts] if parts is not None else [],
+                             own and own["source"], writer._header_for(key, known))
             yield pdf[["key"]]
 
     parts = F.sort_array(F.collect_list(F.struct("first_idx", "part"))).alias("parts")
     files = spark.read.parquet(f"{temp}/parts.parquet").groupBy("key").agg(parts)
+    if every_file and settings:
+        files = files.join(spark.read.parquet(settings).select("key").distinct(), "key", "full")
+    if target and files.count() > 1:
+        raise ValueError("points of several files cannot become one file; give them one key and an order first")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files.repartition(tasks).mapInPandas(run, "key long").write.format("noop").mode("overwrite").save()
 
@@ -376,7 +424,14 @@ def _clean_up(path: str, temp: str) -> None:
     fs, folder = _fs(temp)
     if fs.get_file_info(folder).type == pafs.FileType.Directory:
         fs.delete_dir(folder)
-    root = _fs(f"{path}/_temporary")[1]
+    _remove_if_empty(f"{path}/_temporary")
+
+
+def _remove_if_empty(path: str) -> None:
+    """Remove a folder that this module made, once nothing is left in it."""
+    import pyarrow.fs as pafs
+
+    fs, root = _fs(path)
     if fs.get_file_info(root).type == pafs.FileType.Directory and not fs.get_file_info(pafs.FileSelector(root)):
         fs.delete_dir(root)
 
@@ -458,6 +513,7 @@ def read_las(
 SETTINGS_COLUMNS = [
     "key", "version_minor", "point_format", "record_length", "scale_x", "scale_y", "scale_z",
     "offset_x", "offset_y", "offset_z", "vlrs", "system_id", "creation_day", "creation_year", "global_encoding",
+    "source",
 ]
 
 
@@ -483,9 +539,13 @@ def write_las(
     partitions: int | None = None,
     before_write=None,
     keep_index: bool = False,
+    every_file: bool = False,
+    one_file: bool = False,
 ) -> None:
     """Write a point table as LAS: one file per value of `key`, records in point_idx order.
 
+    With `one_file`, `path` is the name of the file itself, and all points must have the same key.
+
     Header settings come from `settings` (one row per key with the columns of
     SETTINGS_COLUMNS, e.g. derived from a file catalog), or else from the
     arguments, whose defaults are LAS 1.2, point format 3, scale 0.01 and
@@ -496,6 +556,10 @@ def write_las(
     file still tells each point's record number in its source; the reader
     returns it as point_idx.
 
+    Records behind the points are copied from the file that the settings name
+    as `source`. With `every_file`, a key with settings but no points still
+    gets its file.
+
     A file of more than `max_records_per_part` records is encoded by several
     tasks and then joined. Existing LAS files under `path` are refused.
     """
@@ -503,6 +567,9 @@ def write_las(
     register(spark)
     refuse_existing(path)
     job = uuid.uuid4().hex[:12]
+    target = path if one_file else None
+    if one_file:
+        path = f"{os.path.dirname(path)}/_{os.path.basename(path)}-{job}"
     w = df.select(*[c for c in POINT_COLUMNS if c in df.columns], *([key] if key not in POINT_COLUMNS else []))
     # Without an explicit count, adaptive execution sizes (and coalesces) the write tasks.
     lead = [partitions] if partitions else []
@@ -532,23 +599,25 @@ def write_las(
             opts["settings"] = f"{temp}/settings"
             settings.select(*SETTINGS_COLUMNS).sortWithinPartitions("key").write.parquet(opts["settings"])
         w.write.format(FORMAT_NAME).mode("append").options(**opts).save()
-        publish(spark, path, temp)
+        publish(spark, path, temp, opts, target, every_file)
     finally:
         _clean_up(path, temp)
+        if one_file:
+            _remove_if_empty(path)
 
 
 SETTINGS_SCHEMA = (
     "key bigint, version_minor int, point_format int, record_length int, scale_x double, scale_y double, "
     "scale_z double, offset_x double, offset_y double, offset_z double, "
     "vlrs array<struct<user_id string, record_id int, description string, payload binary>>, "
-    "system_id string, creation_day int, creation_year int, global_encoding int"
+    "system_id string, creation_day int, creation_year int, global_encoding int, source string"
 )
 
 
 def catalog(spark: SparkSession, path: str | list[str], file_id: str = "name") -> DataFrame:
     """Header settings of every LAS file under `path`, keyed by file id, as `write_las` takes them.
 
-    Tasks read the headers, with the records behind the points that LAS 1.4 allows.
+    Tasks read the headers. `source` names a file whose records behind the points the writer is to copy.
     """
     import pandas as pd
 
@@ -564,9 +633,9 @@ def catalog(spark: SparkSession, path: str | list[str], file_id: str = "name") -
                 h = read_header(p, int(size), fs)
                 vlrs = [v for v in h.vlrs if not (v.user_id == "LASF_Spec" and v.record_id == 4 and h.index_dimension)]
                 vlrs = [{"user_id": v.user_id, "record_id": v.record_id, "description": v.description, "payload": v.payload}
-                        for v in vlrs + extended_records(p, h, fs)]
+                        for v in vlrs]
                 rows.append((key, h.version_minor, h.point_format, h.record_length - (8 if h.index_dimension else 0), *h.scale,
-                             *h.offset, vlrs, h.system_id, h.creation_day, h.creation_year, h.global_encoding))
+                             *h.offset, vlrs, h.system_id, h.creation_day, h.creation_year, h.global_encoding, p if h.extended[1] else None))
             yield pd.DataFrame(rows, columns=SETTINGS_COLUMNS)
 
     files = spark.createDataFrame(numbered_files(path, file_id), "path string, size long, key long")
@@ -585,4 +654,5 @@ def settings_from_catalog(files: DataFrame, version_minor: int | None = None) ->
         F.col("creation_day").cast("int").alias("creation_day"),
         F.col("creation_year").cast("int").alias("creation_year"),
         F.lit(1).alias("global_encoding"),
+        F.lit(None).cast("string").alias("source"),
     )

@@ -29,7 +29,11 @@ _U64 = 7
 
 
 class LasError(ValueError):
-    """A LAS file that cannot be read: bad signature, compression, short file, bad header."""
+    """A LAS file that cannot be read. `reason` is signature, compressed, truncated or header."""
+
+    def __init__(self, message: str, reason: str = "header"):
+        super().__init__(message)
+        self.reason = reason
 
 
 @dataclass
@@ -112,8 +116,10 @@ def _text(b: bytes) -> str:
 
 def parse_header(data: bytes, file_size: int, path: str = "") -> LasHeader:
     """Parse and check a header (and its VLRs) from the first bytes of a file."""
-    if len(data) < 227 or data[:4] != SIGNATURE:
-        raise LasError(f"{path}: not a LAS file (bad signature)")
+    if data[:4] != SIGNATURE:
+        raise LasError(f"{path}: not a LAS file (bad signature)", "signature")
+    if len(data) < HEADER_SIZE_BY_VERSION[2]:
+        raise LasError(f"{path}: file ends within its header", "truncated")
     h = LasHeader()
     h.source_id, h.global_encoding = struct.unpack_from("<HH", data, 4)
     h.version_major, h.version_minor = data[24], data[25]
@@ -123,7 +129,7 @@ def parse_header(data: bytes, file_size: int, path: str = "") -> LasHeader:
     h.header_size, h.offset_to_points, n_vlrs = struct.unpack_from("<HII", data, 94)
     h.raw_format, h.record_length = struct.unpack_from("<BH", data, 104)
     if h.raw_format & COMPRESSED_BIT:
-        raise LasError(f"{path}: compressed (LAZ) point data is not supported")
+        raise LasError(f"{path}: compressed (LAZ) point data is not supported", "compressed")
     h.point_format = h.raw_format
     if h.point_format >= len(BASE_RECORD_LENGTH):
         raise LasError(f"{path}: unknown point format {h.point_format}")
@@ -156,7 +162,7 @@ def parse_header(data: bytes, file_size: int, path: str = "") -> LasHeader:
                 h.index_dimension = h.record_length - BASE_RECORD_LENGTH[h.point_format] >= 8
     need = h.offset_to_points + h.point_count * h.record_length
     if file_size < need:
-        raise LasError(f"{path}: file is shorter ({file_size} bytes) than its header promises ({need})")
+        raise LasError(f"{path}: file is shorter ({file_size} bytes) than its header promises ({need})", "truncated")
     return h
 
 
@@ -170,7 +176,7 @@ KEPT_FLAGS = 0b11001
 
 
 def header_bytes(h: LasHeader) -> bytes:
-    """Encode a header and its VLRs; offset_to_points is derived from them."""
+    """Encode a header and its VLRs. The places of the points and of the records behind them are derived."""
     size = HEADER_SIZE_BY_VERSION[h.version_minor]
     vlr_bytes = b"".join(
         struct.pack("<H16sHH", 0, _fixed(v.user_id, 16), v.record_id, len(v.payload))
@@ -197,7 +203,8 @@ def header_bytes(h: LasHeader) -> bytes:
     if h.version_minor >= 3:
         struct.pack_into("<Q", out, 227, 0)
     if h.version_minor >= 4:
-        struct.pack_into("<QIQ15Q", out, 235, 0, 0, h.point_count, *returns)
+        behind = offset + h.point_count * h.record_length if h.extended[1] else 0
+        struct.pack_into("<QIQ15Q", out, 235, behind, h.extended[1], h.point_count, *returns)
     return bytes(out) + vlr_bytes
 
 

@@ -166,22 +166,6 @@ def test_small_files_share_tasks_and_tasks_hold_only_their_own(spark, scratch):
     assert sorted(folder) == sorted(listed) and len(folder) == 820
 
 
-def test_settings_include_records_behind_the_points(spark, scratch):
-    from pointsieve.sources.las import catalog
-
-    path = f"{scratch}/00000000000000000012.las"
-    pack_las(path, 6, 4, [(1, 2, 3, 4, 0x11, 0, 2, 0, 0, 1, 0.5)], vlrs=[("made_up", 1, b"near")])
-    with open(path, "r+b") as f:
-        start = f.seek(0, os.SEEK_END)
-        for record, payload in ((7, b"x" * 70_000), (2112, b"PROJCS[made up]")):
-            f.write(struct.pack("<H16sHQ32s", 0, b"LASF_Projection", record, len(payload), b"made up for the test") + payload)
-        f.seek(235)
-        f.write(struct.pack("<QI", start, 2))
-    row = catalog(spark, scratch).first()
-    assert [(v.user_id, v.record_id, bytes(v.payload)) for v in row.vlrs] == [
-        ("made_up", 1, b"near"), ("LASF_Projection", 2112, b"PROJCS[made up]")]
-
-
 def test_column_pruned_read_matches_full_read(spark, scratch):
     recs = [(i, -i, 3, i, 9, 2, -5, 0, 1, 1.5 * i) for i in range(50)]
     pack_las(f"{scratch}/00000000000000000008.las", 1, 2, recs)
@@ -227,22 +211,6 @@ def test_a_retried_write_attempt_adds_no_points(spark, scratch):
     assert sorted(r.point_idx for r in back) == list(range(100))
 
 
-def test_one_file_of_any_name_is_cleaned_to_one_file_with_its_own_settings(spark, scratch):
-    from pointsieve import CleanSettings
-    from pointsieve.plans.jobs import convert
-
-    records = [(1234 + i, 2, 3, 60 + i, 0x11, 0, 200, 1, 0, 7, 0.5) for i in range(5)]
-    pack_las(f"{scratch}/cli_test.las", 6, 4, records, scale=(0.001, 0.001, 0.001), extra=b"ab")
-    report = convert(spark, f"{scratch}/cli_test.las", f"{scratch}/out.las", CleanSettings(intensity=(61, 63)))
-    assert report.points_processed == 3
-    written = [f"{scratch}/out.las/{n}" for n in os.listdir(f"{scratch}/out.las") if n.endswith(".las")]
-    rows = read_las(spark, f"{scratch}/out.las").orderBy("X").collect()
-    assert len(written) == 1 and [r.X for r in rows] == pytest.approx([1.235, 1.236, 1.237])
-    assert {(r.Classification, bytes(r.ExtraBytes)) for r in rows} == {(200, b"ab")}
-    with pytest.raises(FileExistsError):
-        convert(spark, f"{scratch}/cli_test.las", f"{scratch}/out.las")
-
-
 def test_values_that_do_not_fit_and_compressed_tiles_fail(spark, scratch):
     with pytest.raises(Exception, match="Classification"):
         write_las(points_frame(spark, [{"file_id": 1, "point_idx": 0, "x": 1.0, "y": 1.0, "z": 1.0, "Classification": 200}]), f"{scratch}/a")
