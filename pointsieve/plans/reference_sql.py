@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pointsieve.plans import archive, octree_runs, reports, runs, sink_runs
+from pointsieve.plans import archive, flight_runs, octree_runs, reports, runs, sink_runs
 
 ALL = {
     "clean_flagship": runs.CLEAN_FLAGSHIP_SQL,
@@ -39,5 +39,7 @@ ALL = {
     "intensity_bit_depth": reports.INTENSITY_BIT_DEPTH_SQL,
     "return_number_anomalies": reports.RETURN_NUMBER_ANOMALIES_SQL,
     "scan_angle_outliers": reports.SCAN_ANGLE_OUTLIERS_SQL,
+    "remove_isolated_points": flight_runs.REMOVE_ISOLATED_POINTS_SQL,
+    "repair_scan_colours": flight_runs.REPAIR_SCAN_COLOURS_SQL,
     "octree_lod_counts": octree_runs.OCTREE_LOD_COUNTS_SQL,
 }
