@@ -181,7 +181,7 @@ def pack_sequences(pieces: DataFrame, capacity: Capacity, *, length_col: str = "
     if wrong:
         raise ValueError(f"{wrong} pieces have no length from 1 to {most}")
     shares = max(1, round(rows / PIECES_AT_ONCE))
-    schema = StructType(slim.schema.fields).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType([*slim.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -21,7 +21,7 @@ LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 #: Words that share all but one stretch of about this many letters are compared; long words have at most MOST_STRETCHES.
 STRETCH, MOST_STRETCHES = 4, 8
 #: Letters compared at once in a task.
-LETTERS_AT_ONCE = 1 << 21
+LETTERS_AT_ONCE = 1 << 19
 
 
 def count_words(docs: DataFrame, *, text_col: str = "text", letters: str = LETTERS) -> DataFrame:
