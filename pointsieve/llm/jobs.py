@@ -99,7 +99,7 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents to train on, with sources as even as the repetition limit allows."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_words"))
     mixed = mixing.mix_sources(docs, repeats=MOST_REPEATS, tokens=F.col("n_words"))
-    return mixed.select("doc_id", "source", "mix_epoch", "mix_turn", "mix_tokens")
+    return mixed.select("doc_id", "source", "mix_place", "mix_epoch", "mix_tokens")
 
 
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

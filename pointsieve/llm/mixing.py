@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from pointsieve.llm.stored import stored
 
-#: Blocks that each source is cut into; an epoch reads them in an order of its own.
+#: Blocks that each source is cut into; an epoch reads them in an order of its own. A power of two.
 BLOCKS = 1024
 #: Exponents tried in one pass over the sources, and passes.
 TRIED, PASSES = 15, 5
+#: From this exponent on, only the largest sources are left.
+STEEPEST = 4096.0
 
 
 class Mix(NamedTuple):
@@ -30,29 +32,26 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def evaluate(shares: DataFrame, exponents: list[float], size: float) -> list[Mix]:
-    """Sums over all sources (column `share`) for several exponents at once; `size` is budget / tokens there are."""
-    log, aggregates = F.log("share"), []
+def weight(exponent: float) -> Column:
+    """A source's weight before it is normalised: its `size` against the largest source, to the power of the exponent."""
+    return F.exp(F.log("size") * exponent)
+
+
+def evaluate(sources: DataFrame, exponents: list[float], budget: float) -> list[Mix]:
+    """Sums over all sources (columns `size` and `tokens`) for several exponents at once."""
+    aggregates = []
     for x in exponents:
-        power = F.exp(log * x)
-        aggregates += [F.sum(power), F.sum(power * log) * x, F.max(F.exp(log * (x - 1)))]
-    sums = shares.agg(*aggregates).first()
-    return [Mix(x, z, math.log(z) - xlog / z, size * most / z)
+        aggregates += [F.sum(weight(x)), F.sum(weight(x) * F.log("size")) * x, F.max(weight(x) / F.col("tokens"))]
+    sums = sources.agg(*aggregates).first()
+    return [Mix(x, z, math.log(z) - xlog / z, budget * most / z)
             for x, z, xlog, most in zip(exponents, sums[::3], sums[1::3], sums[2::3])]
 
 
-def find_exponent(shares: DataFrame, size: float, repeats: float | None, entropy: float | None) -> Mix:
-    """The flattest mixture between even weights (exponent 0) and the sources' own shares (1) within the limit.
-
-    Entropy falls and repetition falls as the exponent grows, so the interval
-    that holds the limit is cut until it is found: the smallest exponent whose
-    repetitions stay within `repeats` and whose entropy is at most `entropy`.
-    If even the own shares are beyond the limit, they are taken.
-    """
-    fits = lambda m: (repeats is None or m.repeats <= repeats) and (entropy is None or m.entropy <= entropy)
-    low, high, best = 0.0, 1.0, None
+def least_exponent(sources: DataFrame, budget: float, high: float, fits) -> Mix:
+    """The smallest exponent up to `high` that fits, if all beyond it fit as well; its interval is cut until it is found."""
+    low, best = 0.0, None
     for _ in range(PASSES):
-        tried = evaluate(shares, [low + (high - low) * i / TRIED for i in range(TRIED + 1)], size)
+        tried = evaluate(sources, [low + (high - low) * i / TRIED for i in range(TRIED + 1)], budget)
         at = next((i for i, m in enumerate(tried) if fits(m)), TRIED)
         best, low, high = tried[at], tried[max(at - 1, 0)].exponent, tried[at].exponent
         if at == 0:
@@ -60,18 +59,46 @@ def find_exponent(shares: DataFrame, size: float, repeats: float | None, entropy
     return best
 
 
+def find_exponent(sources: DataFrame, budget: float, repeats: float | None, entropy: float | None) -> Mix:
+    """The flattest mixture within the limits; ValueError if there is none.
+
+    Exponent 0 gives every source the same weight, 1 its own share, and larger
+    ones favour the large sources more and more. Entropy falls all the way.
+    Repetitions fall up to 1, where every source is read equally often, and
+    grow beyond. So the smallest exponents that meet each limit are looked
+    for, and the larger of the two must meet both.
+    """
+    slack = 1e-9
+    few = lambda m: repeats is None or m.repeats <= repeats * (1 + slack)
+    low = lambda m: entropy is None or m.entropy <= entropy + slack
+    found = [least_exponent(sources, budget, 1.0, few)]
+    if entropy is not None:
+        steps = evaluate(sources, [2.0**i for i in range(int(math.log2(STEEPEST)) + 1)], budget)
+        high = next((m.exponent for m in steps if low(m)), STEEPEST)
+        found.append(least_exponent(sources, budget, high, low))
+    best = max(found)
+    if not (few(best) and low(best)):
+        raise ValueError(f"no mixture of these sources stays within {repeats} readings and an entropy of {entropy}: "
+                         f"the nearest has {best.repeats:.3g} readings and an entropy of {best.entropy:.3g}")
+    return best
+
+
 def mix_sources(docs: DataFrame, *, repeats: float | None = None, entropy: float | None = None, budget: int | None = None,
                 seed: int = 0, id_col: str = "doc_id", source_col: str = "source", tokens: Column | None = None) -> DataFrame:
-    """The rows to train on, once for each time they are read, with `mix_epoch`, `mix_turn` and `mix_tokens`.
+    """The rows to train on, once for each time they are read, with `mix_place`, `mix_epoch` and `mix_tokens`.
 
     A source's weight is its share of all tokens to the power of an exponent,
-    which is the flattest one within `repeats` (readings of any source) and
-    `entropy` (natural log); with neither, every source weighs the same. Each
+    which is the smallest one within `repeats` (readings of any source) and
+    `entropy` (natural log); with neither, every source weighs the same. If no
+    exponent meets the limits, ValueError says what the nearest one gives. Each
     source is read until its part of the `budget` is met (default: the tokens
-    there are): whole epochs, then the beginning of one more. An epoch orders
-    the source's blocks anew and the documents within a block; sorting by
-    epoch and turn gives a shuffled training order. A source never exceeds
-    its part, and misses it by less than the document that no longer fits.
+    there are): whole epochs, then the beginning of one more. A source never
+    exceeds its part, and misses it by less than the document that no longer fits.
+
+    Sorting by `mix_place` gives the training order. It runs from 0 to 1 through
+    each source's whole part at once, so the weights hold in every stretch of the
+    order. An epoch reads the source's blocks in a new order, and the documents
+    of a block too.
 
     `tokens` gives a row's length (default: words of `text`). A null source is
     a source of its own; a document without tokens costs nothing. All columns
@@ -80,36 +107,45 @@ def mix_sources(docs: DataFrame, *, repeats: float | None = None, entropy: float
     """
     length = F.coalesce(tokens if tokens is not None else word_count(F.col("text")), F.lit(0)).cast("long")
     key = F.concat_ws(":", F.col(source_col).isNull().cast("string"), F.col(source_col).cast("string"))
-    slim = stored(docs.select(key.alias("_source"), F.col(id_col).cast("string").alias("_id"), length.alias("_tokens")), "lengths")
-    sizes = stored(slim.groupBy("_source").agg(F.sum("_tokens").alias("_all")).where("_all > 0"), "sources")
-    total = sizes.agg(F.sum("_all")).first()[0]
-    replaced = docs.drop("mix_epoch", "mix_turn", "mix_tokens")
+    kept = [c for c in docs.columns if c not in ("mix_place", "mix_epoch", "mix_tokens")]
+    needed = [key.alias("source"), F.col(id_col).cast("string").alias("id"), length.alias("tokens")]
+    slim = stored(docs.select(*needed), "lengths")
+    sizes = stored(slim.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "sources")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), *needed)
+    total, largest = sizes.agg(F.sum("tokens"), F.max("tokens")).first()
     if not total:
-        return replaced.limit(0).select("*", F.lit(0).alias("mix_epoch"), F.lit(0).cast("long").alias("mix_turn"), length.alias("mix_tokens"))
-    shares = sizes.withColumn("share", F.col("_all") / F.lit(total))
+        return rows.limit(0).select("doc.*", F.lit(0.0).alias("mix_place"), F.lit(0).alias("mix_epoch"), F.col("tokens").alias("mix_tokens"))
+    sources = sizes.withColumn("size", F.col("tokens") / F.lit(largest))
     budget = total if budget is None else budget
-    mix = find_exponent(shares, budget / total, repeats, entropy)
-    part = F.lit(float(budget)) * F.exp(F.log("share") * mix.exponent) / F.lit(mix.total)
-    plan = shares.withColumn("_part", F.floor(part + 1e-6)).select(
-        "_source", F.floor(F.col("_part") / F.col("_all")).cast("int").alias("_full"), (F.col("_part") % F.col("_all")).alias("_rest"))
-
-    turn = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(BLOCKS)))
-    place = lambda epoch: F.xxhash64(epoch, "_id", F.lit(seed))
-    last = slim.join(plan, "_source").withColumns({"_turn": turn(F.col("_full")), "_place": place(F.col("_full"))})
-    by_turn = Window.partitionBy("_source").orderBy("_turn")
-    blocks = last.groupBy("_source", "_turn", "_rest").agg(F.sum("_tokens").alias("_size"))
-    blocks = blocks.withColumn("_upto", F.sum("_size").over(by_turn)).where(F.col("_upto") > F.col("_rest"))
-    cut = blocks.groupBy("_source").agg(F.min_by(F.struct("_turn", (F.col("_rest") - F.col("_upto") + F.col("_size")).alias("_left")), "_turn").alias("_cut"))
-    cut = cut.select("_source", "_cut.*")
-    inside = last.join(cut, ["_source", "_turn"]).groupBy("_source", "_turn", "_left", "_place").agg(F.sum("_tokens").alias("_size"))
-    by_place = Window.partitionBy("_source").orderBy("_place")
-    inside = inside.withColumn("_upto", F.sum("_size").over(by_place)).where(F.col("_upto") > F.col("_left"))
-    ends = inside.groupBy("_source", "_turn").agg(F.min("_place").alias("_end")).withColumnRenamed("_turn", "_stop")
-    plan = stored(plan.join(ends, "_source", "left"), "plan")
-
-    rows = replaced.withColumns({"_source": key, "_id": F.col(id_col).cast("string"), "mix_tokens": length}).join(plan, "_source")
-    rows = rows.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_full"))))
-    rows = rows.withColumns({"mix_turn": turn(F.col("mix_epoch")), "_place": place(F.col("mix_epoch"))})
-    before = (F.col("mix_turn") < F.col("_stop")) | ((F.col("mix_turn") == F.col("_stop")) & (F.col("_place") < F.col("_end")))
-    rows = rows.where((F.col("mix_epoch") < F.col("_full")) | before)
-    return rows.select(*[F.col(f"`{c}`") for c in replaced.columns], "mix_epoch", "mix_turn", "mix_tokens")
+    mix = find_exponent(sources, budget, repeats, entropy)
+    sources = sources.withColumn("part", F.floor(F.lit(float(budget)) * weight(mix.exponent) / F.lit(mix.total) + 1e-6))
+    plan = sources.select("source", (F.col("part") / F.col("tokens")).alias("epochs"), F.floor(F.col("part") / F.col("tokens")).cast("int").alias("full"),
+                          (F.col("part") % F.col("tokens")).alias("rest"))
+
+    def turn(epoch: Column) -> Column:
+        """When the row's block is read: a permutation of the blocks for each source and epoch."""
+        block = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(BLOCKS))
+        mixed = [F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "source", epoch), F.lit(BLOCKS)) for i in range(3)]
+        return F.pmod(block.bitwiseXOR(mixed[0]) * (mixed[1].bitwiseOR(F.lit(1))) + mixed[2], F.lit(BLOCKS))
+
+    place = lambda epoch: F.xxhash64(epoch, "id", F.lit(seed))
+    last = slim.join(plan, "source").withColumns({"turn": turn(F.col("full")), "place": place(F.col("full"))})
+    by_turn = Window.partitionBy("source").orderBy("turn")
+    blocks = last.groupBy("source", "turn", "rest").agg(F.sum("tokens").alias("size"))
+    blocks = blocks.withColumn("upto", F.sum("size").over(by_turn)).where(F.col("upto") > F.col("rest"))
+    cut = blocks.groupBy("source").agg(F.min_by(F.struct("turn", (F.col("rest") - F.col("upto") + F.col("size")).alias("left")), "turn").alias("cut"))
+    cut = cut.select("source", "cut.*")
+    inside = last.join(cut, ["source", "turn"]).groupBy("source", "turn", "left", "place").agg(F.sum("tokens").alias("size"))
+    by_place = Window.partitionBy("source").orderBy("place")
+    inside = inside.withColumn("upto", F.sum("size").over(by_place)).where(F.col("upto") > F.col("left"))
+    ends = inside.groupBy("source", "turn").agg(F.min("place").alias("end")).withColumnRenamed("turn", "stop")
+    plan = stored(plan.join(ends, "source", "left"), "plan")
+
+    rows = rows.join(plan, "source").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("full"))))
+    rows = rows.withColumns({"turn": turn(F.col("epoch")), "place": place(F.col("epoch"))})
+    before = (F.col("turn") < F.col("stop")) | ((F.col("turn") == F.col("stop")) & (F.col("place") < F.col("end")))
+    rows = rows.where((F.col("epoch") < F.col("full")) | before)
+    within = (F.col("turn") + F.col("place") / 2.0**64 + 0.5) / BLOCKS
+    part_read = (F.col("epoch") + within) / F.greatest("epochs", F.lit(1e-9))
+    return rows.select("doc.*", F.least(part_read, F.lit(1.0)).alias("mix_place"), F.col("epoch").alias("mix_epoch"),
+                       F.col("tokens").alias("mix_tokens"))

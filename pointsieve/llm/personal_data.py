@@ -43,28 +43,49 @@ CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 #: Access keys and digests, hexadecimal with a letter: with the formats above they are the entities that contexts are learned from.
 SEED = "^(?=[0-9]*+[A-Fa-f])(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
 FOUND = "identifier"
-#: Characters before a candidate in which its context is looked for.
-CONTEXT_CHARS = 48
+#: A candidate's context ends this many characters before it at most, and never within a word.
+CONTEXT_CHARS = 256
+#: Pieces of a text that are counted together; even, so that every run begins outside a match.
+RUN = 256
 SPANS = "array<struct<start:int,end:int,text:string,before:string>>"
 
 
+def once(value: Column, use) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap, with code-point positions and the text just before each.
 
     The matches are fenced off with a control character; the text is then cut
-    there, so that every second piece is a match.
+    there, so that every second piece is a match. Positions add up the lengths
+    of the pieces, first over runs of RUN pieces and then within each run: adding
+    to one list for the whole text would copy it for every match.
     """
     clean = F.when(text.contains(MARK), F.translate(text, MARK, "\x02")).otherwise(text)
     pieces = F.split(F.regexp_replace(clean, f"({pattern})", f"{MARK}$1{MARK}"), MARK, -1)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.lit("").alias("last"), F.array().cast(SPANS).alias("found"))
+    in_runs = lambda pieces: F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / RUN).cast("int")),
+                                         lambda i: F.slice(pieces, i * RUN + 1, F.lit(RUN)))
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"))
+    tail = lambda before, more: F.substring(F.concat(before, more), -CONTEXT_CHARS, CONTEXT_CHARS)
+
+    def skip(state: Column, run: Column) -> Column:
+        end = state["at"] + F.aggregate(run, F.lit(0), lambda total, piece: total + F.length(piece))
+        return F.struct(end.alias("at"), tail(state["last"], F.array_join(run, "")).alias("last"))
+
+    starts = lambda runs: F.aggregate(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(first),
+                                      lambda done, run: F.array_append(done, skip(F.element_at(done, -1), run)))
+    begin = lambda s: F.struct(s["at"].alias("at"), F.lit(False).alias("hit"), s["last"].alias("last"), F.array().cast(SPANS).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece)
         span = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("text"), state["last"].alias("before"))
-        return F.struct(end.alias("at"), (~state["hit"]).alias("hit"), F.substring(piece, -CONTEXT_CHARS, CONTEXT_CHARS).alias("last"),
+        return F.struct(end.alias("at"), (~state["hit"]).alias("hit"), tail(state["last"], piece).alias("last"),
                         F.when(state["hit"], F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    found = lambda runs: F.flatten(F.zip_with(runs, starts(runs), lambda run, s: F.aggregate(run, begin(s), step, lambda state: state["found"])))
+    return once(once(pieces, in_runs), found)
 
 
 def spans_of(text: Column, number: int) -> Column:
@@ -87,7 +108,8 @@ def contexts(before: Column) -> Column:
     Any other single word, such as "the", may stand before anything. Letters
     are lower-cased and digits 0; contexts that are not there are left out.
     """
-    plain = F.regexp_replace(F.regexp_replace(F.lower(before), "[0-9]", "0"), r"\s+", " ")
+    whole = F.when(F.length(before) == CONTEXT_CHARS, F.regexp_replace(before, r"^\S+", "")).otherwise(before)
+    plain = F.regexp_replace(F.regexp_replace(F.lower(whole), "[0-9]", "0"), r"\s+", " ")
     last = [F.regexp_extract(plain, pattern, 1) for pattern in (r"(?:^| )([^ ]+ [^ ]+ ?+)$", r"""(?:^| )([^ ]*[^\W0_][^ ]*[=:]["'`(\[{<]*+ ?+)$""")]
     return F.filter(F.array(*last), lambda words: words != "")
 
@@ -156,8 +178,9 @@ def mask_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     and texts without personal data stay as they are.
     """
     found = find_personal_data(docs, id_col=id_col, text_col=text_col, **limits).where(F.size("spans") > 0)
-    found = found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
-    text = F.col(text_col)
+    found = found.select(F.col(id_col).alias("id"), "text_key", "spans").dropDuplicates(["id", "text_key"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    text = F.col("doc")[text_col]
     names = F.array(*[F.lit(f"<{k.name}>") for k in KINDS], F.lit(f"<{FOUND}>"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -166,7 +189,7 @@ def mask_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         new = span["start"] >= state["at"]
         return F.struct(F.when(new, span["end"]).otherwise(state["at"]).alias("at"), F.when(new, more).otherwise(state["parts"]).alias("parts"))
 
-    masked = F.aggregate("_spans", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
-    result = F.when(F.col("_spans").isNull(), text).otherwise(masked)
-    return joined.select(*[(result.alias(c) if c == text_col else F.col(f"`{c}`")) for c in docs.columns])
+    masked = F.aggregate("spans", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
+    joined = rows.join(found, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_key")), "left")
+    result = F.when(F.col("spans").isNull(), text).otherwise(masked)
+    return joined.select(*[(result if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -50,13 +50,13 @@ class TopK:
         self.floor = np.full(len(queries), -np.inf)
         self.found = np.empty((3, 0), np.int64)
 
-    def add(self, ids: np.ndarray, vectors: np.ndarray) -> bool:
-        """Try vectors; False if no query could gain from them nor from any shorter ones."""
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Try vectors. Those that are too short for every query are left after a look at their length."""
         norms = np.linalg.norm(vectors, axis=1)
         slack = 1e-6 * (1 + self.norms * norms.max(initial=0))
         live = np.flatnonzero(self.norms * norms.max(initial=0) + slack >= self.floor)
         if not len(live):
-            return False
+            return
         turned = vectors @ self.rotation
         rests = np.linalg.norm(turned[:, self.lead :], axis=1)
         most = self.turned[live, : self.lead] @ turned[:, : self.lead].T + np.outer(self.rests[live], rests)
@@ -65,7 +65,6 @@ class TopK:
         scores = exact_products(self.queries[rows], vectors[columns])
         q, v = np.nonzero((scores >= self.floor[rows, None]) & (self.ids[rows, None] != ids[columns]))
         self.keep(np.array([rows[q], ids[columns[v]], scores[q, v]]))
-        return True
 
     def keep(self, more: np.ndarray) -> None:
         """Merge (query number, vector id, score) columns and raise the thresholds."""
@@ -89,9 +88,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, *, sca
     a null id, take no part; a shorter vector counts as ending in zeros.
     Rows that share an id are separate candidates, and queries that share one get their common best.
 
-    All vectors are sorted by descending length. Every task compares its range
-    with one block of queries at a time and stops where length alone rules out
-    the rest; before that, sums over the leading axes of a rotation, with a
+    All vectors are sorted by descending length, and the longest give the first
+    thresholds. Every task compares its vectors with one block of queries at a
+    time, passing over those that their length alone rules out, in whatever order Spark
+    reads the files. For the others, sums over the leading axes of a rotation, with a
     Cauchy-Schwarz bound on the remaining axes, leave few vectors to score.
     """
     spark = vectors.sparkSession
@@ -132,12 +132,12 @@ def _search(rows: DataFrame, best: TopK, dims: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import copy
 
-        mine, useful = copy.copy(start.value), True
+        mine = copy.copy(start.value)
         mine.floor = mine.floor.copy()
         for batch in batches:
-            for at in range(0, batch.num_rows if useful else 0, ROWS_AT_ONCE):
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                useful = useful and mine.add(part["id"].to_numpy(), matrix(part["vector"], dims))
+                mine.add(part["id"].to_numpy(), matrix(part["vector"], dims))
         q, v, s = mine.found
         yield pa.record_batch([pa.array(mine.ids[q]), pa.array(v), pa.array(s)], names=["query_id", "vec_id", "score"])
 

@@ -195,6 +195,17 @@ def test_personal_data_after_one_word(spark):
     assert alone == "key: <identifier>"
 
 
+def test_personal_data_after_another_identifier(spark):
+    rng = random.Random(6)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(20)]  # invented keys
+    long = "x" * 60
+    texts = [f"{f} ref{10000 + i} number {k}" for i, (f, k) in enumerate(zip(invented(20, 3), keys))]
+    texts += [f"the {long} word {k}" for k in keys]
+    texts += ["so ref12345 number QX99813 it was", f"so {long} word QX99814", f"so y{long} word QX99815"]
+    found = personal_data.find_personal_data(frame(spark, texts)).where("doc_id >= 40").orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][a:b] for a, kind, b in r.spans if kind == 4] for r in found] == [["QX99813"], ["QX99814"], []]
+
+
 def vocabulary(name="byte_bpe_50k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -258,7 +269,7 @@ def test_quality_of_odd_texts(spark):
 def test_mixture_meets_its_budgets(spark):
     sizes = {"big": 3000, "middle": 500, "small": 60, None: 40}
     rows = [(f"{s}-{i}", s, 1 + i % 7, 5) for s, n in sizes.items() for i in range(n)] + [("none", "empty", 0, 5)]
-    docs = spark.createDataFrame(rows, "doc_id string, source string, n long, mix_turn int")
+    docs = spark.createDataFrame(rows, "doc_id string, source string, n long, mix_place int")
     have = {s: sum(r[2] for r in rows if r[1] == s) for s in sizes}
     total = sum(have.values())
     mixed = mixing.mix_sources(docs, repeats=3.0, tokens=F.col("n")).collect()
@@ -274,10 +285,43 @@ def test_mixture_meets_its_budgets(spark):
     assert mixing.mix_sources(docs.limit(0), tokens=F.col("n")).count() == 0
 
 
-def test_exponent_meets_an_entropy(spark):
-    shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
-    mix = mixing.find_exponent(shares, 1.0, None, 1.0)
-    assert mix.entropy == pytest.approx(1.0, abs=1e-4) and 0 < mix.exponent < 1
+def test_every_stretch_of_the_order_holds_the_weights(spark):
+    rows = [(i, "large" if i < 9000 else "small", 10, "id", "own source", 7, 8) for i in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long, _id string, _source string, row long, tokens long")
+    order = mixing.mix_sources(docs, tokens=F.col("n")).orderBy("mix_place").collect()
+    assert len(order) == pytest.approx(10_000, abs=2) and 0 <= order[0].mix_place and order[-1].mix_place <= 1
+    for tenth in range(10):
+        part = order[tenth * 1000 : (tenth + 1) * 1000]
+        assert 430 < sum(r.source == "small" for r in part) < 570
+    assert {r[3:7] for r in order} == {("id", "own source", 7, 8)}
+
+
+def test_exponent_meets_its_limits(spark):
+    sources = spark.createDataFrame([(70, 1.0), (20, 2 / 7), (10, 1 / 7)], "tokens long, size double")
+    for entropy in (1.0, 0.5, 0.05):  # the sources' own shares have an entropy of 0.8
+        mix = mixing.find_exponent(sources, 100.0, None, entropy)
+        assert mix.entropy == pytest.approx(entropy, abs=1e-4) and (mix.exponent > 1) == (entropy < 0.8)
+    assert mixing.find_exponent(sources, 100.0, None, 2.0).exponent == 0
+    assert mixing.find_exponent(sources, 100.0, 1.5, None).repeats == pytest.approx(1.5, abs=1e-4)
+    assert mixing.find_exponent(sources, 200.0, 2.0, None).exponent == pytest.approx(1)
+    for budget, repeats, entropy in ((200.0, 1.5, None), (100.0, 1.1, 0.5), (100.0, None, -0.1)):
+        with pytest.raises(ValueError, match="no mixture"):
+            mixing.find_exponent(sources, budget, repeats, entropy)
+
+
+def test_many_matches_in_one_text(spark):
+    # Made up for the test: far more addresses than are counted together, and some text between.
+    text = "".join(f"{'é' * (i % 3)} a{i}@b.cd" for i in range(3000)) + " 1.2.3.4"
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.base_spans(F.col("text")).alias("spans")).first().spans
+    assert [(r.start, r.kind, r.end) for r in found] == plain_spans(text) and len(found) == 3001
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    rows = [(1, "write to a@b.cd now", "own", 5, None), (1, "plain", "other", 6, "x"), (None, None, "null", 7, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, spans long, text_key string")
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect()), key=str) == sorted([(1, "write to <email> now", "own", 5, None), *rows[1:]], key=str)
 
 
 def test_base_spans_digest(spark, data_root):

@@ -46,6 +46,25 @@ def plain_top(rows, k):
             yield from ((q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1))
 
 
+def test_files_that_share_a_task_in_any_order(spark, monkeypatch):
+    keep = vector_search.stored
+
+    def sixteen_files(df, name):
+        return keep(df.repartitionByRange(16, F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id"), name)
+
+    monkeypatch.setattr(vector_search, "stored", sixteen_files)
+    monkeypatch.setattr(vector_search, "LEADERS", 20)
+    rng = np.random.default_rng(4)
+    rows = [(i, [round(40 - i / 100)] * 8 if i < 1500 else rng.normal(size=8).tolist()) for i in range(3000)]  # long ones compress well
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    found = vector_search.top_inner_products(df, F.col("vec_id") % 500 == 7, 10).collect()
+    vectors = np.floor(1024 * np.array([v for _, v in rows])).astype(np.int64)
+    for q in range(7, 3000, 500):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(3000), -scores)).tolist() if i != q][:10]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEADERS", 40)
     monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 30)
