@@ -123,6 +123,8 @@ def load_report(dst: str) -> RunReport:
 def convert(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings | None = None, **writer_options) -> RunReport:
     """Copy the points of `src` (a file, or a folder read by extension) to `dst`, the sink chosen by its suffix.
 
+    One file becomes one text file named `dst`, a folder a folder with a text file for each.
+
     One LAS file becomes one LAS file named `dst`, and a folder of them a
     folder with a file for each, also for those without points. Without
     `cleaning` they are copied byte for byte. With it, only the points that
@@ -144,6 +146,8 @@ def convert(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings | N
             return report
         writer_options.setdefault("settings", catalog(spark, sorted(files["las"])))
         writer_options.update(every_file=True, one_file=is_file(src))
+    elif sink_format(dst) == "text":
+        writer_options.update(one_file=is_file(src))
     return run_job(read_points(spark, src), dst, cleaning or CleanSettings(), unique_keys=True, **writer_options)
 
 

@@ -1,8 +1,7 @@
 """Delimited point text: a committed CSV sink and a header-driven distributed reader.
 
-Writing uses Spark's CSV writer, partitioned by the file key with a header
-line in every file, after range partitioning by (key, point_idx) so that a
-large source file is spread over several tasks, each writing one part.
+Writing uses Spark's CSV writer. A large source file is cut into parts, written
+by several tasks, and a second job joins the parts to one file per key.
 
 Reading maps columns by each file's own header (reordered, quoted, lower
 case or extra columns read the same) and numbers data lines without
@@ -14,6 +13,11 @@ the read; an empty field is null.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
@@ -21,9 +25,6 @@ from pyspark.sql.types import BooleanType, DoubleType
 from pointsieve.functions.text import NUMBER_PATTERN, header_names, split_fields, strip_bom, strip_line_end
 from pointsieve.schema import POINT_FIELDS
 
-# Largest per-split offsets table (rows) that the text reader broadcasts.
-OFFSETS_BROADCAST_ROWS = 2_000_000
-
 TEXT_WRITE_COLUMNS = [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
 _TYPES = dict(POINT_FIELDS)
 
@@ -35,19 +36,81 @@ def write_text(
     columns: list[str] | None = None,
     partitions: int | None = None,
     before_write=None,
+    max_records_per_part: int = 1_000_000,
+    one_file: bool = False,
 ) -> None:
-    """Write points as comma-separated text, one folder `key=<value>` per source file.
+    """Write points as comma-separated text, one file `<key>.csv` per value of `key`.
+
+    With `one_file`, `path` is the name of the file itself, and all points must have the same key.
 
     Every file starts with a header line naming its columns; points follow in
     point_idx order; a null is an empty field. Numbers are written in full
-    precision, so floats read back within 1e-9 relative.
+    precision, so floats read back within 1e-9 relative. A file of more than
+    `max_records_per_part` points is written by several tasks and then joined.
     """
+    from pointsieve.sources.las import _clean_up, _fs, _remove_if_empty
+
+    fs, root = _fs(path)
+    if fs.get_file_info(root).type != pafs.FileType.NotFound:
+        raise FileExistsError(path)
     cols = columns or [c for c in TEXT_WRITE_COLUMNS if c in df.columns]
+    part = F.floor(F.col("point_idx") / F.lit(max_records_per_part)).alias("_part")
     lead = [partitions] if partitions else []
-    w = df.select(key, "point_idx", *cols).repartitionByRange(*lead, key, "point_idx").sortWithinPartitions(key, "point_idx")
+    w = df.select(key, part, "point_idx", *cols).repartition(*lead, key, "_part").sortWithinPartitions(key, "_part", "point_idx")
     if before_write is not None:
         w = before_write(w)
-    w.drop("point_idx").write.mode("errorifexists").partitionBy(key).option("header", True).csv(path)
+    job = uuid.uuid4().hex[:12]
+    folder = f"{os.path.dirname(path)}/_{os.path.basename(path)}-{job}" if one_file else path
+    temp = f"{folder}/_temporary/{job}"
+    try:
+        w.drop("point_idx").write.partitionBy(key, "_part").option("header", True).csv(f"{temp}/parts")
+        _join_parts(df.sparkSession, f"{temp}/parts", folder, path if one_file else None, cols)
+    finally:
+        _clean_up(folder, temp)
+        if one_file:
+            _remove_if_empty(folder)
+
+
+def _join_parts(spark: SparkSession, parts: str, folder: str, target: str | None, columns: list[str]) -> None:
+    """Put one text file per key in place from its parts, each by one task; without any, `target` gets just its header."""
+    from pointsieve.session import ship_packages
+    from pointsieve.sources.las import _fs, copy_bytes
+
+    ship_packages(spark)
+    fs, root = _fs(parts)
+    header = (",".join(columns) + "\n").encode()
+    found = []
+    for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        name = re.search(r"=(-?[0-9]+)/_part=([0-9]+)/part-[^/]*$", f.path)
+        if name:
+            found.append((int(name[1]), int(name[2]), f.path))
+    if target and len({key for key, _, _ in found}) > 1:
+        raise ValueError("points of several files cannot become one file; give them one key and an order first")
+    _fs(folder)[0].create_dir(_fs(folder)[1], recursive=True)
+    if target and not found:
+        with fs.open_output_stream(_fs(target)[1]) as out:
+            out.write(header)
+    if not found:
+        return
+
+    def run(batches):
+        for pdf in batches:
+            for key, own in zip(pdf["key"], pdf["parts"]):
+                fs, place = _fs(target or f"{folder}/{key:020d}.csv")
+                whole = f"{root}/joined-{key}-{uuid.uuid4().hex[:8]}"
+                with fs.open_output_stream(whole) as out:
+                    for i, p in enumerate(own):
+                        with fs.open_input_file(p["path"]) as f:
+                            if i:  # only the first part's header stays
+                                f.seek(len(header))
+                            copy_bytes(f, out)
+                fs.move(whole, place)
+            yield pdf[["key"]]
+
+    files = spark.createDataFrame(found, "key long, part long, path string").groupBy("key")
+    files = files.agg(F.sort_array(F.collect_list(F.struct("part", "path"))).alias("parts"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files.repartition(tasks).mapInPandas(run, "key long").write.format("noop").mode("overwrite").save()
 
 
 def _parse(field: Column, name: str, dtype) -> Column:
@@ -117,16 +180,12 @@ def read_text(
     offsets = offsets.select(
         "*", *[F.array_position("names", name.lower()).cast("int").alias(f"pos_{i}") for i, name in enumerate(wanted)]
     ).drop("names")
-    # The offsets table is written once (one pass over the text) and broadcast only when its size,
-    # one row per input split, is within OFFSETS_BROADCAST_ROWS; beyond that a regular join is used.
+    # Written once, so that the text is read once for it, and Spark knows its size when it picks the join.
     from pointsieve.session import run_dir
 
-    spark = lines.sparkSession
     offsets_path = run_dir(spark, "text-offsets")
     offsets.write.parquet(offsets_path)
-    offsets = spark.read.parquet(offsets_path)
-    if offsets.count() <= OFFSETS_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
+    offsets = spark.read.schema(offsets.schema).parquet(offsets_path)
     numbered = (
         lines.withColumn("fph", F.xxhash64("fp"))
         .join(offsets, ["fph", "bs"])

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from pointsieve.sources import exports
@@ -31,13 +33,34 @@ def test_write_then_read_keeps_order_nulls_and_parts(spark, scratch):
     from helpers import points_frame
 
     df = points_frame(spark, [(3, i, i / 7, -i / 3, 1e-7 * i) for i in range(500)])
-    write_text(df, f"{scratch}/out", partitions=4)
-    back = read_text(spark, f"{scratch}/out").orderBy("point_idx").collect()
+    df = df.union(points_frame(spark, [(4, 0, 1.0, 2.0, 3.0)]))
+    write_text(df, f"{scratch}/out", partitions=40, max_records_per_part=60)
+    assert sorted(n for n in os.listdir(f"{scratch}/out") if not n.startswith(".")) == [f"{3:020d}.csv", f"{4:020d}.csv"]
+    back = read_text(spark, f"{scratch}/out").where("file_id = 3").orderBy("point_idx").collect()
     assert [r.point_idx for r in back] == list(range(500))
     assert all(r.X == i / 7 and r.Y == -i / 3 and r.Z == 1e-7 * i for i, r in enumerate(back))
     assert all(r.GpsTime is None and r.Red is None for r in back)
 
 
+def test_one_file_becomes_one_text_file(spark, scratch):
+    from test_las import pack_las
+
+    from pointsieve import CleanSettings
+    from pointsieve.plans.jobs import convert
+
+    pack_las(f"{scratch}/a.las", 0, 2, [(100 * i, 200, 3, i, 9, 2, 0, 0, 7) for i in range(50)])
+    convert(spark, f"{scratch}/a.las", f"{scratch}/b.csv", CleanSettings(intensity=(10, 30)), max_records_per_part=7)
+    with open(f"{scratch}/b.csv", encoding="utf-8") as f:
+        header, *lines = f.read().splitlines()
+    assert header.startswith("X,Y,Z,Intensity,ScanAngleRank,") and [x.split(",")[:4] for x in lines] == [
+        [f"{i}.0", "2.0", "0.03", str(i)] for i in range(10, 31)]
+    convert(spark, f"{scratch}/a.las", f"{scratch}/none.csv", CleanSettings(intensity=(None, -1)))
+    with open(f"{scratch}/none.csv", encoding="utf-8") as f:
+        assert f.read() == header + "\n"
+    with pytest.raises(FileExistsError):
+        convert(spark, f"{scratch}/a.las", f"{scratch}/b.csv")
+
+
 def _lines(spark, export_lines):
     rows = [(eid, n + 1, f"/made/up/{eid}.csv", line) for eid, lines in export_lines.items() for n, line in enumerate(lines)]
     return spark.createDataFrame(rows, "export_id long, line_no long, path string, line string")
@@ -62,14 +85,16 @@ def test_export_ingestion_reasons_and_values(spark):
     assert (s[2].header_ok, s[2].data_lines, s[2].good, s[2].rejected) == (False, 1, 0, 1)
 
 
-def test_reader_without_broadcast_gives_the_same_rows(spark, scratch, monkeypatch):
-    from pointsieve.sources import text
-
+def test_reader_without_broadcast_gives_the_same_rows(spark, scratch):
     _write(f"{scratch}/0001.csv", "X,Y,Z,Intensity,ScanAngleRank\n" + "".join(f"{i},1,2,{i},0\n" for i in range(40)))
     cols = ["X", "Y", "Z", "Intensity", "ScanAngleRank"]
     direct = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
-    monkeypatch.setattr(text, "OFFSETS_BROADCAST_ROWS", 0)
-    joined = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = sorted(tuple(r) for r in read_text(spark, scratch, columns=cols).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert direct == joined and [r[1] for r in direct] == list(range(40))
 
 
