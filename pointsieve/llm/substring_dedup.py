@@ -68,9 +68,10 @@ def drop_repeated_passages(docs: DataFrame, *, window: int = 20, id_col: str = "
     A word is removed if a run of `window` words that covers it also starts
     earlier: in a document with a smaller id, or earlier in the same one. Runs
     are compared as the texts stand, not after other removals. Ids are whole
-    numbers; a null id comes before all others. Null texts have no words. Rows
-    that share an id should be copies: copies do not count as earlier than
-    each other. Other columns are ignored.
+    numbers; a null id comes before all others. Null texts have no words. Of
+    different texts that share an id, or have none, the one with the smaller hash
+    is the earlier one; rows equal in id and text do not count as earlier
+    than each other. Other columns are ignored.
 
     Texts are cut into pieces that are found again wherever the text repeats
     (see Pieces). Pieces with an anchor of their own cannot repeat and are left
@@ -80,21 +81,22 @@ def drop_repeated_passages(docs: DataFrame, *, window: int = 20, id_col: str = "
     spark = docs.sparkSession
     ship_packages(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    seen = docs.mapInArrow(_anchors(window), "key long, id long, start int").groupBy("key").agg(
-        F.count("*").alias("n"), F.max("id").alias("id"), F.max("start").alias("start"))
+    docs = docs.withColumn("doc", F.xxhash64("id", "text"))  # tells rows apart whose ids are missing or repeated
+    seen = docs.mapInArrow(_anchors(window), "key long, doc long, start int").groupBy("key").agg(
+        F.count("*").alias("n"), F.max("doc").alias("doc"), F.max("start").alias("start"))
     seen = seen.where((F.col("n") == 1) | (F.col("n") >= HOT_LEAST)).withColumn("key", F.when(F.col("n") > 1, F.col("key")))
     seen = stored(seen, "anchors")
     total = seen.agg(F.sum("n")).first()[0] or 0
     hot = [r.key for r in seen.where(F.col("n") > max(HOT_LEAST, HOT_SHARE * total)).select("key").collect()]
 
-    alone = seen.where("n = 1").groupBy("id").agg(F.collect_list("start").alias("alone"))
-    known = docs.join(alone.withColumnRenamed("id", "alone_id"), F.col("id").eqNullSafe(F.col("alone_id")), "left").select("id", "text", "alone")
-    doubtful = known.mapInArrow(_doubtful(window, np.array(hot, np.int64)), "key long, piece string, id long, start int")
-    distinct = doubtful.groupBy("key", "piece").agg(F.min(F.struct("id", "start")).alias("at")).select("key", "piece", "at.id", "at.start")
+    alone = seen.where("n = 1").groupBy("doc").agg(F.collect_list("start").alias("alone"))
+    known = docs.join(alone, "doc", "left")
+    doubtful = known.mapInArrow(_doubtful(window, np.array(hot, np.int64)), "key long, piece string, id long, doc long, start int")
+    distinct = doubtful.groupBy("key", "piece").agg(F.min(F.struct("id", "doc", "start")).alias("at")).select("key", "piece", "at.*")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    earliest = distinct.repartition(shards, "key").sortWithinPartitions("key").mapInArrow(_earliest(window), "first_id long, first array<int>")
-    earliest = earliest.groupBy("first_id").agg(F.flatten(F.collect_list("first")).alias("first"))
-    known = known.join(earliest, F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "alone", "first")
+    earliest = distinct.repartition(shards, "key").sortWithinPartitions("key").mapInArrow(_earliest(window), "doc long, first array<int>")
+    earliest = earliest.groupBy("doc").agg(F.flatten(F.collect_list("first")).alias("first"))
+    known = known.join(earliest, "doc", "left").select("id", "text", "alone", "first")
     kept = known.mapInArrow(_kept(window), "id long, n_words long, n_removed long, kept_text string")
     return kept.withColumnRenamed("id", id_col)
 
@@ -107,8 +109,8 @@ def _anchors(window: int):
             for row, texts in slices(batch["text"]):
                 p = Pieces(texts, window)
                 each = np.repeat(np.arange(len(p.key)), 1 + p.repeats)
-                yield pa.record_batch([pa.array(p.key[each]), batch["id"].take(pa.array(row + p.text[each])), pa.array(p.start[each], pa.int32())],
-                                      names=["key", "id", "start"])
+                yield pa.record_batch([pa.array(p.key[each]), batch["doc"].take(pa.array(row + p.text[each])), pa.array(p.start[each], pa.int32())],
+                                      names=["key", "doc", "start"])
 
     return run
 
@@ -145,15 +147,16 @@ def _doubtful(window: int, hot: np.ndarray):
                 data = p.words.data.tobytes()
                 pieces = [data[a:b] for a, b in zip(p.words.starts[first].tolist(), p.words.ends[last].tolist())]
                 text = p.words.text_of(first)
-                yield pa.record_batch([pa.array(key), pa.array(pieces, pa.binary()).cast(pa.string()),
-                                       batch["id"].take(pa.array(row + text)), pa.array(first - p.words.first[text], pa.int32())],
-                                      names=["key", "piece", "id", "start"])
+                rows = pa.array(row + text)
+                yield pa.record_batch([pa.array(key), pa.array(pieces, pa.binary()).cast(pa.string()), batch["id"].take(rows),
+                                       batch["doc"].take(rows), pa.array(first - p.words.first[text], pa.int32())],
+                                      names=["key", "piece", "id", "doc", "start"])
 
     return run
 
 
-def first_occurrences(pieces: pa.Array, ids: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """(piece, window of its document) of every window that stands nowhere earlier in the shard."""
+def first_occurrences(pieces: pa.Array, order: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, window of its document) of every window that stands nowhere earlier in the shard; `order` ranks each piece's document."""
     parts = [Words(texts) for _, texts in slices(pieces, 1 << 62)]
     words = parts[0]
     counts = words.counts()
@@ -167,10 +170,10 @@ def first_occurrences(pieces: pa.Array, ids: np.ndarray, starts: np.ndarray, win
     piece, number = piece[at], at - words.first[piece[at]] + starts[piece[at]]
     index = FmIndex(sequence, len(known) + 1, window)
     again, interval = index.repeated(sequence, place[at], window)
-    order = np.lexsort((number[again], ids[piece[again]], interval))
+    sorted_ = np.lexsort((number[again], order[piece[again]], interval))
     later = np.zeros(len(at), bool)
-    same = np.diff(interval[order]) == 0
-    later[again[order[1:][same]]] = True
+    same = np.diff(interval[sorted_]) == 0
+    later[again[sorted_[1:][same]]] = True
     return piece[~later], number[~later]
 
 
@@ -197,10 +200,14 @@ def _earliest(window: int):
             if not len(table):
                 continue
             ids = table["id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            piece, number = first_occurrences(table["piece"].combine_chunks(), ids, table["start"].to_numpy(), window)
+            docs = np.lexsort((table["doc"].to_numpy(), ids))
+            order = np.empty(len(docs), np.int64)
+            new = (np.diff(ids[docs]) != 0) | (np.diff(table["doc"].to_numpy()[docs]) != 0)
+            order[docs] = np.concatenate([[0], np.cumsum(new)])
+            piece, number = first_occurrences(table["piece"].combine_chunks(), order, table["start"].to_numpy(), window)
             offsets = np.searchsorted(piece, np.arange(len(table) + 1))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(number, pa.int32()))
-            yield pa.record_batch([table["id"].combine_chunks(), lists], names=["first_id", "first"])
+            yield pa.record_batch([table["doc"].combine_chunks(), lists], names=["doc", "first"])
 
     return run
 

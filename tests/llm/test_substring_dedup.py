@@ -52,6 +52,16 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert substring_dedup.drop_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids(spark):
+    text = lambda start, n=400: " ".join(f"word{i}" for i in range(start, start + n))
+    rows = [(None, text(0)), (None, text(1000)), (1, text(2000)), (1, text(3000)), (1, text(3000)), (2, text(3000)), (3, text(0, 30)),
+            (5, text(5000)), (5, text(5000) + " " + text(6000, 5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(map(tuple, substring_dedup.drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed").collect()), key=str)
+    assert {r for r in found if r[0] != 5} == {(None, 400, 0), (1, 400, 0), (2, 400, 400), (3, 30, 30)} and len(found) == len(rows)
+    assert sorted(r[2] for r in found if r[0] == 5) == [0, 400]  # one of the two counts as the earlier one
+
+
 def test_index_finds_all_repeats():
     rng = np.random.default_rng(1)
     sequence = np.append(rng.integers(1, 5, 3000), 0)
