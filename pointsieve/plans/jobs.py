@@ -175,3 +175,20 @@ def clean_archive(spark: SparkSession, src: str, dst: str, cleaning: CleanSettin
         kept = check_files(spark, dst).select("file_id", F.col("points").alias("kept"))
     files.where("status != 'ok'").select("file_id", "path", "status").write.parquet(f"{dst}/_set_aside")
     return files.join(kept, "file_id", "left").select("file_id", "path", "status", "kept")
+
+
+def clean_near(spark: SparkSession, src: str, dst: str, cleaning: CleanSettings) -> DataFrame:
+    """Clean a folder of LAS files by a distance limit, leaving unread those that, by their header, hold no point within it.
+
+    Returns (file_id, opened, kept) for every file: whether its records were
+    read, and how many points were written for it. Every file gets its cleaned
+    file under `dst`, if need be without points, with its own settings and each
+    point's record number. The bounds in the headers must be true.
+    """
+    from pointsieve.sources.las import catalog, read_las
+    from pointsieve.sources.las_files import check_files, files_to_open
+
+    near = read_las(spark, src, distance=cleaning.distance)
+    run_job(near, dst, cleaning, format="las", unique_keys=True, settings=catalog(spark, src), keep_index=True, every_file=True)
+    kept = check_files(spark, dst).select("file_id", F.col("points").alias("kept"))
+    return files_to_open(spark, src, *cleaning.distance).join(kept, "file_id")

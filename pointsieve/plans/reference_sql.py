@@ -41,5 +41,6 @@ ALL = {
     "scan_angle_outliers": reports.SCAN_ANGLE_OUTLIERS_SQL,
     "remove_isolated_points": flight_runs.REMOVE_ISOLATED_POINTS_SQL,
     "repair_scan_colours": flight_runs.REPAIR_SCAN_COLOURS_SQL,
+    "retile_flights": flight_runs.RETILE_FLIGHTS_SQL,
     "octree_lod_counts": octree_runs.OCTREE_LOD_COUNTS_SQL,
 }

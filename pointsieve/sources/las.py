@@ -18,6 +18,7 @@ supports (local, HDFS, S3, ...) works, as long as every executor reaches it.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import struct
@@ -86,7 +87,7 @@ def list_las(path: str, compressed: bool = False) -> list[tuple[str, int]]:
     out = []
     for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
         name = os.path.basename(f.path)
-        if f.type != pafs.FileType.File or name.startswith(("_", ".")):
+        if f.type != pafs.FileType.File or any(n.startswith(("_", ".")) for n in f.path[len(root) :].split("/")):
             continue
         if name.lower().endswith(".laz") and not compressed:
             raise LasError(f"{f.path}: compressed (LAZ) point data is not supported", "compressed")
@@ -106,6 +107,16 @@ def read_header(path: str, size: int, fs=None) -> LasHeader:
     return h
 
 
+def box_meets(bounds: tuple, low: float | None, high: float | None) -> bool:
+    """Whether a box (min and max of X, Y and Z) can hold a point whose distance from the origin lies in [low, high]."""
+    sides = list(zip(bounds[::2], bounds[1::2]))
+    if any(math.isnan(b) for b in bounds):
+        return True  # such bounds tell nothing
+    nearest = math.sqrt(sum(n * n for n in (max(least, -most, 0.0) for least, most in sides)))
+    farthest = math.sqrt(sum(f * f for f in (max(abs(least), abs(most)) for least, most in sides)))
+    return (high is None or nearest <= high) and (low is None or farthest >= low)
+
+
 def extended_ranges(path: str, h: LasHeader, fs) -> list[tuple[int, int]]:
     """(start, payload length) of every record that LAS 1.4 keeps behind the points."""
     start, count = h.extended
@@ -166,9 +177,10 @@ class _LasReader(DataSourceReader):
 
         self.options = options
         self.columns = json.loads(options["columns"]) if "columns" in options else None
+        self.distance = json.loads(options.get("distance", "null"))
 
     def __getstate__(self) -> dict:
-        return {"columns": self.columns}  # all that tasks need besides their ranges
+        return {"columns": self.columns, "distance": self.distance}  # all that tasks need besides their ranges
 
     def partitions(self):
         import json
@@ -196,6 +208,8 @@ class _LasReader(DataSourceReader):
         for path, size, file_id, start, stop in part.ranges:
             fs = _fs(path)[0]
             h = read_header(path, size, fs)
+            if self.distance and not box_meets(h.bounds, *self.distance):
+                continue
             first, last = (min(max(0, -((h.offset_to_points - at) // h.record_length)), h.point_count) for at in (start, stop))
             chunk = max(1, (16 * 1024 * 1024) // h.record_length)
             with fs.open_input_file(path) as f:
@@ -478,11 +492,17 @@ def read_las(
     file_id: str = "name",
     split_bytes: int | None = None,
     columns: list[str] | None = None,
+    distance: tuple | None = None,
 ) -> DataFrame:
     """Load LAS files (a file, a folder or a list of files) as a point table, one row per record.
 
     `columns` limits decoding to those point columns (a Python source cannot
     prune columns by itself), in table order.
+
+    With `distance=(low, high)`, no records are read of files that, by the
+    bounds in their header, hold no point at such a distance from the origin.
+    All points of the other files are returned. Headers with wrong bounds lose
+    points this way.
     """
     import json
 
@@ -505,6 +525,8 @@ def read_las(
         if unknown:
             raise ValueError(f"unknown point columns {sorted(unknown)}")
         r = r.option("columns", json.dumps([c for c in POINT_COLUMNS if c in columns]))
+    if distance is not None:
+        r = r.option("distance", json.dumps(distance))
     if split_bytes:
         r = r.option("split_bytes", str(split_bytes))
     return r.load()
@@ -541,6 +563,7 @@ def write_las(
     keep_index: bool = False,
     every_file: bool = False,
     one_file: bool = False,
+    add: bool = False,
 ) -> None:
     """Write a point table as LAS: one file per value of `key`, records in point_idx order.
 
@@ -561,11 +584,13 @@ def write_las(
     gets its file.
 
     A file of more than `max_records_per_part` records is encoded by several
-    tasks and then joined. Existing LAS files under `path` are refused.
+    tasks and then joined. Existing LAS files under `path` are refused, unless
+    the new ones are to `add` to them; a file of the same key is then replaced at once.
     """
     spark = df.sparkSession
     register(spark)
-    refuse_existing(path)
+    if not add:
+        refuse_existing(path)
     job = uuid.uuid4().hex[:12]
     target = path if one_file else None
     if one_file:

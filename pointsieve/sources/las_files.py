@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.session import ship_packages
-from pointsieve.sources.las import _NAME, EXTENDED_HEADER_SIZE, _fs, copy_bytes, extended_ranges, list_las, numbered_files, read_header, refuse_existing
+from pointsieve.sources.las import _NAME, EXTENDED_HEADER_SIZE, _fs, box_meets, copy_bytes, extended_ranges, list_las, numbered_files, read_header, refuse_existing
 from pointsieve.sources.las_format import LasError
 
 
@@ -87,8 +87,8 @@ def describe_files(spark: SparkSession, path: str) -> DataFrame:
                      "vlr_payloads array<binary>, evlr_payloads array<binary>")
 
 
-def check_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file_id, path, status, points) of every .las and .laz file in a folder, whatever state it is in.
+def check_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(file_id, path, status, points) of every .las and .laz file in a folder or list, whatever state it is in.
 
     `status` is ok, or the first reason why the file cannot be read: signature
     (not a LAS file), compressed, truncated (shorter than its header promises)
@@ -104,5 +104,16 @@ def check_files(spark: SparkSession, path: str) -> DataFrame:
         except LasError as error:
             return file_id, path, error.reason, None
 
-    return _per_file(spark, list_las(path, compressed=True), "path string, size long", check,
+    files = [f for p in (path if isinstance(path, list) else [path]) for f in list_las(p, compressed=True)]
+    return _per_file(spark, files, "path string, size long", check,
                      "file_id long, path string, status string, points long")
+
+
+def files_to_open(spark: SparkSession, path: str, low: float | None, high: float | None) -> DataFrame:
+    """(file_id, opened): whether a LAS file has points and, by its header's bounds, any at that distance from the origin."""
+
+    def judge(path: str, size: int, file_id: int) -> tuple:
+        h = read_header(path, size, _fs(path)[0])
+        return file_id, h.point_count > 0 and box_meets(h.bounds, low, high)
+
+    return _per_file(spark, numbered_files(path), "path string, size long, file_id long", judge, "file_id long, opened boolean")

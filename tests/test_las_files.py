@@ -7,9 +7,10 @@ import pytest
 from test_las import _parse_written, pack_las
 
 from pointsieve import CleanSettings
-from pointsieve.plans.jobs import clean_archive, convert, load_report
-from pointsieve.sources.las import read_las
+from pointsieve.plans.jobs import clean_archive, clean_near, convert, load_report
+from pointsieve.sources.las import box_meets, read_las
 from pointsieve.sources.las_files import check_files, describe_files
+from pointsieve.streaming.landing import clean_landed, watch_folder
 
 RECORDS = [(1234 + i, 2, 3, 60 + i, 0x11, 0, 200, 1, 0, 7, 0.5) for i in range(5)]
 #: Made up for the test: one record is longer than an ordinary record can be.
@@ -95,3 +96,55 @@ def test_damaged_files_are_set_aside(spark, scratch):
     for i in (4, 5, 6):
         os.rename(f"{scratch}/in/{i}.las", f"{scratch}/{i}.las")
     assert clean_archive(spark, f"{scratch}/in", f"{scratch}/none", CleanSettings(dedup=True)).where("kept IS NULL").count() == 6
+
+
+def test_boxes_and_distances():
+    box = (3.0, 9.0, -4.0, 1.0, -5.0, -4.0)  # nearest at (3, 0, -4), farthest at (9, -4, -5)
+    assert box_meets(box, 0, 5) and not box_meets(box, 0, 4.999) and box_meets(box, None, None)
+    assert box_meets(box, 122**0.5, None) and not box_meets(box, 11.1, None)
+    assert box_meets((-1.0, 1.0) * 3, None, 0) and box_meets((float("nan"),) * 6, 1, 2)
+
+
+def set_bounds(path, low, high):
+    """State the bounds of all axes in a LAS header."""
+    with open(path, "r+b") as f:
+        f.seek(179)
+        f.write(struct.pack("<6d", *(high, low) * 3))
+
+
+def test_files_beyond_the_distance_stay_unread(spark, scratch):
+    at = lambda *metres: [(round(m * 100), 0, 0, 4, 9, 2, 0, 0, 1) for m in metres]
+    os.makedirs(f"{scratch}/in")
+    # The third and fourth file hold points within the limit that their headers deny, so reading them would show.
+    for name, points, low, high in [(1, at(1, 99, 101), 0, 101), (2, at(60, 70), 60, 70), (3, at(5, 6), 58, 70), (4, at(2), 0, 0.1), (5, [], 0, 0)]:
+        pack_las(f"{scratch}/in/{name}.las", 0, 2, points)
+        set_bounds(f"{scratch}/in/{name}.las", low, high)
+    found = clean_near(spark, f"{scratch}/in", f"{scratch}/out", CleanSettings(distance=(0.5, 100)))
+    assert {r.file_id: (r.opened, r.kept) for r in found.collect()} == {1: (True, 2), 2: (False, 0), 3: (False, 0), 4: (False, 0), 5: (False, 0)}
+    assert sorted((r.file_id, r.point_idx) for r in read_las(spark, f"{scratch}/out").collect()) == [(1, 0), (1, 1)]
+    assert read_las(spark, f"{scratch}/in").count() == 8
+
+
+def test_files_are_cleaned_as_they_land(spark, scratch):
+    src, dst, run = f"{scratch}/in", f"{scratch}/out", CleanSettings(intensity=(5, None), dedup=True)
+    point = lambda x, intensity: (x, 0, 0, intensity, 9, 2, 0, 0, 1)
+    os.makedirs(src)
+    assert clean_landed(spark, src, dst, run) == 0
+    pack_las(f"{src}/3.las", 0, 2, [point(1, 9), point(2, 9), point(1, 9)], cut=1)
+    pack_las(f"{src}/7.las", 0, 2, [point(1, 4), point(1, 9), point(1, 9), point(3, 9)])
+    pack_las(f"{src}/8.laz", 0, 2, [point(1, 9)], compressed=True)
+    with open(f"{src}/9.las", "wb"):
+        pass
+    with open(f"{src}/notes.las", "wb"):
+        pass
+    assert clean_landed(spark, src, dst, run) == 1 and clean_landed(spark, src, dst, run) == 0
+    first = content(f"{dst}/{7:020d}.las")
+    os.makedirs(f"{dst}/_temporary/stopped")  # what a killed run can leave
+    pack_las(f"{dst}/_temporary/stopped/3.las", 0, 2, [point(1, 9)])
+    pack_las(f"{src}/3.las", 0, 2, [point(1, 9), point(2, 9), point(1, 9)])
+    pack_las(f"{src}/9.las", 0, 2, [point(1, 1)])
+    looks = iter([False, False, True])
+    watch_folder(spark, src, dst, run, every=0.01, stop=lambda: next(looks))
+    assert {r.file_id: r.points for r in check_files(spark, dst).collect()} == {3: 2, 7: 2, 9: 0}
+    assert sorted((r.file_id, r.point_idx) for r in read_las(spark, dst).collect()) == [(3, 0), (3, 1), (7, 1), (7, 3)]
+    assert content(f"{dst}/{7:020d}.las") == first

@@ -5,11 +5,14 @@ import random
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from helpers import point_row
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pointsieve.operators import crowded, surroundings
+from pointsieve.operators.tiles import write_tiles
 from pointsieve.schema import POINT_SCHEMA
 
 BAD = [(math.nan, 1.0, 1.0), (1.0, math.inf, 1.0), (1.0, 1.0, -math.inf), (1e300, 1.0, 1.0)]
@@ -93,3 +96,54 @@ def test_colours(spark):
     found = surroundings.repair_colours(flights(spark, rows)).collect()
     assert {r.point_idx: (r.Red, r.Green, r.Blue, r.repaired) for r in found} == expected and len(found) == len(rows)
     assert 100 < sum(v[3] for v in expected.values())
+
+
+def test_incidence_angles(spark):
+    rng = random.Random(4)
+    rows = []
+    for file in (1, 2):  # walls, floors and clutter, one cube crowded, some far from the origin
+        for base in [(3, 4, 5), (-7, 2, -1), (412000, 5100000, 80), (0, 0, 0)]:
+            tilt = rng.uniform(-1, 1), rng.uniform(-1, 1)
+            for _ in range(60):
+                u, v = rng.uniform(0.1, 0.9), rng.uniform(0.1, 0.9)
+                height = 0.5 + (tilt[0] * (u - 0.5) + tilt[1] * (v - 0.5)) / 3 + rng.uniform(-0.01, 0.01)
+                rows.append((1, file, base[0] + u, base[1] + v, base[2] + height, {}))
+        rows += [(1, file, 20 + rng.random(), 20 + rng.random(), 20 + rng.random(), {}) for _ in range(30)]  # no surface
+        rows += [(1, file, 30.5, 30.5 + i / 10, 30.5, {}) for i in range(4)] * 3  # four positions
+        rows += [(1, file, 40.0, -0.5 + x / 8, -0.5 + y / 8, {}) for x in range(4) for y in range(4)]  # met head-on near its middle
+    rows += [(1, 3, 5.0, y / 8, z / 8, {}) for y in range(8) for z in range(8)]
+    rows += [(1, 4, x / 8, y / 8, 0.0, {}) for x in range(8) for y in range(8)]  # holds the origin
+    rows += [(1, 1, *p, {}) for p in BAD]
+
+    cubes = defaultdict(set)
+    for _, file, x, y, z, _ in rows:
+        if all(map(math.isfinite, (x, y, z))):
+            cubes[file, math.floor(x), math.floor(y), math.floor(z)].add((x, y, z))
+
+    def expected(file, x, y, z):
+        if not all(map(math.isfinite, (x, y, z))) or x == y == z == 0:
+            return None
+        around = np.array(sorted(cubes[file, math.floor(x), math.floor(y), math.floor(z)]))
+        _, spread, axes = np.linalg.svd(around - around.mean(axis=0), full_matrices=True)
+        spread = np.pad(spread, (0, 3 - len(spread))) ** 2 / len(around)
+        if len(around) < 5 or spread[1] < 1e-4 or spread[2] > spread[1] / 10:
+            return None
+        return math.degrees(math.acos(min(1.0, abs(axes[2] @ (x, y, z)) / math.hypot(x, y, z))))
+
+    found = {r.point_idx: r.incidence for r in surroundings.measure_incidence(flights(spark, rows)).collect()}
+    assert len(found) == len(rows)
+    wanted = [expected(*r[1:5]) for r in rows]
+    assert [found[i] for i in range(len(rows))] == [w if w is None else pytest.approx(w, abs=1e-5) for w in wanted]
+    head_on = next(i for i, r in enumerate(rows) if r[1:5] == (3, 5.0, 0.0, 0.0))
+    assert found[head_on] == pytest.approx(0, abs=1e-9) and 60 < wanted.count(None) < len(rows) / 2
+
+
+def test_one_file_for_each_tile(spark, scratch):
+    rows = [(1 + i % 2, i % 5, -150.0 + i, 99.5 + i % 2, float(i), {}) for i in range(300)] + [(1, 1, *p, {}) for p in BAD[:3]]
+    cloud = flights(spark, rows)
+    tiles = write_tiles(cloud, f"{scratch}/tiles")
+    found = {r.point_idx: (r.flight_id, r.tile_x, r.tile_y) for r in tiles.collect()}
+    assert found == {i: (r[0], math.floor(r[2] / 100), math.floor(r[3] / 100)) for i, r in enumerate(rows[:300])}
+    files = tiles.select("flight_id", "tile_x", "tile_y", F.input_file_name().alias("file")).distinct().collect()
+    assert len(files) == len(set(found.values())) == len({r.file for r in files})
+    assert tiles.columns == [*cloud.columns, "tile_x", "tile_y"]
