@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.operators.dedup import dedup_xyz
-from pointsieve.schema import KEY
+from pointsieve.schema import KEY, XYZ
 
 #: Parts after which the table is written as one again.
 MOST_PARTS = 16
@@ -72,12 +72,17 @@ class PositionTable:
             self.read().write.parquet(f"{self.path}/{whole}")
             self._publish(version + 1, [whole])
 
+    def read_around(self, points: DataFrame) -> DataFrame:
+        """The table inside the box around some points, so that no other ground is read."""
+        bounds = points.agg(*[f(axis) for axis in XYZ for f in (F.min, F.max)]).first()
+        rows = self.read()
+        for axis, low, high in zip(XYZ, bounds[::2], bounds[1::2]):
+            rows = rows.where(F.col(axis).between(low, high))
+        return rows
+
     def _displaced(self, new: DataFrame) -> DataFrame:
-        """Survivors in the table that a new point at the same position precedes; only the ground under the new points is read."""
-        bounds = new.agg(*[f(axis) for axis in "XYZ" for f in (F.min, F.max)]).first()
-        old = self.read()
-        for axis, low, high in zip("XYZ", bounds[::2], bounds[1::2]):
-            old = old.where(F.col(axis).between(low, high))
+        """Survivors in the table that a new point at the same position precedes."""
+        old = self.read_around(new)
         key = F.struct(*self.order_by)
         both = new.select("X", "Y", "Z", key.alias("new")).join(old.select("X", "Y", "Z", key.alias("old")), ["X", "Y", "Z"])
         return both.where(F.col("new") < F.col("old"))
