@@ -113,3 +113,13 @@ def test_runs_with_nothing_kept_return_empty_tables(spark, scratch):
     assert runs.clean_each_tile(spark, scratch).count() == 0
     assert runs.merge_flight_tiles(spark, scratch).count() == 1
     assert octree_runs.sink_octree(spark, scratch).count() == 3
+
+
+def test_repeats_are_dropped_after_the_only_shuffle(spark):
+    from pointsieve.operators.dedup import drop_repeats
+
+    rows = [(file, i, 1.0, 2.0, 3.0) for file in (1, 2) for i in range(5)]
+    found = drop_repeats(points_frame(spark, rows + rows[:4]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted((r.file_id, r.point_idx) for r in found.collect()) == [r[:2] for r in rows]
