@@ -119,7 +119,7 @@ def star_links(prints: DataFrame, distance: int) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = stored(prints.repartition(tasks), "crowded")
     hubs = variants(prints, distance // 2).groupBy("key").agg(F.min("print").alias("a"))
-    return variants(prints, distance - distance // 2).join(hubs, "key").where("a != print").select("a", F.col("print").alias("b")).distinct()
+    return variants(prints, distance - distance // 2).join(hubs.hint("merge"), "key").where("a != print").select("a", F.col("print").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 3, distance: int = 3, id_col: str = "doc_id",
@@ -132,13 +132,16 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, distance: int = 3, id_co
     blank texts have the fingerprint zero and are linked like any other. Rows
     with a null id are kept and get the smallest known id of their component,
     null if it has none. Other columns are ignored.
+
+    The tables joined here grow with the documents, so they are merged by tasks
+    and never broadcast, which would gather them on the Spark driver.
     """
     prints = stored(fingerprints(docs, words=words, id_col=id_col, text_col=text_col), "fingerprints")
     least = prints.groupBy("print").agg(F.min("id").alias("least"))
     linked = connected_components(near_links(prints, distance))
-    member = least.join(linked, least["print"] == linked["node"], "left").select(
+    member = least.join(linked.hint("merge"), least["print"] == linked["node"], "left").select(
         "print", "least", F.coalesce("component", "print").alias("component"))
     smallest = member.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = member.join(smallest, "component").select("print", "component_id")
+    named = member.join(smallest.hint("merge"), "component").select("print", "component_id")
     text = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return prints.join(named, "print").select(F.col("id").alias(id_col), text.alias("fingerprint"), "component_id")
+    return prints.join(named.hint("merge"), "print").select(F.col("id").alias(id_col), text.alias("fingerprint"), "component_id")

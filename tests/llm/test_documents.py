@@ -71,6 +71,11 @@ def test_near_duplicates(spark, distance):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_near_duplicates_gather_no_table_on_the_driver(spark):
+    found = simhash.near_duplicates(frame(spark, invented(20)))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ball_keys_meet_at_every_distance(spark):
     rng = random.Random(3)
     pairs = []
