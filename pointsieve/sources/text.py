@@ -20,13 +20,15 @@ import uuid
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.types import BooleanType, DataType, DoubleType
 
 from pointsieve.functions.text import NUMBER_PATTERN, header_names, split_fields, strip_bom, strip_line_end
 from pointsieve.schema import POINT_FIELDS
 
 TEXT_WRITE_COLUMNS = [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
 _TYPES = dict(POINT_FIELDS)
+# Without any of these in a line, what a cast takes for a number is one by NUMBER_PATTERN.
+UNUSUAL = r"[^-+0-9.,eE truefals]|[0-9.]f"
 
 
 def write_text(
@@ -113,17 +115,23 @@ def _join_parts(spark: SparkSession, parts: str, folder: str, target: str | None
     files.repartition(tasks).mapInPandas(run, "key long").write.format("noop").mode("overwrite").save()
 
 
-def _parse(field: Column, name: str, dtype) -> Column:
-    """A typed value from a text field: empty is null, anything that does not parse fails the read."""
-    t = F.trim(field)
-    empty = t.isNull() | (t == "")
-    if isinstance(dtype, BooleanType):
-        value = F.when(F.lower(t) == "true", F.lit(True)).when(F.lower(t) == "false", F.lit(False))
-    else:
-        number = t.rlike(NUMBER_PATTERN) | t.isin("Infinity", "-Infinity")
-        value = F.when(number, F.expr(f"try_cast(__t_{name} AS {dtype.simpleString()})"))
-    bad = F.raise_error(F.concat(F.lit(f"malformed {name} value: "), t))
-    return F.when(empty, F.lit(None).cast(dtype)).when(value.isNotNull(), value).otherwise(bad.cast(dtype)).alias(name)
+def _parse(texts: Column, names: list[str], dtype: DataType, plain: Column) -> Column:
+    """Typed values from an array of text fields, one for each name: empty is null, anything that does not parse fails the read.
+
+    `plain` tells that the line has none of UNUSUAL, so that its fields need no check of their own.
+    """
+
+    def value(field: Column, place: Column) -> Column:
+        if isinstance(dtype, BooleanType):
+            value = F.when(F.lower(field) == "true", F.lit(True)).when(F.lower(field) == "false", F.lit(False))
+        else:
+            number = plain | field.rlike(NUMBER_PATTERN) | field.isin("Infinity", "-Infinity")
+            value = F.when(number, field.try_cast(dtype))
+        name = F.element_at(F.array(*map(F.lit, names)), place + 1)
+        bad = F.raise_error(F.concat(F.lit("malformed "), name, F.lit(" value: "), field)).cast(dtype)
+        return F.when(field != "", F.coalesce(value, bad))
+
+    return F.transform(texts, value)
 
 
 def read_text(
@@ -138,21 +146,30 @@ def read_text(
     file name; point_idx is the data line position within the key, from 0,
     across its parts in name order.
     """
+    from pointsieve.session import run_dir
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        """Written once, so that the text is read once for it, and Spark knows its size when it picks the join."""
+        out = run_dir(spark, name)
+        df.write.parquet(out)
+        return spark.read.schema(df.schema).parquet(out)
+
     raw = spark.read.option("recursiveFileLookup", "false").text(path)
-    has_key_column = key in raw.columns
+    own_key = [F.col(key).cast("long").alias("key")] if key in raw.columns else []
     lines = raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("fp"),
         F.col("_metadata.file_block_start").alias("bs"),
         F.monotonically_increasing_id().alias("lid"),
-        *([F.col(key).cast("long").alias("key")] if has_key_column else []),
+        *own_key,
     )
-    if not has_key_column:
-        stem = F.regexp_extract(F.col("fp"), r"([0-9]+)[^/]*$", 1)
-        lines = lines.withColumn("key", F.when(stem != "", stem.cast("long")))
-    blocks = lines.groupBy("key", "fp", "bs").agg(
+    # One row per input split (bounded by data size / split size). Whatever depends on the file alone is worked out here, not for each line.
+    blocks = stored(lines.groupBy(*(["key"] if own_key else []), "fp", "bs").agg(
         F.count(F.lit(1)).alias("n"), F.min("lid").alias("first_lid"), F.min_by("line", "lid").alias("first_line")
-    )
+    ), "text-splits")
+    if not own_key:
+        stem = F.regexp_extract(F.col("fp"), r"([0-9]+)[^/]*$", 1)
+        blocks = blocks.withColumn("key", F.when(stem != "", stem.cast("long")))
     in_file = Window.partitionBy("fp").orderBy("bs")
     blocks = blocks.withColumns(
         {
@@ -167,49 +184,45 @@ def read_text(
     files = files.withColumn(
         "data_before", F.coalesce(F.sum(F.col("file_lines") - 1).over(in_key), F.lit(0))
     ).drop("file_lines")
-    # One row per input split (bounded by data size / split size), keyed by a hash of the path.
+    wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
+    # Keyed by a hash of the path.
     offsets = blocks.join(files, ["key", "fp"]).select(
         F.xxhash64("fp").alias("fph"),
         "bs",
-        "first_lid",
-        "before_in_file",
+        "key",
+        (F.col("before_in_file") - F.col("first_lid")).alias("line_shift"),
         "data_before",
         header_names(split_fields(strip_bom(strip_line_end(F.col("header"))))).alias("names"),
     )
-    wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
-    offsets = offsets.select(
-        "*", *[F.array_position("names", name.lower()).cast("int").alias(f"pos_{i}") for i, name in enumerate(wanted)]
-    ).drop("names")
-    # Written once, so that the text is read once for it, and Spark knows its size when it picks the join.
-    from pointsieve.session import run_dir
-
-    offsets_path = run_dir(spark, "text-offsets")
-    offsets.write.parquet(offsets_path)
-    offsets = spark.read.schema(offsets.schema).parquet(offsets_path)
+    places = [F.array_position("names", name.lower()).cast("int").alias(f"pos_{i}") for i, name in enumerate(wanted)]
+    offsets = stored(offsets.select("*", *places).drop("names"), "text-offsets")
     numbered = (
-        lines.withColumn("fph", F.xxhash64("fp"))
+        lines.drop("key").withColumn("fph", F.xxhash64("fp"))
         .join(offsets, ["fph", "bs"])
-        .withColumn("file_line", F.col("before_in_file") + F.col("lid") - F.col("first_lid"))
+        .withColumn("file_line", F.col("line_shift") + F.col("lid"))
     )
-    wanted = columns or [n for n, _ in POINT_FIELDS if n not in ("file_id", "point_idx", "ExtraBytes")]
-    data = numbered.where((F.col("file_line") > 0) & (strip_line_end(F.col("line")) != "")).select(
+    line = F.when(F.endswith("line", F.lit("\r")), strip_line_end(F.col("line"))).otherwise(F.col("line"))
+    data = numbered.where((F.col("file_line") > 0) & (line != "")).select(
         "key",
         (F.col("data_before") + F.col("file_line") - 1).cast("long").alias("point_idx"),
-        split_fields(strip_line_end(F.col("line"))).alias("__fields"),
+        split_fields(line).alias("__fields"),
+        (~line.rlike(UNUSUAL)).alias("__plain"),
         *[F.col(f"pos_{i}") for i in range(len(wanted))],
     )
-    fields = data.select(
-        "key",
-        "point_idx",
-        *[
-            F.trim(
-                F.when(F.col(f"pos_{i}") > F.size("__fields"), F.raise_error(F.lit(f"line without a {name} field")).cast("string"))
-                .when(F.col(f"pos_{i}") > 0, F.try_element_at("__fields", F.col(f"pos_{i}")))
-            ).alias(f"__t_{name}")
-            for i, name in enumerate(wanted)
-        ],
-    )
-    out = [F.col("key").alias(key), "point_idx"]
-    for name in wanted:
-        out.append(_parse(F.col(f"__t_{name}"), name, _TYPES.get(name, DoubleType())))
-    return fields.select(*out)
+
+    def text(i: int) -> Column:
+        missing = F.raise_error(F.lit(f"line without a {wanted[i]} field")).cast("string")
+        place = F.col(f"pos_{i}")
+        return F.trim(F.when(place > F.size("__fields"), missing).when(place > 0, F.try_element_at("__fields", place)))
+
+    # Columns of one type are parsed as an array: code for each column by itself grows too long for the JVM to compile.
+    by_type: dict[DataType, list[int]] = {}
+    for i, name in enumerate(wanted):
+        by_type.setdefault(_TYPES.get(name, DoubleType()), []).append(i)
+    parsed = {
+        f"__v_{t.simpleString()}": _parse(F.array(*map(text, own)), [wanted[i] for i in own], t, F.col("__plain"))
+        for t, own in by_type.items()
+    }
+    values = {i: F.col(f"__v_{t.simpleString()}")[n].alias(wanted[i]) for t, own in by_type.items() for n, i in enumerate(own)}
+    rows = data.select("key", "point_idx", *[v.alias(name) for name, v in parsed.items()])
+    return rows.select(F.col("key").alias(key), "point_idx", *[values[i] for i in range(len(wanted))])

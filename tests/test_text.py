@@ -29,6 +29,28 @@ def test_malformed_number_fails_the_read(spark, scratch):
         read_text(spark, scratch).collect()
 
 
+@pytest.mark.parametrize("field", ["1.5f", "1d", "0x1p3", "1 2", "1e", "\t1", "inf", "true"])
+def test_only_decimal_numbers_are_read(spark, scratch, field):
+    _write(f"{scratch}/0001.csv", f"X,Y,Z\n1e2,-.5, +7. \nNaN,-Infinity,\r\n{field},2,3\n")
+    rows = read_text(spark, scratch, columns=["X", "Y", "Z"])
+    good = rows.where("point_idx < 2").orderBy("point_idx").collect()
+    assert [str(tuple(r)) for r in good] == ["(1, 0, 100.0, -0.5, 7.0)", "(1, 1, nan, -inf, None)"]
+    with pytest.raises(Exception, match="malformed X value"):
+        rows.collect()
+
+
+def test_no_code_of_a_read_is_too_long_to_be_compiled(spark, scratch):
+    _write(f"{scratch}/0001.csv", "X,Y,Z\n1,2,3\n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = read_text(spark, scratch)._jdf.queryExecution().executedPlan()
+        stages = getattr(spark._jvm, "org.apache.spark.sql.execution.debug.package$").__getattr__("MODULE$").codegenStringSeq(plan)
+        longest = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert longest and max(longest) < 8000  # bytes; the JVM interprets longer methods
+
+
 def test_write_then_read_keeps_order_nulls_and_parts(spark, scratch):
     from helpers import points_frame
 
