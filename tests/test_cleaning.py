@@ -123,3 +123,13 @@ def test_repeats_are_dropped_after_the_only_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
     assert sorted((r.file_id, r.point_idx) for r in found.collect()) == [r[:2] for r in rows]
+
+
+def test_positions_are_sorted_only_in_shuffled_partitions(spark):
+    from pointsieve.operators.dedup import dedup_xyz
+
+    rows = [(file, i, 1.0 * (i % 3), 2.0, 3.0) for file in (2, 1) for i in range(9)]
+    found = dedup_xyz(points_frame(spark, rows + rows[:4]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
+    assert sorted((r.file_id, r.point_idx) for r in found.collect()) == [(1, 0), (1, 1), (1, 2)]
