@@ -43,6 +43,12 @@ def test_isolated_points(spark):
     assert 100 < len(expected) < 1000 and 901 + 200 in expected
 
 
+def test_isolated_points_are_surveyed_once(spark):
+    found = surroundings.drop_isolated(flights(spark, [(1, 1, 1.0 * i, 0.0, 0.0, {}) for i in range(9)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("row_number()") == 1
+
+
 def plain_ground(rows):
     ground = {i for i, r in enumerate(rows) if all(map(math.isfinite, r[2:5]))}
     at = {i: (rows[i][0], math.floor(rows[i][2]), math.floor(rows[i][3])) for i in ground}
