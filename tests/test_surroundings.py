@@ -46,7 +46,7 @@ def test_isolated_points(spark):
 def test_isolated_points_are_surveyed_once(spark):
     found = surroundings.drop_isolated(flights(spark, [(1, 1, 1.0 * i, 0.0, 0.0, {}) for i in range(9)]))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("row_number()") == 1
+    assert plan.count("WindowGroupLimit") == 1
 
 
 def plain_ground(rows):
